@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import activity, social, trajectory
-from geomarts.operators.zones import nearest_zone
+from geomarts.operators import zones as zone_ops
 from geomarts.plans import marts
 from geomarts.sources.cities import (
     city_timezones as _city_timezones,
@@ -24,7 +24,8 @@ from geomarts.sources.cities import (
     load_cities as _load_cities,
     read_cities,
 )
-from geomarts.sources.events import FLAT_COLUMNS, date_range_filter, flatten_events, scan_events
+from geomarts.sources import events as event_source
+from geomarts.sources.events import FLAT_COLUMNS, date_range_filter, scan_events
 from geomarts.functions.time import event_time, local_time
 
 # The day the daily jobs are pinned to unless another is given.
@@ -46,7 +47,7 @@ def feed_path(base: str) -> str:
 
 
 def _flat(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_events(scan_events(spark, events_path(base)))
+    return event_source.flatten_events(scan_events(spark, events_path(base)))
 
 
 def _zones(spark: SparkSession, base: str) -> DataFrame:
@@ -70,7 +71,7 @@ def city_timezones_capitals(spark: SparkSession, base: str) -> DataFrame:
     return _city_timezones_capitals(read_cities(spark, cities_path(base)))
 
 
-def flatten_events_job(spark: SparkSession, base: str) -> DataFrame:
+def flatten_events(spark: SparkSession, base: str) -> DataFrame:
     """The whole log with payload fields as columns, plus actor and kind."""
     return _flat(spark, base).select(*FLAT_COLUMNS)
 
@@ -98,10 +99,10 @@ def event_actor_flags(spark: SparkSession, base: str) -> DataFrame:
 
 # --- zones and time ------------------------------------------------------------
 
-def nearest_zone_job(spark: SparkSession, base: str) -> DataFrame:
+def nearest_zone(spark: SparkSession, base: str) -> DataFrame:
     """Every located event with its nearest zone and distance."""
     rows = _flat(spark, base).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return nearest_zone(rows.select("message_id", "actor", "date", "lat", "lon"), _zones(spark, base)).select(
+    return zone_ops.nearest_zone(rows.select("message_id", "actor", "date", "lat", "lon"), _zones(spark, base)).select(
         "message_id", "actor", "date", "lat", "lon", "zone_id", "city", "timezone", "distance_km"
     )
 
@@ -113,7 +114,7 @@ def event_local_time(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select("message_id", "actor", "lat", "lon", event_time().alias("utc_time"))
     )
-    z = nearest_zone(rows, _zones(spark, base))
+    z = zone_ops.nearest_zone(rows, _zones(spark, base))
     lt = local_time("utc_time", "timezone")
     return z.select(
         "message_id", "actor", "zone_id", "timezone", "utc_time",
@@ -242,10 +243,255 @@ def stranger_pairs(spark: SparkSession, base: str) -> DataFrame:
 def last_position(spark: SparkSession, base: str) -> DataFrame:
     """Each sender's last known position with its zone."""
     pos = social.last_positions(_flat(spark, base))
-    return nearest_zone(pos, _zones(spark, base)).select("user_id", "lat", "lon", "date", "ts", "zone_id")
+    return zone_ops.nearest_zone(pos, _zones(spark, base)).select("user_id", "lat", "lon", "date", "ts", "zone_id")
 
 
 def nearby_user_pairs(spark: SparkSession, base: str, radius_km: float = 1.0) -> DataFrame:
     """All pairs of users whose last positions lie within the radius."""
     pos = social.last_positions(_flat(spark, base))
     return social.nearby_pairs(pos, radius_km).select("user_left", "user_right", "distance_km")
+
+
+# --- data quality ------------------------------------------------------------------
+
+def event_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Daily data-quality counts for the event log."""
+    from geomarts.operators.quality import event_quality_report as report
+
+    return report(scan_events(spark, events_path(base)))
+
+
+def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows filed under a date other than their event date."""
+    from geomarts.operators.quality import late_event_audit as audit
+
+    return audit(_flat(spark, base))
+
+
+# --- reports -----------------------------------------------------------------------
+
+def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per user activity counts, first and last activity, zones visited."""
+    from geomarts.operators import reports
+
+    return reports.user_activity_profile(_flat(spark, base), _zones(spark, base))
+
+
+def city_travel_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Origin-destination matrix of moves between cities."""
+    from geomarts.operators import reports
+
+    return reports.city_travel_flows(trajectory.city_arrivals(_stays(spark, base)))
+
+
+def city_residents(spark: SparkSession, base: str) -> DataFrame:
+    """Per city: residents, present users, and visitors."""
+    from geomarts.operators import reports
+
+    return reports.city_residents(reports.profile_with_return(_stays(spark, base)))
+
+
+def users_away_from_home(spark: SparkSession, base: str) -> DataFrame:
+    """Users whose current city differs from their home city."""
+    from geomarts.operators import reports
+
+    return reports.users_away_from_home(reports.profile_with_return(_stays(spark, base)))
+
+
+def zone_local_hour_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Messages per zone and local hour of day."""
+    from geomarts.operators import reports
+
+    return reports.zone_local_hour_activity(_flat(spark, base), _zones(spark, base))
+
+
+def zone_daily_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Daily events and active users per zone."""
+    from geomarts.operators import reports
+
+    return reports.zone_daily_activity(_flat(spark, base), _zones(spark, base))
+
+
+def channel_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel subscribers, posts, posters and subscriber pairs."""
+    from geomarts.operators import reports
+
+    flat = _flat(spark, base)
+    return reports.channel_stats(flat, social.subscriptions(flat))
+
+
+def channel_zone_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Subscribers per channel and zone of their last position."""
+    from geomarts.operators import reports
+
+    flat = _flat(spark, base)
+    return reports.channel_zone_reach(social.subscriptions(flat), social.positioned_users(flat, _zones(spark, base)))
+
+
+def contact_degree(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct direct-message partners per user."""
+    from geomarts.operators import graph
+
+    flat = _flat(spark, base)
+    return graph.contact_degree(flat, social.contacts(flat))
+
+
+def recommendation_counts_per_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Recommended pairs and users involved per zone."""
+    from geomarts.operators import reports
+
+    recs = social.candidate_pairs(_flat(spark, base), _zones(spark, base)).select(
+        "user_left", "user_right", F.col("l_zone_id").alias("zone_id")
+    )
+    return reports.recommendation_counts_per_zone(recs)
+
+
+def ranked_recommendations(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Top-k suggestions per user by shared channels, then distance."""
+    from geomarts.operators import reports
+
+    return reports.ranked_recommendations(social.candidate_pairs(_flat(spark, base), _zones(spark, base)), k)
+
+
+def friends_of_friends(spark: SparkSession, base: str) -> DataFrame:
+    """Non-contacts with common direct-message contacts."""
+    from geomarts.operators import graph
+
+    return graph.friends_of_friends(social.contacts(_flat(spark, base)))
+
+
+def contact_components(spark: SparkSession, base: str) -> DataFrame:
+    """Connected groups of users linked by direct messages."""
+    from geomarts.operators import graph
+    from geomarts.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return graph.contact_components(social.contacts(_flat(spark, base)))
+
+
+def user_travel_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Total and longest great-circle leg per user."""
+    return trajectory.travel_distance(trajectory.user_points(_flat(spark, base), _zones(spark, base)))
+
+
+def zone_reaction_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly mix of reaction types per zone."""
+    from geomarts.operators import reports
+
+    return reports.zone_reaction_mix(_flat(spark, base), _zones(spark, base))
+
+
+def hotspot_cells(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The busiest 0.01-degree cells by located messages."""
+    from geomarts.operators import reports
+
+    return reports.hotspot_cells(_flat(spark, base), k)
+
+
+def dm_response_time(spark: SparkSession, base: str) -> DataFrame:
+    """First reply to each direct message."""
+    from geomarts.operators import reports
+
+    return reports.dm_response_time(_flat(spark, base))
+
+
+def churned_users(spark: SparkSession, base: str) -> DataFrame:
+    """Users silent for 30 days at the last date of the log."""
+    from geomarts.operators import reports
+
+    return reports.churned_users(_flat(spark, base))
+
+
+def weekly_zone_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly retention of first-event cohorts per zone."""
+    from geomarts.operators import reports
+
+    rows = _zoned(spark, base)
+    return reports.weekly_zone_retention(rows, activity.first_events(rows))
+
+
+def stay_length_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Stay counts and lengths per city."""
+    from geomarts.operators import reports
+
+    return reports.stay_length_by_city(_stays(spark, base))
+
+
+def monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct active users per month and zone."""
+    from geomarts.operators import reports
+
+    return reports.monthly_active_users(_zoned(spark, base))
+
+
+def registrations_per_zone_week(spark: SparkSession, base: str) -> DataFrame:
+    """Registration events per month, week and zone."""
+    from geomarts.operators import reports
+
+    return reports.registrations_per_zone_week(_flat(spark, base), _zones(spark, base))
+
+
+# --- sketches ------------------------------------------------------------------------
+
+def approx_zone_weekly_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per week and zone."""
+    from geomarts.operators import sketches
+
+    return sketches.approx_zone_weekly_users(_zoned(spark, base))
+
+
+def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per day."""
+    from geomarts.operators import sketches
+
+    return sketches.approx_daily_active_users(_flat(spark, base))
+
+
+def approx_stay_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th-percentile stay length per city."""
+    from geomarts.operators import sketches
+
+    return sketches.approx_stay_length_quantiles(_stays(spark, base))
+
+
+def approx_distance_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 95th-percentile distance from the zone centre."""
+    from geomarts.operators import sketches
+
+    rows = _flat(spark, base).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
+    return sketches.approx_distance_quantiles(zone_ops.nearest_zone(rows, _zones(spark, base)))
+
+
+def approx_top_channels(spark: SparkSession, base: str) -> DataFrame:
+    """Channels with at least 1% of subscription rows."""
+    from geomarts.operators import sketches
+
+    return sketches.approx_top_channels(_flat(spark, base))
+
+
+# --- models ----------------------------------------------------------------------------
+
+def kmeans_hotspots(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Per-zone k-means hotspots of located messages."""
+    from geomarts.operators import learning
+    from geomarts.session import checkpoint_root
+
+    checkpoint_root(spark)
+    rows = _flat(spark, base).where(
+        F.col("message_from").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ).select("lat", "lon")
+    return learning.kmeans_hotspots(zone_ops.nearest_zone(rows, _zones(spark, base)), k)
+
+
+def next_city_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's likeliest next city from the transition model."""
+    from geomarts.operators import learning
+
+    return learning.next_city_prediction(trajectory.city_arrivals(_stays(spark, base)))
+
+
+def zone_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next week's message count per zone."""
+    from geomarts.operators import learning
+
+    return learning.zone_activity_forecast(_zoned(spark, base))

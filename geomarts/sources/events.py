@@ -75,12 +75,13 @@ def scan_event_range(spark: SparkSession, path: str, start=None, end=None) -> Da
     return date_range_filter(scan_events(spark, path), start, end)
 
 
-def flatten_events(events: DataFrame) -> DataFrame:
+def flatten_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lift the payload fields to columns and add ``actor`` and ``kind``.
 
     Fields are selected by name, so extra fields in the log are ignored and a
     missing field reads as NULL. Nested-field pruning lets Spark read only the
-    struct members a downstream projection uses.
+    struct members a downstream projection uses. ``keep`` names extra
+    top-level columns to carry through unchanged.
     """
     have = set(events.schema["event"].dataType.names)
     cols = []
@@ -89,5 +90,5 @@ def flatten_events(events: DataFrame) -> DataFrame:
         cols.append(c.cast(typ).alias(name))
     for name, typ in ROW_FIELDS:
         cols.append(F.col(name).cast(typ).alias(name))
-    flat = events.select(*cols)
+    flat = events.select(*cols, *keep)
     return flat.withColumn("actor", actor()).withColumn("kind", event_kind())
