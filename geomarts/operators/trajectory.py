@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import event_time, local_time, stay_days
 from geomarts.operators.zones import nearest_zone
+from geomarts.session import materialize
 from geomarts.sources.events import date_range_filter
 
 # Width of the time slices used to split each user's rows, in hours.
@@ -72,7 +73,8 @@ def stays(points: DataFrame) -> DataFrame:
             w_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    piece = local.groupBy("user_id", "chunk", "local_run").agg(
+    # Pieces feed both the slice summaries and the join back; write them once.
+    piece = materialize(local.groupBy("user_id", "chunk", "local_run").agg(
         F.min("city").alias("city"),
         F.max_by(F.struct("zone_id", "timezone"), "t").alias("zt"),
         F.min("date").alias("start_date"),
@@ -80,7 +82,7 @@ def stays(points: DataFrame) -> DataFrame:
         F.min("t").alias("first_time"),
         F.max("t").alias("last_time"),
         F.count(F.lit(1)).alias("points"),
-    )
+    ))
     per_chunk = piece.groupBy("user_id", "chunk").agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.min_by("city", "local_run").alias("first_city"),

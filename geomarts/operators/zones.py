@@ -3,10 +3,10 @@
 The city dictionary is a small, fixed dimension. Rather than a broadcast
 nested-loop join followed by a ranking window (which creates events x cities
 rows and shuffles them), the cities are inlined into one projection: for each
-city a distance expression with the city's coordinates as literals, and a
-``least`` over (distance, zone_id, city, timezone) structs. Catalyst folds the
-city constants, whole-stage codegen compiles the arithmetic, and events are
-never shuffled or multiplied.
+city a distance column with the city's coordinates as literals, the least
+of them, and the first zone (by zone_id text) at that distance. Catalyst
+folds the city constants, whole-stage codegen compiles the arithmetic, and
+events are never shuffled or multiplied.
 
 The dictionary is inlined only after its size is checked against
 ``MAX_INLINE_ZONES``. Larger dictionaries take ``nearest_zone_by_grid``, an
@@ -40,27 +40,6 @@ def _distance_to_literal(lat: Column, lon: Column, c_lat: float, c_lon: float) -
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(capped)
 
 
-def nearest_zone_expr(zone_rows: list, lat: str = "lat", lon: str = "lon") -> Column:
-    """Struct (distance_km, zone_id, city, timezone) of the nearest zone.
-
-    Ties in distance go to the smaller zone_id compared as text, because
-    structs compare field by field.
-    """
-    la, lo = F.col(lat), F.col(lon)
-    cands = [
-        F.struct(
-            _distance_to_literal(la, lo, float(z["lat"]), float(z["lon"])).alias("distance_km"),
-            F.lit(z["zone_id"]).cast("string").alias("zone_id"),
-            F.lit(z["city"]).cast("string").alias("city"),
-            F.lit(z["timezone"]).cast("string").alias("timezone"),
-        )
-        for z in zone_rows
-    ]
-    if len(cands) == 1:
-        return cands[0]
-    return F.least(*cands)
-
-
 def collect_zones(zones: DataFrame, limit: int = MAX_INLINE_ZONES) -> list | None:
     """The zone rows if there are at most ``limit`` of them, else None."""
     rows = zones.select("zone_id", "city", "lat", "lon", "timezone").limit(limit + 1).collect()
@@ -84,16 +63,42 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str
             .withColumn("timezone", F.lit(None).cast("string"))
             .withColumn("distance_km", F.lit(None).cast("double"))
         )
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    best = F.when(located, nearest_zone_expr(rows, lat, lon))
-    tmp = "__nearest"
+    return _nearest_inline(points, rows, lat, lon)
+
+
+def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFrame:
+    """One double column per zone, then the first zone (in zone_id text order)
+    whose distance equals the minimum; names and zones are looked up by index.
+
+    Plain double arithmetic keeps the generated code small enough for the JIT,
+    unlike a ``least`` over structs.
+    """
+    rows = sorted(rows, key=lambda z: str(z["zone_id"]))
+    la, lo = F.col(lat), F.col(lon)
+    tmp = [f"__d{i}" for i in range(len(rows))]
+    with_d = points.select(
+        "*",
+        *[
+            _distance_to_literal(la, lo, float(z["lat"]), float(z["lon"])).alias(t)
+            for z, t in zip(rows, tmp)
+        ],
+    )
+    best = F.least(*[F.col(t) for t in tmp]) if len(tmp) > 1 else F.col(tmp[0])
+    idx = F.coalesce(*[F.when(F.col(t) == F.col("distance_km"), F.lit(i + 1)) for i, t in enumerate(tmp)])
+
+    def pick(values):
+        return F.element_at(F.array(*[F.lit(v).cast("string") for v in values]), F.col("__idx"))
+
     return (
-        points.withColumn(tmp, best)
-        .withColumn("zone_id", F.col(f"{tmp}.zone_id"))
-        .withColumn("city", F.col(f"{tmp}.city"))
-        .withColumn("timezone", F.col(f"{tmp}.timezone"))
-        .withColumn("distance_km", F.col(f"{tmp}.distance_km"))
-        .drop(tmp)
+        with_d.withColumn("distance_km", best)
+        .withColumn("__idx", idx)
+        .select(
+            *points.columns,
+            pick([z["zone_id"] for z in rows]).alias("zone_id"),
+            pick([z["city"] for z in rows]).alias("city"),
+            pick([z["timezone"] for z in rows]).alias("timezone"),
+            "distance_km",
+        )
     )
 
 

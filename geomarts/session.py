@@ -40,6 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds two branches of a plan: it is computed
+    once, the lineage is cut (a lost executor does not replay the scan), and
+    both branches read the written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/runs/{name}/{uuid.uuid4().hex}"

@@ -45,9 +45,21 @@ LOG_SCHEMA = T.StructType(
 FLAT_COLUMNS = [n for n, _ in EVENT_FIELDS] + [n for n, _ in ROW_FIELDS] + ["actor", "kind"]
 
 
-def scan_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read the whole nested log with the schema stored in its Parquet footers."""
-    return spark.read.parquet(path)
+def scan_events(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
+    """Read the whole nested log with the schema stored in its Parquet footers.
+
+    A log stored as fewer splits than the cluster has cores (one small file
+    with one row group) would run every stage before the first shuffle as a
+    single task; such inputs are spread round-robin over ``min_splits``
+    partitions (default: the default parallelism). A large log already has
+    far more splits than cores and is read as is. Column pruning and filter
+    pushdown still reach the Parquet reader.
+    """
+    df = spark.read.parquet(path)
+    target = min_splits or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def _as_date(d: dt.date | str | None) -> dt.date | None:
