@@ -495,3 +495,127 @@ def zone_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
     from geomarts.operators import learning
 
     return learning.zone_activity_forecast(_zoned(spark, base))
+
+
+# --- streaming over the feed -------------------------------------------------------------
+# Each run streams the feed into a fresh folder under the session's shared
+# checkpoint root and returns the job's final result.
+
+def _work(spark: SparkSession, name: str) -> str:
+    from geomarts.session import run_folder
+
+    return run_folder(spark, name)
+
+
+def ingest_event_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed, de-duplicated feed events appended by the ingest stream."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.ingest_event_feed(spark, feed_path(base), _work(spark, "ingest_event_feed"))
+
+
+def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Feed records the ingest rejects, with the reason."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.feed_quarantine(spark, feed_path(base), _work(spark, "feed_quarantine"))
+
+
+def merge_feed_into_events(spark: SparkSession, base: str) -> DataFrame:
+    """Feed events inserted into the log because it did not hold them."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.merge_feed_into_events(spark, feed_path(base), events_path(base), _work(spark, "merge_feed_into_events"))
+
+
+def stream_zone_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly activity per zone from the feed stream."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_zone_activity(spark, feed_path(base), cities_path(base), _work(spark, "stream_zone_activity"))
+
+
+def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
+    """Last position per sender over history and the feed stream."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_last_position(
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_last_position")
+    )
+
+
+def stream_new_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs whose first direct message arrives in the feed."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_new_contacts(spark, feed_path(base), events_path(base), _work(spark, "stream_new_contacts"))
+
+
+def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Feed records arriving more than a day after their event time."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_late_arrivals(spark, feed_path(base), _work(spark, "stream_late_arrivals"))
+
+
+def stream_city_change_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """City changes of senders in the feed, in event-time order."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_city_change_alerts(
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_city_change_alerts")
+    )
+
+
+def stream_channel_subscribers(spark: SparkSession, base: str) -> DataFrame:
+    """Subscriber counts per channel over history and the feed stream."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_channel_subscribers(
+        spark, feed_path(base), events_path(base), _work(spark, "stream_channel_subscribers")
+    )
+
+
+def stream_user_mart(spark: SparkSession, base: str) -> DataFrame:
+    """User mart kept current as feed events arrive."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_user_mart(
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_user_mart")
+    )
+
+
+def stream_friend_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Friend recommendations kept current as feed events arrive."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_friend_recommendations(
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_friend_recommendations")
+    )
+
+
+def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly event-time message counts per zone with a watermark."""
+    from geomarts.streaming import feed_jobs
+
+    return feed_jobs.stream_hourly_zone_counts_watermarked(
+        spark, feed_path(base), cities_path(base), _work(spark, "stream_hourly_zone_counts_watermarked")
+    )
+
+
+# --- batch jobs that write -----------------------------------------------------------------
+
+def refresh_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild and write the three marts into a fresh output folder; row counts."""
+    from geomarts.plans.refresh import refresh_marts as refresh
+
+    return refresh(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts"))
+
+
+def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3) -> DataFrame:
+    """Backfill user and zone mart snapshots for the last ``days`` dates of the log."""
+    from geomarts.plans.backfill import daily_snapshot_backfill as backfill
+
+    last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
+    first = last - dt.timedelta(days=days - 1)
+    return backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill"), first, last)
