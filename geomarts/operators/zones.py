@@ -86,8 +86,11 @@ def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFr
     best = F.least(*[F.col(t) for t in tmp]) if len(tmp) > 1 else F.col(tmp[0])
     idx = F.coalesce(*[F.when(F.col(t) == F.col("distance_km"), F.lit(i + 1)) for i, t in enumerate(tmp)])
 
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+
     def pick(values):
-        return F.element_at(F.array(*[F.lit(v).cast("string") for v in values]), F.col("__idx"))
+        arr = F.array(*[F.lit(v).cast("string") for v in values])
+        return F.when(located & F.col("__idx").isNotNull(), F.element_at(arr, F.col("__idx")))
 
     return (
         with_d.withColumn("distance_km", best)
@@ -97,7 +100,7 @@ def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFr
             pick([z["zone_id"] for z in rows]).alias("zone_id"),
             pick([z["city"] for z in rows]).alias("city"),
             pick([z["timezone"] for z in rows]).alias("timezone"),
-            "distance_km",
+            F.when(located, F.col("distance_km")).alias("distance_km"),
         )
     )
 
