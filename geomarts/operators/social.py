@@ -92,11 +92,11 @@ def group_pairs(members: DataFrame, group: str, item: str, block_size: int = PAI
     )
 
 
-def shared_channel_pairs(subs: DataFrame) -> DataFrame:
+def shared_channel_pairs(subs: DataFrame, block_size: int = PAIR_BLOCK_SIZE) -> DataFrame:
     """Pairs user_left < user_right with the number of channels both follow."""
     members = subs.select("channel_id", "user_id").distinct()
     return (
-        group_pairs(members, "channel_id", "user_id")
+        group_pairs(members, "channel_id", "user_id", block_size)
         .groupBy(F.col("left").alias("user_left"), F.col("right").alias("user_right"))
         .agg(F.count(F.lit(1)).alias("shared_channels"))
     )

@@ -28,7 +28,9 @@ def _chunk(t: str = "t", hours: int = CHUNK_HOURS):
     return F.floor((F.unix_date(F.to_date(F.col(t))) * F.lit(24) + F.hour(F.col(t))) / F.lit(hours)).cast("long")
 
 
-def user_points(flat: DataFrame, zones: DataFrame, start=None, end=None) -> DataFrame:
+def user_points(
+    flat: DataFrame, zones: DataFrame, start=None, end=None, chunk_hours: int = CHUNK_HOURS
+) -> DataFrame:
     """Located messages, one per (sender, time), each with its nearest city.
 
     Rows: message_from, lat and lon set; time t = datetime, else message_ts,
@@ -43,7 +45,7 @@ def user_points(flat: DataFrame, zones: DataFrame, start=None, end=None) -> Data
         .select(F.col("message_from").alias("user_id"), event_time().alias("t"), "date", "lat", "lon")
         .where(F.col("t").isNotNull())
     )
-    zoned = nearest_zone(rows, zones).withColumn("chunk", _chunk())
+    zoned = nearest_zone(rows, zones).withColumn("chunk", _chunk("t", chunk_hours))
     best = F.min(
         F.struct("distance_km", "zone_id", "date", "city", "timezone", "lat", "lon")
     ).alias("b")
