@@ -619,3 +619,24 @@ def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3) -> Da
     last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
     first = last - dt.timedelta(days=days - 1)
     return backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill"), first, last)
+
+
+def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
+    """Score current recommendations with a model trained on the log before
+    its last ``holdout_days`` days (labels: a direct message afterwards)."""
+    from geomarts.operators import learning
+
+    flat = _flat(spark, base)
+    last = flat.agg(F.max("date")).first()[0]
+    return learning.friend_link_prediction(flat, _zones(spark, base), last - dt.timedelta(days=holdout_days))
+
+
+def next_city_holdout_accuracy(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
+    """Accuracy of the next-city model on the moves of the last ``holdout_days``
+    days when trained on the moves before, next to a most-common-city baseline."""
+    from geomarts.operators import learning
+
+    arr = trajectory.city_arrivals(_stays(spark, base))
+    last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
+    cutoff = dt.datetime.combine(last - dt.timedelta(days=holdout_days), dt.time())
+    return learning.next_city_accuracy(arr, cutoff)

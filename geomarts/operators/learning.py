@@ -182,3 +182,80 @@ def zone_activity_forecast(rows: DataFrame, history_weeks: int = 8) -> DataFrame
         "last_week_messages",
         "weeks_used",
     )
+
+
+def _pair_features(cands: DataFrame, activity: DataFrame) -> DataFrame:
+    """Features of a candidate pair: shared channels, distance, both users' activity."""
+    a = activity.select(F.col("user_id").alias("user_left"), F.col("messages").alias("l_msgs"))
+    b = activity.select(F.col("user_id").alias("user_right"), F.col("messages").alias("r_msgs"))
+    return (
+        cands.join(a, "user_left", "left")
+        .join(b, "user_right", "left")
+        .select(
+            "user_left", "user_right", "shared_channels", "distance_km",
+            F.log1p(F.coalesce("l_msgs", F.lit(0))).alias("l_act"),
+            F.log1p(F.coalesce("r_msgs", F.lit(0))).alias("r_act"),
+        )
+    )
+
+
+def _sent(flat: DataFrame) -> DataFrame:
+    return flat.where(F.col("message_from").isNotNull()).groupBy(F.col("message_from").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+FEATURES = ["shared_channels", "distance_km", "l_act", "r_act"]
+
+
+def friend_link_training_set(flat: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0) -> DataFrame:
+    """Recommendations as they stood before ``cutoff``, labelled 1 if the pair
+    exchanged a direct message on or after it."""
+    from geomarts.operators import social
+
+    before = flat.where(F.col("date") < F.lit(cutoff))
+    after = flat.where(F.col("date") >= F.lit(cutoff))
+    cands = social.candidate_pairs(before, zones, radius_km).select(
+        "user_left", "user_right", "shared_channels", "distance_km"
+    )
+    talked = social.contacts(after).select(
+        F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(1.0).alias("label")
+    )
+    return _pair_features(cands, _sent(before)).join(talked, ["user_left", "user_right"], "left").fillna(
+        0.0, subset=["label"]
+    )
+
+
+def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0) -> DataFrame:
+    """Score current recommendations by how likely the pair is to start talking.
+
+    A logistic regression (Spark ML, trained distributed) learns from the
+    recommendations before ``cutoff`` which ones turned into a direct
+    message afterwards; it then scores today's recommendations. With a
+    single class in training the score is that class's rate.
+    Columns: user_left, user_right, shared_channels, distance_km, score.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from geomarts.operators import social
+
+    train = friend_link_training_set(flat, zones, cutoff, radius_km)
+    current = social.candidate_pairs(flat, zones, radius_km).select(
+        "user_left", "user_right", "shared_channels", "distance_km"
+    )
+    feats = _pair_features(current, _sent(flat))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
+    if not stats.n or stats.rate in (0.0, 1.0):
+        rate = float(stats.rate or 0.0)
+        return feats.select("user_left", "user_right", "shared_channels", "distance_km", F.lit(rate).alias("score"))
+    model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label").fit(
+        assembler.transform(train)
+    )
+    scored = model.transform(assembler.transform(feats))
+    return scored.select(
+        "user_left", "user_right", "shared_channels", "distance_km",
+        vector_to_array("probability")[1].alias("score"),
+    )
