@@ -36,20 +36,22 @@ def contact_degree(flat: DataFrame, cont: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Min-label propagation until no label changes.
 
     Each round every node takes the smallest label among itself and its
-    neighbours: one join on the edge source and one grouped minimum (with
-    map-side combine, so a hub's fan-out is reduced per task). The loop on
-    the driver only reads one count per round. Lineage is cut with
-    ``checkpoint()`` into the session's checkpoint folder every few rounds,
-    so a lost executor recomputes at most those rounds.
-    Returns (user_id, component_id).
+    neighbours (one join on the edge source, then a grouped minimum with
+    map-side combine, so a hub's fan-out is reduced per task), then jumps to
+    its label's own label (label(label(v)) is in the same component and no
+    larger), which cuts the rounds on long chains from the diameter to about
+    its logarithm. Each round is written with ``checkpoint()`` into the
+    shared checkpoint folder together with a changed flag, so the loop on the
+    driver reads one count per round and a lost executor replays at most one
+    round. Returns (user_id, component_id).
     """
     nodes = edges.select(F.col("src").alias("node")).distinct()
     labels = nodes.select("node", F.col("node").alias("label"))
-    for i in range(max_iter):
+    for _ in range(max_iter):
         spread = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"), "label")
@@ -57,17 +59,18 @@ def connected_components(edges: DataFrame, max_iter: int = 100, checkpoint_every
             .groupBy("node")
             .agg(F.min("label").alias("label"))
         )
-        if (i + 1) % checkpoint_every == 0:
-            spread = spread.checkpoint()
-        changed = (
-            spread.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        jumped = spread.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
         )
-        labels = spread
-        if changed == 0:
+        step = (
+            jumped.join(labels.withColumnRenamed("label", "old"), "node")
+            .withColumn("changed", F.col("label") != F.col("old"))
+            .drop("old")
+            .checkpoint()
+        )
+        labels = step.select("node", "label")
+        if step.where("changed").limit(1).count() == 0:
             break
     return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
 

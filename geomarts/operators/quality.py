@@ -13,29 +13,34 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     """Per date: rows, repeated rows, missing coordinates and times, late rows,
     kind mismatches and points at (0, 0).
 
-    Identical rows are grouped first (one shuffle with map-side combine), so
-    every per-date count is a weighted sum over distinct rows.
+    Identical rows are recognised by a SHA-256 of the row's JSON text (which
+    names every non-NULL field, so NULLs in different places never collide);
+    only that key, the date and a few flags are shuffled, never message
+    bodies. Every per-date count is then a weighted sum over distinct rows.
     """
-    distinct_rows = events.groupBy("event", "event_type", "lat", "lon", "date").agg(F.count(F.lit(1)).alias("n"))
-    # Flattening is a pure projection; the multiplicity n rides along.
-    flat = flatten_events(distinct_rows, keep=("n",))
+    key = F.sha2(F.to_json(F.struct("event", "event_type", "lat", "lon", "date")), 256)
+    flat = flatten_events(events.withColumn("__key", key), keep=("__key",))
     t = event_time()
+    flags = {
+        "unlocated": F.col("lat").isNull() | F.col("lon").isNull(),
+        "half_located": F.col("lat").isNull() != F.col("lon").isNull(),
+        "no_time": F.col("datetime").isNull() & F.col("message_ts").isNull(),
+        "no_actor": F.col("actor").isNull() & F.col("registration_user").isNull(),
+        "late": t.isNotNull() & (F.to_date(t) != F.col("date")),
+        "kind_mismatch": F.col("kind").isNull()
+        | (F.col("event_type").isNotNull() & (F.col("event_type") != F.col("kind"))),
+        "null_island": (F.col("lat") == 0) & (F.col("lon") == 0),
+    }
+    distinct_rows = flat.select(
+        "date", "__key", *[F.coalesce(c, F.lit(False)).cast("int").alias(k) for k, c in flags.items()]
+    ).groupBy("date", "__key").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(k).alias(k) for k in flags]
+    )
 
-    def cnt(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
-
-    return flat.groupBy("date").agg(
+    return distinct_rows.groupBy("date").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum(F.col("n") - 1).cast("long").alias("repeated"),
-        cnt(F.col("lat").isNull() | F.col("lon").isNull()).alias("unlocated"),
-        cnt(F.col("lat").isNull() != F.col("lon").isNull()).alias("half_located"),
-        cnt(F.col("datetime").isNull() & F.col("message_ts").isNull()).alias("no_time"),
-        cnt(F.col("actor").isNull() & F.col("registration_user").isNull()).alias("no_actor"),
-        cnt(t.isNotNull() & (F.to_date(t) != F.col("date"))).alias("late"),
-        cnt(F.col("kind").isNull() | (F.col("event_type").isNotNull() & (F.col("event_type") != F.col("kind")))).alias(
-            "kind_mismatch"
-        ),
-        cnt((F.col("lat") == 0) & (F.col("lon") == 0)).alias("null_island"),
+        *[F.sum(F.col(k) * F.col("n")).cast("long").alias(k) for k in flags],
     )
 
 

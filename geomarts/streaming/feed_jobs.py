@@ -66,9 +66,13 @@ def rows_to_insert(feed_rows: DataFrame, log_content: DataFrame) -> DataFrame:
     """Feed rows whose content the log does not hold; one per content, smallest offset.
 
     Content is every event field plus event_type, lat, lon and date, with
-    NULL equal to NULL (null-safe equi-join keys)."""
+    NULL equal to NULL (null-safe equi-join keys). ``date`` is never NULL on
+    either side and is matched with plain equality, so on a date-partitioned
+    log dynamic partition pruning reads only the dates the feed rows carry."""
     firsts = feed_rows.groupBy(*CONTENT).agg(F.min("feed_offset").alias("feed_offset"))
-    cond = [firsts[c].eqNullSafe(log_content[c]) for c in CONTENT]
+    cond = [firsts["date"] == log_content["date"]] + [
+        firsts[c].eqNullSafe(log_content[c]) for c in CONTENT if c != "date"
+    ]
     return firsts.join(log_content, cond, "left_anti").select(*EVENT_COLUMNS)
 
 
