@@ -29,15 +29,16 @@ MAX_INLINE_ZONES = 512
 ZONE_COLUMNS = ["zone_id", "city", "timezone", "distance_km"]
 
 
-def _distance_to_literal(lat: Column, lon: Column, c_lat: float, c_lon: float) -> Column:
+def _haversine_term(lat: Column, lon: Column, c_lat: float, c_lon: float) -> Column:
+    """sin^2(dphi/2) + cos(phi) cos(phi_c) sin^2(dlambda/2) for a city given as literals."""
     phi, lam = F.radians(lat), F.radians(lon)
     cphi, clam = F.radians(F.lit(c_lat)), F.radians(F.lit(c_lon))
-    a = F.sqrt(
-        F.pow(F.sin((phi - cphi) / 2), 2)
-        + F.cos(phi) * F.cos(cphi) * F.pow(F.sin((lam - clam) / 2), 2)
-    )
-    capped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(capped)
+    return F.pow(F.sin((phi - cphi) / 2), 2) + F.cos(phi) * F.cos(cphi) * F.pow(F.sin((lam - clam) / 2), 2)
+
+
+def _term_to_km(h: Column) -> Column:
+    a = F.sqrt(h)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.when(a > 1.0, F.lit(1.0)).otherwise(a))
 
 
 def collect_zones(zones: DataFrame, limit: int = MAX_INLINE_ZONES) -> list | None:
@@ -68,10 +69,12 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str
 
 def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFrame:
     """One double column per zone, then the first zone (in zone_id text order)
-    whose distance equals the minimum; names and zones are looked up by index.
+    at the minimum; names and zones are looked up by index.
 
-    Plain double arithmetic keeps the generated code small enough for the JIT,
-    unlike a ``least`` over structs.
+    The per-zone column is the haversine term h, which orders zones exactly as
+    the distance 2R asin(sqrt(h)) does; the square root, cap and arcsine run
+    once, for the winner, with the same arithmetic as ``haversine_km``. Plain
+    double arithmetic keeps the generated code small enough for the JIT.
     """
     rows = sorted(rows, key=lambda z: str(z["zone_id"]))
     la, lo = F.col(lat), F.col(lon)
@@ -79,12 +82,12 @@ def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFr
     with_d = points.select(
         "*",
         *[
-            _distance_to_literal(la, lo, float(z["lat"]), float(z["lon"])).alias(t)
+            _haversine_term(la, lo, float(z["lat"]), float(z["lon"])).alias(t)
             for z, t in zip(rows, tmp)
         ],
     )
     best = F.least(*[F.col(t) for t in tmp]) if len(tmp) > 1 else F.col(tmp[0])
-    idx = F.coalesce(*[F.when(F.col(t) == F.col("distance_km"), F.lit(i + 1)) for i, t in enumerate(tmp)])
+    idx = F.coalesce(*[F.when(F.col(t) == F.col("__h"), F.lit(i + 1)) for i, t in enumerate(tmp)])
 
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
 
@@ -93,8 +96,9 @@ def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFr
         return F.when(located & F.col("__idx").isNotNull(), F.element_at(arr, F.col("__idx")))
 
     return (
-        with_d.withColumn("distance_km", best)
+        with_d.withColumn("__h", best)
         .withColumn("__idx", idx)
+        .withColumn("distance_km", _term_to_km(F.col("__h")))
         .select(
             *points.columns,
             pick([z["zone_id"] for z in rows]).alias("zone_id"),

@@ -19,6 +19,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # HotSpot does not JIT-compile methods over 8000 bytes of bytecode; past
+        # that, Spark's interpreted-expression fallback is faster than a huge
+        # whole-stage method (Spark's own advice for this setting on HotSpot).
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
