@@ -399,7 +399,12 @@ def stream_hourly_zone_counts_watermarked(spark: SparkSession, feed_path: str, c
     raw = read_feed_stream(spark, feed_path, max_files_per_trigger)
     parsed = parse_feed(raw).where(F.col("reason").isNull() & F.col("message_id").isNotNull())
     rows = parsed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("event_time", event_time())
-    rows = rows.where(F.col("event_time").isNotNull()).withColumn("event_time", F.col("event_time").cast("timestamp"))
+    # Watermarks need an instant: map the UTC wall-clock value through epoch
+    # microseconds, which does not depend on the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = rows.where(F.col("event_time").isNotNull()).withColumn(
+        "event_time", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")))
+    )
     counted = (
         nearest_zone(rows.select("payload_key", "event_time", "lat", "lon"), zones)
         .withWatermark("event_time", watermark)
@@ -407,7 +412,9 @@ def stream_hourly_zone_counts_watermarked(spark: SparkSession, feed_path: str, c
         .groupBy(F.window("event_time", "1 hour").alias("w"), "zone_id")
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "zone_id", "messages"
+            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch).alias("hour_start"),
+            "zone_id",
+            "messages",
         )
     )
     out = f"{work_dir.rstrip('/')}/hourly"

@@ -101,3 +101,79 @@ def test_backfill_resumes_and_counts(spark, sf001, tmp_path_factory):
     flat, z = jobs._flat(spark, sf001), jobs._zones(spark, sf001)
     assert both[(d2, "user_mart")] == marts.user_mart(flat, z, None, d2).count()
     assert both[(d1, "zone_mart")] == marts.zone_mart(flat, z, None, d1).count()
+
+
+def _merged_flat(spark, sf001, tmp_path_factory):
+    """The log plus the rows a merge of the whole feed inserts, computed in batch."""
+    from geomarts.streaming.runner import FeedStream
+
+    work = _fresh(tmp_path_factory, "merged_ref")
+    feed_jobs.merge_feed_into_events(spark, jobs.feed_path(sf001), jobs.events_path(sf001), work)
+    return feed_jobs.merged_log(spark, jobs.events_path(sf001), FeedStream(spark, work))
+
+
+def test_stream_user_mart_equals_batch_mart(spark, sf001, split_feed, tmp_path_factory):
+    from geomarts.plans import marts
+
+    got = feed_jobs.stream_user_mart(
+        spark, split_feed, jobs.events_path(sf001), jobs.cities_path(sf001),
+        _fresh(tmp_path_factory, "sum"), max_files_per_trigger=1,
+    )
+    want = marts.user_mart(_merged_flat(spark, sf001, tmp_path_factory), jobs._zones(spark, sf001))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_recommendations_equal_batch(spark, sf001, split_feed, tmp_path_factory):
+    from geomarts.plans import marts
+
+    cols = ["user_left", "user_right", "zone_id", "local_time"]
+    got = feed_jobs.stream_friend_recommendations(
+        spark, split_feed, jobs.events_path(sf001), jobs.cities_path(sf001),
+        _fresh(tmp_path_factory, "sfr"), max_files_per_trigger=1,
+    )
+    want = marts.friend_recommendations(_merged_flat(spark, sf001, tmp_path_factory), jobs._zones(spark, sf001))
+    assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+def test_stream_last_position_equals_batch(spark, sf001, split_feed, tmp_path_factory):
+    from pyspark.sql import functions as F
+
+    from geomarts.operators import social
+    from geomarts.operators.zones import nearest_zone
+
+    got = feed_jobs.stream_last_position(
+        spark, split_feed, jobs.events_path(sf001), jobs.cities_path(sf001),
+        _fresh(tmp_path_factory, "slp"), max_files_per_trigger=1,
+    )
+    kept = feed_jobs.ingest_event_feed(spark, jobs.feed_path(sf001), _fresh(tmp_path_factory, "slp_ref"))
+    log = jobs._flat(spark, sf001).select(*feed_jobs.CONTENT)
+    both = log.unionByName(kept.select(*feed_jobs.CONTENT)).withColumn("actor", F.lit(None).cast("long"))
+    want = nearest_zone(social.last_positions(both), jobs._zones(spark, sf001)).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_city_change_alerts_brute_force(spark, sf001, split_feed, tmp_path_factory):
+    from geomarts.operators.zones import nearest_zone
+    from geomarts.functions.time import event_time
+
+    got = feed_jobs.stream_city_change_alerts(
+        spark, split_feed, jobs.events_path(sf001), jobs.cities_path(sf001),
+        _fresh(tmp_path_factory, "scc"), max_files_per_trigger=1,
+    )
+    kept = feed_jobs.ingest_event_feed(spark, jobs.feed_path(sf001), _fresh(tmp_path_factory, "scc_ref"))
+    rows = kept.where("message_from IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL").select(
+        "feed_offset", "message_from", event_time().alias("t"), "lat", "lon"
+    ).where("t IS NOT NULL")
+    rows = nearest_zone(rows, jobs._zones(spark, sf001)).collect()
+    base = {r.user_id: r.act_city for r in jobs.current_city(spark, sf001).collect()}
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.message_from, []).append(r)
+    want = []
+    for u, rs in by_user.items():
+        prev = base.get(u)
+        for r in sorted(rs, key=lambda x: (x.t, x.feed_offset)):
+            if prev is not None and prev != r.city:
+                want.append((r.feed_offset, u, prev, r.city, r.t))
+            prev = r.city
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
