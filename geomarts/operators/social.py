@@ -148,11 +148,30 @@ def _cube_key(x: Column, y: Column, z: Column, side: float, dx=0, dy=0, dz=0) ->
     )
 
 
-def nearby_pairs(pos: DataFrame, radius_km: float = 1.0, carry: list[str] | None = None) -> DataFrame:
+# Users per grid cube above which a cube is split into salted sub-keys.
+CUBE_BLOCK_SIZE = 4096
+# Hot cubes are broadcast to the salting step only up to this many.
+MAX_BROADCAST_HOT_CUBES = 1_000_000
+
+
+def nearby_pairs(
+    pos: DataFrame,
+    radius_km: float = 1.0,
+    carry: list[str] | None = None,
+    block_size: int = CUBE_BLOCK_SIZE,
+) -> DataFrame:
     """Pairs user_left < user_right whose positions lie within ``radius_km``.
 
     Equal to comparing every pair of users (the test suite checks this
-    against brute force), but only neighbouring grid cubes are joined.
+    against brute force), but only neighbouring grid cubes are joined: each
+    user is probed into its 27 neighbouring cubes and matched with the users
+    whose home cube that is.
+
+    A crowded cube (a city centre) would put all its pairs in one task. A cube
+    holding n > ``block_size`` users gets B = ceil(n / block_size) salts on
+    both sides: a probing user with salt a is copied to sub-keys (a, 0..B-1),
+    a resident with salt b to (0..B-1, b), so every pair meets in exactly one
+    of B^2 sub-keys and no task sees more than about block_size^2 pairs.
     ``carry`` columns of the left user are kept with an ``l_`` prefix.
     Columns: user_left, user_right, distance_km, l_lat, l_lon, r_lat, r_lon, carried.
     """
@@ -160,6 +179,7 @@ def nearby_pairs(pos: DataFrame, radius_km: float = 1.0, carry: list[str] | None
     side = chord_for_km(radius_km) * (1 + 1e-6) + 1e-12
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     pts = pos.select("user_id", "lat", "lon", *carry, x.alias("__x"), y.alias("__y"), z.alias("__z"))
+    pts = pts.withColumn("__home", _cube_key(F.col("__x"), F.col("__y"), F.col("__z"), side))
     offs = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     left = (
         pts.withColumn("__dx", F.explode(offs))
@@ -171,9 +191,9 @@ def nearby_pairs(pos: DataFrame, radius_km: float = 1.0, carry: list[str] | None
             F.col("lon").alias("l_lon"),
             *[F.col(c).alias(f"l_{c}") for c in carry],
             F.struct(
-                (F.floor(F.col("__x") / F.lit(side)) + F.col("__dx")).cast("long").alias("a"),
-                (F.floor(F.col("__y") / F.lit(side)) + F.col("__dy")).cast("long").alias("b"),
-                (F.floor(F.col("__z") / F.lit(side)) + F.col("__dz")).cast("long").alias("c"),
+                (F.col("__home.a") + F.col("__dx")).alias("a"),
+                (F.col("__home.b") + F.col("__dy")).alias("b"),
+                (F.col("__home.c") + F.col("__dz")).alias("c"),
             ).alias("__cube"),
         )
     )
@@ -181,14 +201,44 @@ def nearby_pairs(pos: DataFrame, radius_km: float = 1.0, carry: list[str] | None
         F.col("user_id").alias("user_right"),
         F.col("lat").alias("r_lat"),
         F.col("lon").alias("r_lon"),
-        _cube_key(F.col("__x"), F.col("__y"), F.col("__z"), side).alias("__cube"),
+        F.col("__home").alias("__cube"),
     )
-    joined = left.join(right, "__cube").where(F.col("user_left") < F.col("user_right"))
+    left, right, keys = _salt_hot_cubes(left, right, block_size)
+    joined = left.join(right, keys).where(F.col("user_left") < F.col("user_right"))
     dist = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
     return (
         joined.withColumn("distance_km", dist)
         .where(F.col("distance_km") <= F.lit(radius_km))
-        .drop("__cube")
+        .drop(*keys)
+    )
+
+
+def _salt_hot_cubes(left: DataFrame, right: DataFrame, block_size: int):
+    """Attach salt columns to both sides of the cube join for crowded cubes."""
+    hot = (
+        right.groupBy("__cube")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > block_size)
+        .select("__cube", F.ceil(F.col("__n") / F.lit(block_size)).cast("int").alias("__b"))
+    )
+    n_hot = hot.count()
+    if n_hot == 0:
+        return left, right, ["__cube"]
+    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_CUBES else hot
+    seq = F.sequence(F.lit(0), F.col("__b") - 1)
+
+    def salted(df: DataFrame, user: str, own: str, other: str) -> DataFrame:
+        d = df.join(hot_side, "__cube", "left").withColumn("__b", F.coalesce("__b", F.lit(1)))
+        return (
+            d.withColumn(own, F.pmod(F.xxhash64(F.col(user)), F.col("__b")).cast("int"))
+            .withColumn(other, F.explode(seq))
+            .drop("__b")
+        )
+
+    return (
+        salted(left, "user_left", "__sa", "__sb"),
+        salted(right, "user_right", "__sb", "__sa"),
+        ["__cube", "__sa", "__sb"],
     )
 
 

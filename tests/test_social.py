@@ -67,3 +67,14 @@ def test_recommendations_are_strangers_within_radius(spark, sf001):
 def test_no_cartesian_product_in_recommendations(spark, sf001):
     plan = jobs.friend_recommendations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_salted_grid_join_equals_brute_force(spark):
+    # Made-up crowd: 300 users within ~200 m, so one cube is far over the block size.
+    rnd = random.Random(11)
+    pts = [(u, -33.87 + rnd.uniform(-0.001, 0.001), 151.21 + rnd.uniform(-0.001, 0.001)) for u in range(300)]
+    pts += [(1000 + u, -33.8 + rnd.uniform(-0.02, 0.02), 151.3 + rnd.uniform(-0.02, 0.02)) for u in range(100)]
+    df = spark.createDataFrame(pts, "user_id long, lat double, lon double")
+    got = sorted((r.user_left, r.user_right) for r in social.nearby_pairs(df, 1.0, block_size=16).collect())
+    want = sorted((a[0], b[0]) for a, b in itertools.combinations(sorted(pts), 2) if _hav(a[1:], b[1:]) <= 1.0)
+    assert got == want
