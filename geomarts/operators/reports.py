@@ -222,13 +222,19 @@ def _micros(t: str):
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(t))
 
 
-def dm_response_time(flat: DataFrame) -> DataFrame:
+def dm_response_time(flat: DataFrame, hours: int = 1) -> DataFrame:
     """For each direct message, the first reply from the recipient, if any.
 
-    Both directions of a conversation share one window partition keyed by the
-    unordered pair, ordered by time descending; the earliest later message of
-    each direction is a running minimum over a growing frame (linear time).
+    Both directions of a conversation are keyed by the unordered pair and cut
+    into ``hours``-wide slices, so one very busy pair never lands in one
+    task. Inside a slice the earliest later message of the other direction
+    is a running minimum over a growing frame (time descending); across
+    slices it is the earliest opposite message of any later slice, a suffix
+    minimum over one summary row per slice. The reply is the smaller of the
+    two (ties to the smaller message id).
     """
+    from geomarts.operators.trajectory import time_slice
+
     t = F.coalesce("message_ts", "datetime")
     dm = flat.where(
         F.col("message_from").isNotNull()
@@ -246,16 +252,27 @@ def dm_response_time(flat: DataFrame) -> DataFrame:
         .withColumn("u2", F.greatest("sender", "recipient"))
         .withColumn("fwd", F.col("sender") == F.col("u1"))
         .withColumn("us", _micros("sent_at"))
-    )
-    w = (
-        Window.partitionBy("u1", "u2")
-        .orderBy(F.desc("us"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+        .withColumn("sl", time_slice("sent_at", hours))
     )
     cand = F.struct("us", "message_id", "sent_at")
-    nxt_fwd = F.min(F.when(F.col("fwd"), cand)).over(w)
-    nxt_bwd = F.min(F.when(~F.col("fwd"), cand)).over(w)
-    out = dm.withColumn("reply", F.when(F.col("fwd"), nxt_bwd).otherwise(nxt_fwd))
+    w = Window.partitionBy("u1", "u2", "sl").orderBy(F.desc("us")).rangeBetween(Window.unboundedPreceding, -1)
+    inside = dm.withColumn("in_fwd", F.min(F.when(F.col("fwd"), cand)).over(w)).withColumn(
+        "in_bwd", F.min(F.when(~F.col("fwd"), cand)).over(w)
+    )
+    firsts = dm.groupBy("u1", "u2", "sl").agg(
+        F.min(F.when(F.col("fwd"), cand)).alias("f_fwd"), F.min(F.when(~F.col("fwd"), cand)).alias("f_bwd")
+    )
+    w_sl = Window.partitionBy("u1", "u2").orderBy(F.desc("sl")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(
+        "u1", "u2", "sl",
+        F.min("f_fwd").over(w_sl).alias("later_fwd"),
+        F.min("f_bwd").over(w_sl).alias("later_bwd"),
+    )
+    both = inside.join(later, ["u1", "u2", "sl"], "left")
+    reply = F.when(
+        F.col("fwd"), F.least(F.col("in_bwd"), F.col("later_bwd"))
+    ).otherwise(F.least(F.col("in_fwd"), F.col("later_fwd")))
+    out = both.withColumn("reply", reply)
     return out.select(
         "message_id", "sender", "recipient", "sent_at",
         F.col("reply.message_id").alias("reply_id"),

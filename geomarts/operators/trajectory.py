@@ -23,6 +23,32 @@ from geomarts.sources.events import date_range_filter
 CHUNK_HOURS = 1
 
 
+def time_slice(t: str = "t", hours: int = CHUNK_HOURS):
+    """Index of the ``hours``-wide slice holding a UTC wall-clock time."""
+    return _chunk(t, hours)
+
+
+def previous_value(df: DataFrame, key: str, order: list[str], value: str, t: str = "t",
+                   hours: int = CHUNK_HOURS) -> DataFrame:
+    """Add ``prev_<value>``: the value of the previous row of the same key under
+    ``order`` (NULL for the key's first row), without one window over a whole key.
+
+    Rows are windowed per (key, time slice); a slice's first row takes the
+    last value of the key's previous non-empty slice from a per-key window
+    over one summary row per slice.
+    """
+    sl = df.withColumn("__slice", _chunk(t, hours))
+    w_row = Window.partitionBy(key, "__slice").orderBy(*order)
+    sl = sl.withColumn("__lag", F.lag(value).over(w_row)).withColumn("__first", F.row_number().over(w_row) == 1)
+    last = sl.groupBy(key, "__slice").agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
+    w_sl = Window.partitionBy(key).orderBy("__slice")
+    carry = last.withColumn("__carry", F.lag("__last").over(w_sl)).select(key, "__slice", "__carry")
+    out = sl.join(carry, [key, "__slice"], "left").withColumn(
+        f"prev_{value}", F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))
+    )
+    return out.drop("__slice", "__lag", "__first", "__carry")
+
+
 def _chunk(t: str = "t", hours: int = CHUNK_HOURS):
     # Derived from the wall-clock fields of the NTZ value: independent of the session zone.
     return F.floor((F.unix_date(F.to_date(F.col(t))) * F.lit(24) + F.hour(F.col(t))) / F.lit(hours)).cast("long")

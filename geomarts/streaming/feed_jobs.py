@@ -264,10 +264,12 @@ def stream_city_change_alerts(spark: SparkSession, feed_path: str, events_path:
     base = trajectory.current_city(trajectory.stays(trajectory.user_points(flat, zones))).select(
         "user_id", F.col("act_city").alias("base_city")
     )
-    w = Window.partitionBy("user_id").orderBy("t", "feed_offset")
-    seq = d.select("feed_offset", "user_id", "t", "city").join(base, "user_id", "left").withColumn(
-        "prev", F.coalesce(F.lag("city").over(w), F.when(F.row_number().over(w) == 1, F.col("base_city")))
+    # Previous city in (t, offset) order, sliced by hour so a hot sender is not one task.
+    seq = trajectory.previous_value(d.select("feed_offset", "user_id", "t", "city"), "user_id", ["t", "feed_offset"], "city")
+    first_rows = seq.where(F.col("prev_city").isNull()).join(base, "user_id").select(
+        "feed_offset", "user_id", "t", "city", F.col("base_city").alias("prev_city")
     )
+    seq = seq.where(F.col("prev_city").isNotNull()).unionByName(first_rows).withColumnRenamed("prev_city", "prev")
     return seq.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("city"))).select(
         "feed_offset", "user_id", F.col("prev").alias("from_city"), F.col("city").alias("to_city"), F.col("t").alias("at")
     )
