@@ -155,14 +155,18 @@ def channel_zone_reach(subs: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def recommendation_counts_per_zone(recs: DataFrame) -> DataFrame:
-    """Per zone: recommended pairs and distinct users involved."""
-    pairs = recs.groupBy("zone_id").agg(F.count(F.lit(1)).alias("pairs"))
-    users = (
-        recs.select("zone_id", F.explode(F.array("user_left", "user_right")).alias("u"))
-        .groupBy("zone_id")
-        .agg(F.count_distinct("u").alias("users"))
-    )
-    return pairs.join(users, "zone_id")
+    """Per zone: recommended pairs and distinct users involved (one pass: each
+    pair contributes its two ends, the left end counting the pair)."""
+    ends = recs.select(
+        "zone_id",
+        F.explode(F.array(
+            F.struct(F.col("user_left").alias("u"), F.lit(1).alias("is_left")),
+            F.struct(F.col("user_right").alias("u"), F.lit(0).alias("is_left")),
+        )).alias("e"),
+    )
+    return ends.groupBy("zone_id").agg(
+        F.sum("e.is_left").cast("long").alias("pairs"), F.count_distinct("e.u").alias("users")
+    )
 
 
 def ranked_recommendations(cands: DataFrame, k: int = 5) -> DataFrame:
