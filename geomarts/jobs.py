@@ -235,7 +235,7 @@ def shared_channel_pairs(spark: SparkSession, base: str) -> DataFrame:
 def stranger_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Shared-channel pairs who never exchanged a direct message."""
     flat = _flat(spark, base)
-    return social.drop_contacts(
+    return social.exclude_contacts(
         social.shared_channel_pairs(social.subscriptions(flat)), social.contacts(flat)
     )
 

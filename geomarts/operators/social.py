@@ -102,7 +102,7 @@ def shared_channel_pairs(subs: DataFrame, block_size: int = PAIR_BLOCK_SIZE) ->
     )
 
 
-def drop_contacts(pairs: DataFrame, cont: DataFrame) -> DataFrame:
+def exclude_contacts(pairs: DataFrame, cont: DataFrame) -> DataFrame:
     """Remove pairs that exchanged a direct message in either direction."""
     c = cont.select(F.col("u1").alias("user_left"), F.col("u2").alias("user_right"))
     return pairs.join(c, ["user_left", "user_right"], "left_anti")
@@ -264,7 +264,7 @@ def candidate_pairs(flat: DataFrame, zones: DataFrame, radius_km: float = 1.0) -
         .groupBy("user_left", "user_right", "distance_km", "l_zone_id", "l_timezone", "l_city", "l_ts")
         .agg(F.count(F.lit(1)).alias("shared_channels"))
     )
-    return drop_contacts(shared, contacts(flat))
+    return exclude_contacts(shared, contacts(flat))
 
 
 def recommendations_from_candidates(cands: DataFrame, processed_at: Column) -> DataFrame:

@@ -78,3 +78,15 @@ def test_salted_grid_join_equals_brute_force(spark):
     got = sorted((r.user_left, r.user_right) for r in social.nearby_pairs(df, 1.0, block_size=16).collect())
     want = sorted((a[0], b[0]) for a, b in itertools.combinations(sorted(pts), 2) if _hav(a[1:], b[1:]) <= 1.0)
     assert got == want
+
+
+def test_pair_first_path_equals_geography_first(spark, sf001):
+    """Channel pairs -> contacts -> positions -> radius equals the grid-first plan."""
+    from geomarts.operators import basic
+
+    flat = jobs._flat(spark, sf001)
+    pairs = social.exclude_contacts(social.shared_channel_pairs(social.subscriptions(flat)), social.contacts(flat))
+    slow = basic.within_radius(basic.attach_positions(pairs, social.last_positions(flat)), 1.0)
+    fast = social.candidate_pairs(flat, jobs._zones(spark, sf001))
+    key = ["user_left", "user_right", "shared_channels"]
+    assert rows_of_spark(slow, key) == rows_of_spark(fast, key)
