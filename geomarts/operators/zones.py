@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import EARTH_RADIUS_KM, unit_vector
+from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 
 # Dictionaries up to this many zones are inlined into the plan.
 MAX_INLINE_ZONES = 512
@@ -129,13 +129,16 @@ def nearest_zone_by_grid(
     Points and zones are bucketed into cubes of side ``h`` on the unit-vector
     grid. A point's candidates are the zones in its 27 neighbouring cubes; if
     the best candidate's chord distance is at most ``h`` no zone outside can be
-    closer, so the answer is final. Unresolved points retry with ``h``
-    doubled; at ``h >= 2`` every zone is a neighbour, so the loop ends.
+    closer, so the answer is final. Unresolved points retry with ``h`` four
+    times larger; at ``h >= 2`` every zone is a neighbour, so the loop ends.
     Each level is an equi-join on the cube key, so the zone side is shuffled,
-    not copied to every task.
+    not copied to every task. The points are written once with their row id,
+    so every level and the final join see the same ids.
     """
+    from geomarts.session import materialize
+
     pid = "__pid"
-    base = points.withColumn(pid, F.monotonically_increasing_id())
+    base = materialize(points.withColumn(pid, F.monotonically_increasing_id()))
     x, y, z = unit_vector(F.col(lat), F.col(lon))
     todo = base.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         pid, x.alias("__x"), y.alias("__y"), z.alias("__z"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")
@@ -162,7 +165,7 @@ def nearest_zone_by_grid(
         cand = probe.join(zk, "__k").select(
             pid, "__x", "__y", "__z", "__lat", "__lon",
             F.struct(
-                _pair_distance(F.col("__lat"), F.col("__lon"), F.col("zlat"), F.col("zlon")).alias("distance_km"),
+                haversine_km(F.col("__lat"), F.col("__lon"), F.col("zlat"), F.col("zlon")).alias("distance_km"),
                 "zone_id", "city", "timezone",
                 F.sqrt(F.pow(F.col("__x") - F.col("zx"), 2) + F.pow(F.col("__y") - F.col("zy"), 2)
                        + F.pow(F.col("__z") - F.col("zz"), 2)).alias("chord"),
@@ -187,8 +190,3 @@ def nearest_zone_by_grid(
         .drop("__best", pid)
     )
 
-
-def _pair_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    from geomarts.functions.geo import haversine_km
-
-    return haversine_km(lat1, lon1, lat2, lon2)
