@@ -154,35 +154,21 @@ CUBE_BLOCK_SIZE = 4096
 MAX_BROADCAST_HOT_CUBES = 1_000_000
 
 
-def nearby_pairs(
-    pos: DataFrame,
-    radius_km: float = 1.0,
-    carry: list[str] | None = None,
-    block_size: int = CUBE_BLOCK_SIZE,
-) -> DataFrame:
-    """Pairs user_left < user_right whose positions lie within ``radius_km``.
-
-    Equal to comparing every pair of users (the test suite checks this
-    against brute force), but only neighbouring grid cubes are joined: each
-    user is probed into its 27 neighbouring cubes and matched with the users
-    whose home cube that is.
-
-    A crowded cube (a city centre) would put all its pairs in one task. A cube
-    holding n > ``block_size`` users gets B = ceil(n / block_size) salts on
-    both sides: a probing user with salt a is copied to sub-keys (a, 0..B-1),
-    a resident with salt b to (0..B-1, b), so every pair meets in exactly one
-    of B^2 sub-keys and no task sees more than about block_size^2 pairs.
-    ``carry`` columns of the left user are kept with an ``l_`` prefix.
-    Columns: user_left, user_right, distance_km, l_lat, l_lon, r_lat, r_lon, carried.
-    """
+def _grid_join(lpos: DataFrame, rpos: DataFrame, radius_km: float, block_size: int,
+               carry: list[str] | None = None) -> DataFrame:
+    """All (left, right) user pairs within ``radius_km``, left probing its 27 cubes."""
     carry = carry or []
     side = chord_for_km(radius_km) * (1 + 1e-6) + 1e-12
-    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    pts = pos.select("user_id", "lat", "lon", *carry, x.alias("__x"), y.alias("__y"), z.alias("__z"))
-    pts = pts.withColumn("__home", _cube_key(F.col("__x"), F.col("__y"), F.col("__z"), side))
+
+    def cubed(df: DataFrame, cols: list[str]) -> DataFrame:
+        x, y, z = unit_vector(F.col("lat"), F.col("lon"))
+        d = df.select("user_id", "lat", "lon", *cols, x.alias("__x"), y.alias("__y"), z.alias("__z"))
+        return d.withColumn("__home", _cube_key(F.col("__x"), F.col("__y"), F.col("__z"), side))
+
     offs = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     left = (
-        pts.withColumn("__dx", F.explode(offs))
+        cubed(lpos, carry)
+        .withColumn("__dx", F.explode(offs))
         .withColumn("__dy", F.explode(offs))
         .withColumn("__dz", F.explode(offs))
         .select(
@@ -197,22 +183,46 @@ def nearby_pairs(
             ).alias("__cube"),
         )
     )
-    right = pts.select(
+    right = cubed(rpos, []).select(
         F.col("user_id").alias("user_right"),
         F.col("lat").alias("r_lat"),
         F.col("lon").alias("r_lon"),
         F.col("__home").alias("__cube"),
     )
     left, right, keys = _salt_hot_cubes(left, right, block_size)
-    joined = left.join(right, keys).where(F.col("user_left") < F.col("user_right"))
     dist = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
     return (
-        joined.withColumn("distance_km", dist)
+        left.join(right, keys)
+        .withColumn("distance_km", dist)
         .where(F.col("distance_km") <= F.lit(radius_km))
         .drop(*keys)
     )
 
 
+def nearby_pairs(
+    pos: DataFrame,
+    radius_km: float = 1.0,
+    carry: list[str] | None = None,
+    block_size: int = CUBE_BLOCK_SIZE,
+) -> DataFrame:
+    """Pairs user_left < user_right whose positions lie within ``radius_km``.
+
+    Equal to comparing every pair of users (the test suite checks this
+    against brute force), but only neighbouring grid cubes are joined: each
+    user is probed into its 27 neighbouring cubes and matched with the users
+    whose home cube that is.
+
+    A crowded cube (a city centre) would put all its pairs in one task. A cube
+    holding n > ``block_size`` users gets B = ceil(n / block_size) salts on
+    both sides: a probing user with salt a is copied to sub-keys (a, 0..B-1),
+    a resident with salt b to (0..B-1, b), so every pair meets in exactly one
+    of B^2 sub-keys and no task sees more than about block_size^2 pairs.
+    ``carry`` columns of the left user are kept with an ``l_`` prefix.
+    Columns: user_left, user_right, distance_km, l_lat, l_lon, r_lat, r_lon, carried.
+    """
+    return _grid_join(pos, pos, radius_km, block_size, carry).where(F.col("user_left") < F.col("user_right"))
+
+
 def _salt_hot_cubes(left: DataFrame, right: DataFrame, block_size: int):
     """Attach salt columns to both sides of the cube join for crowded cubes."""
     hot = (
@@ -253,18 +263,51 @@ def candidate_pairs(flat: DataFrame, zones: DataFrame, radius_km: float = 1.0) -
     Columns: user_left, user_right, distance_km, shared_channels, l_zone_id,
     l_timezone, l_city, l_ts.
     """
-    pos = positioned_users(flat, zones)
-    near = nearby_pairs(pos, radius_km, carry=["zone_id", "timezone", "city", "ts"])
-    subs = subscriptions(flat).select("user_id", "channel_id")
-    left_subs = subs.select(F.col("user_id").alias("user_left"), "channel_id")
-    right_subs = subs.select(F.col("user_id").alias("user_right"), "channel_id")
+    return candidates_from_state(
+        positioned_users(flat, zones), subscriptions(flat), contacts(flat), radius_km
+    )
+
+
+def candidates_from_state(
+    pos: DataFrame,
+    subs: DataFrame,
+    cont: DataFrame,
+    radius_km: float = 1.0,
+    touched: DataFrame | None = None,
+) -> DataFrame:
+    """Candidate pairs from current positions (with zone, timezone, city, ts),
+    subscriptions (user_id, channel_id) and contacts (u1, u2).
+
+    With ``touched`` (a user_id column) only pairs with at least one touched
+    end are produced: the grid join probes from touched users only and the
+    pair is put in (smaller, larger) order afterwards. This is the
+    incremental step of the streaming recommendations.
+    """
+    carry = ["zone_id", "timezone", "city", "ts"]
+    if touched is None:
+        near = nearby_pairs(pos, radius_km, carry=carry)
+    else:
+        probe = pos.join(touched.select("user_id").distinct(), "user_id", "left_semi")
+        found = _grid_join(probe, pos, radius_km, CUBE_BLOCK_SIZE).where(
+            F.col("user_left") != F.col("user_right")
+        )
+        pairs = found.select(
+            F.least("user_left", "user_right").alias("user_left"),
+            F.greatest("user_left", "user_right").alias("user_right"),
+            "distance_km",
+        ).dropDuplicates(["user_left", "user_right"])
+        left = pos.select(F.col("user_id").alias("user_left"), *[F.col(c).alias(f"l_{c}") for c in carry])
+        near = pairs.join(left, "user_left")
+    s = subs.select("user_id", "channel_id").distinct()
+    left_subs = s.select(F.col("user_id").alias("user_left"), "channel_id")
+    right_subs = s.select(F.col("user_id").alias("user_right"), "channel_id")
     shared = (
         near.join(left_subs, "user_left")
         .join(right_subs, ["user_right", "channel_id"])
-        .groupBy("user_left", "user_right", "distance_km", "l_zone_id", "l_timezone", "l_city", "l_ts")
+        .groupBy("user_left", "user_right", "distance_km", *[f"l_{c}" for c in carry])
         .agg(F.count(F.lit(1)).alias("shared_channels"))
     )
-    return exclude_contacts(shared, contacts(flat))
+    return exclude_contacts(shared, cont)
 
 
 def recommendations_from_candidates(cands: DataFrame, processed_at: Column) -> DataFrame:

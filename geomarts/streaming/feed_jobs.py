@@ -339,42 +339,91 @@ def stream_user_mart(spark: SparkSession, feed_path: str, events_path: str, citi
     )
 
 
-def recommendations_handler(events_path: str, cities_path: str):
-    merge = merge_handler(events_path)
+def _rec_deltas(rows: DataFrame) -> dict[str, DataFrame]:
+    """Position candidates, subscriptions and contact pairs carried by some events."""
+    return {
+        "rec_positions": _position_candidates(rows),
+        "rec_subs": rows.where(F.col("subscription_user").isNotNull() & F.col("subscription_channel").isNotNull())
+        .select(F.col("subscription_user").alias("user_id"), F.col("subscription_channel").alias("channel_id"))
+        .distinct(),
+        "rec_contacts": rows.where(F.col("message_from").isNotNull() & F.col("message_to").isNotNull())
+        .select(F.least("message_from", "message_to").alias("u1"), F.greatest("message_from", "message_to").alias("u2"))
+        .distinct(),
+    }
+
+
+def _rec_state(fs: FeedStream, zones: DataFrame):
+    """Current positions (latest per user, with zone), subscriptions and contacts."""
+    pos = read_table(fs.spark, fs.table("rec_positions")).drop("batch_id")
+    pos = nearest_zone(_latest_position(pos), zones).drop("distance_km")
+    subs = read_table(fs.spark, fs.table("rec_subs")).select("user_id", "channel_id").distinct()
+    cont = read_table(fs.spark, fs.table("rec_contacts")).select("u1", "u2").distinct()
+    return pos, subs, cont
+
+
+def recommendations_handler(cities_path: str, radius_km: float = 1.0):
+    """Per batch: recompute only the pairs with an end whose position,
+    subscriptions or contacts the batch touched; keep every other pair."""
 
     def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
-        merge(kept, batch_id, fs)
-        zones = load_cities(read_cities(fs.spark, cities_path))
-        now = dt.datetime.now()
-        recs = marts.friend_recommendations(merged_log(fs.spark, events_path, fs), zones, processed_at=now)
+        deltas = _rec_deltas(kept)
+        written = {name: fs.write_batch(df, name, batch_id) for name, df in deltas.items()}
+        touched = (
+            written["rec_positions"].select("user_id")
+            .unionByName(written["rec_subs"].select("user_id"))
+            .unionByName(written["rec_contacts"].select(F.col("u1").alias("user_id")))
+            .unionByName(written["rec_contacts"].select(F.col("u2").alias("user_id")))
+            .distinct()
+        )
         prev_all = fs.earlier("recommendations", batch_id)
-        if prev_all is not None:
-            last = prev_all.agg(F.max("batch_id")).first()[0]
-            prev = prev_all.where(F.col("batch_id") == last).select(
-                "user_left", "user_right", "zone_id", "local_time", F.col("processed_dttm").alias("old_dttm")
-            )
-            recs = recs.join(prev, ["user_left", "user_right", "zone_id"], "left").select(
-                "user_left", "user_right",
-                F.when(recs["local_time"].eqNullSafe(prev["local_time"]), F.col("old_dttm"))
-                .otherwise(F.col("processed_dttm")).alias("processed_dttm"),
-                "zone_id", recs["local_time"],
-            )
-        fs.write_batch(recs, "recommendations", batch_id)
+        last = prev_all.agg(F.max("batch_id")).first()[0]
+        prev = prev_all.where(F.col("batch_id") == last).drop("batch_id")
+        if touched.limit(1).count() == 0:
+            fs.write_batch(prev, "recommendations", batch_id)
+            return
+        zones = load_cities(read_cities(fs.spark, cities_path))
+        pos, subs, cont = _rec_state(fs, zones)
+        fresh = social.recommendations_from_candidates(
+            social.candidates_from_state(pos, subs, cont, radius_km, touched), F.lit(dt.datetime.now())
+        )
+        t = touched.select(F.col("user_id").alias("u"))
+        untouched = prev.join(t, prev.user_left == t.u, "left_anti").join(t, prev.user_right == t.u, "left_anti")
+        old = prev.select(
+            "user_left", "user_right", F.col("zone_id").alias("o_zone"),
+            F.col("local_time").alias("o_time"), F.col("processed_dttm").alias("o_dttm"),
+        )
+        same = fresh["zone_id"].eqNullSafe(old["o_zone"]) & fresh["local_time"].eqNullSafe(old["o_time"])
+        fresh = fresh.join(old, ["user_left", "user_right"], "left").select(
+            "user_left", "user_right",
+            F.when(same, F.col("o_dttm")).otherwise(F.col("processed_dttm")).alias("processed_dttm"),
+            "zone_id", "local_time",
+        )
+        fs.write_batch(untouched.unionByName(fresh), "recommendations", batch_id)
 
     return handle
 
 
 def stream_friend_recommendations(spark: SparkSession, feed_path: str, events_path: str, cities_path: str,
-                                  work_dir: str, max_files_per_trigger=None) -> DataFrame:
+                                  work_dir: str, max_files_per_trigger=None, radius_km: float = 1.0) -> DataFrame:
     """Recommendations kept current as feed events change positions,
-    subscriptions and contacts; unchanged rows keep their processing time."""
+    subscriptions and contacts.
+
+    The log's history is reduced once into state tables (positions,
+    subscriptions, contacts) and the full recommendation set; each
+    micro-batch appends its own deltas and recomputes only pairs touching a
+    changed user. A new direct message removes its pair, a new position or
+    subscription can add or remove pairs, and unchanged rows keep their
+    processing time.
+    """
     flat = flatten_events(scan_events(spark, events_path))
     zones = load_cities(read_cities(spark, cities_path))
     fs = FeedStream(spark, work_dir)
-    fs.write_batch(marts.friend_recommendations(flat, zones), "recommendations", -1)
+    for name, df in _rec_deltas(flat).items():
+        fs.write_batch(df, name, -1)
+    fs.write_batch(marts.friend_recommendations(flat, zones, radius_km), "recommendations", -1)
     fs = run_feed_stream(
         spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir,
-        recommendations_handler(events_path, cities_path),
+        recommendations_handler(cities_path, radius_km),
     )
     recs = read_table(spark, fs.table("recommendations"))
     last = recs.agg(F.max("batch_id")).first()[0]
