@@ -54,16 +54,12 @@ def _chunk(t: str = "t", hours: int = CHUNK_HOURS):
     return F.floor((F.unix_date(F.to_date(F.col(t))) * F.lit(24) + F.hour(F.col(t))) / F.lit(hours)).cast("long")
 
 
-def user_points(
+def located_messages(
     flat: DataFrame, zones: DataFrame, start=None, end=None, chunk_hours: int = CHUNK_HOURS
 ) -> DataFrame:
-    """Located messages, one per (sender, time), each with its nearest city.
-
-    Rows: message_from, lat and lon set; time t = datetime, else message_ts,
-    rows with neither dropped. Of rows sharing (user, t) the one nearest its
-    city wins, then the smaller zone id, then the earlier date.
+    """Located messages with time t (datetime, else message_ts; rows with
+    neither dropped), nearest city and time slice, before any reduction.
     Columns: user_id, chunk, t, date, lat, lon, zone_id, city, timezone, distance_km.
-    The result is hash-partitioned by (user_id, chunk) for the windows below.
     """
     rows = (
         date_range_filter(flat, start, end)
@@ -71,12 +67,18 @@ def user_points(
         .select(F.col("message_from").alias("user_id"), event_time().alias("t"), "date", "lat", "lon")
         .where(F.col("t").isNotNull())
     )
-    zoned = nearest_zone(rows, zones).withColumn("chunk", _chunk("t", chunk_hours))
+    return nearest_zone(rows, zones).withColumn("chunk", _chunk("t", chunk_hours))
+
+
+def reduce_points(rows: DataFrame) -> DataFrame:
+    """One row per (user, t): the one nearest its city, then the smaller zone
+    id, then the earlier date. Hash-partitioned by (user_id, chunk) for the
+    windows that follow."""
     best = F.min(
         F.struct("distance_km", "zone_id", "date", "city", "timezone", "lat", "lon")
     ).alias("b")
     return (
-        zoned.repartition("user_id", "chunk")
+        rows.repartition("user_id", "chunk")
         .groupBy("user_id", "chunk", "t")
         .agg(best)
         .select(
@@ -86,6 +88,19 @@ def user_points(
     )
 
 
+def user_points(
+    flat: DataFrame, zones: DataFrame, start=None, end=None, chunk_hours: int = CHUNK_HOURS
+) -> DataFrame:
+    """Located messages, one per (sender, time), each with its nearest city.
+
+    Rows: message_from, lat and lon set; time t = datetime, else message_ts,
+    rows with neither dropped. Of rows sharing (user, t) the one nearest its
+    city wins, then the smaller zone id, then the earlier date.
+    Columns: user_id, chunk, t, date, lat, lon, zone_id, city, timezone, distance_km.
+    """
+    return reduce_points(located_messages(flat, zones, start, end, chunk_hours))
+
+
 def stays(points: DataFrame) -> DataFrame:
     """Maximal runs of consecutive points in one city (compared by name).
 

@@ -300,7 +300,17 @@ def stream_channel_subscribers(spark: SparkSession, feed_path: str, events_path:
 
 # --- recomputing marts ---------------------------------------------------------------
 
-def user_mart_handler(events_path: str, cities_path: str):
+# Buckets of the per-user point table used by the streaming user mart.
+POINT_BUCKETS = 64
+
+
+def _bucketed(points: DataFrame) -> DataFrame:
+    return points.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(POINT_BUCKETS)).cast("int"))
+
+
+def user_mart_handler(events_path: str, cities_path: str, min_home_days: int = 27):
+    """Per batch: merge new events into the log, append their located points,
+    and recompute the profile of the users they touch from their points only."""
     merge = merge_handler(events_path)
 
     def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
@@ -308,25 +318,49 @@ def user_mart_handler(events_path: str, cities_path: str):
         inserted = read_table(fs.spark, fs.batch_path("merged", batch_id))
         if inserted is None:
             return
-        touched = inserted.where(F.col("message_from").isNotNull()).select(
-            F.col("message_from").alias("user_id")
-        ).distinct()
-        log = merged_log(fs.spark, events_path, fs)
-        senders = log.join(touched.withColumnRenamed("user_id", "message_from"), "message_from", "left_semi")
         zones = load_cities(read_cities(fs.spark, cities_path))
-        fs.write_batch(marts.user_mart(senders, zones), "profiles", batch_id)
+        from geomarts.functions.events import actor, event_kind
+
+        rows = inserted.select(*[F.col(c).cast(t).alias(c) for c, t in _event_types() if c != "feed_offset"])
+        rows = rows.withColumn("actor", actor()).withColumn("kind", event_kind())
+        new = fs.write_batch(_bucketed(trajectory.located_messages(rows, zones)), "user_points", batch_id,
+                             partition_by=["bucket"])
+        touched = new.select("user_id").distinct()
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        pts = (
+            read_table(fs.spark, fs.table("user_points"))
+            .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+            .join(touched, "user_id", "left_semi")
+            .drop("bucket", "batch_id")
+        )
+        st = trajectory.stays(trajectory.reduce_points(pts))
+        fs.write_batch(trajectory.user_profile(st, min_home_days).select(*marts.USER_MART_COLUMNS), "profiles", batch_id)
 
     return handle
 
 
 def stream_user_mart(spark: SparkSession, feed_path: str, events_path: str, cities_path: str, work_dir: str,
                      max_files_per_trigger=None) -> DataFrame:
-    """User mart kept current: each batch recomputes only the users its new
-    events touch; the mart is the latest profile per user."""
+    """User mart kept current as feed events arrive.
+
+    The log's located messages are reduced once into a point table
+    partitioned by a hash bucket of the user; each batch appends the points
+    of the events it merges into the log and recomputes only the users it
+    touches, reading only their buckets. The mart is the latest profile per
+    user.
+    """
     flat = flatten_events(scan_events(spark, events_path))
     zones = load_cities(read_cities(spark, cities_path))
     fs = FeedStream(spark, work_dir)
-    fs.write_batch(marts.user_mart(flat, zones), "profiles", -1)
+    fs.write_batch(_bucketed(trajectory.located_messages(flat, zones)), "user_points", -1, partition_by=["bucket"])
+    fs.write_batch(
+        trajectory.user_profile(trajectory.stays(trajectory.reduce_points(
+            read_table(spark, fs.batch_path("user_points", -1)).drop("bucket")
+        ))).select(*marts.USER_MART_COLUMNS),
+        "profiles", -1,
+    )
     fs = run_feed_stream(
         spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir,
         user_mart_handler(events_path, cities_path),
