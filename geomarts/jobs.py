@@ -15,9 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import activity, social, trajectory
+from geomarts.functions.events import event_flags
+from geomarts.operators import activity, graph, learning, quality, reports, sketches, social, trajectory
 from geomarts.operators import zones as zone_ops
-from geomarts.plans import marts
+from geomarts.plans import backfill, marts, refresh
+from geomarts.session import checkpoint_root, run_folder
+from geomarts.streaming import feed_jobs
 from geomarts.sources.cities import (
     city_timezones as _city_timezones,
     city_timezones_capitals as _city_timezones_capitals,
@@ -92,7 +95,6 @@ def located_events(spark: SparkSession, base: str, start=None, end=None) -> Data
 
 def event_actor_flags(spark: SparkSession, base: str) -> DataFrame:
     """Per event: actor and the three overlapping activity flags."""
-    from geomarts.functions.events import event_flags
 
     return _flat(spark, base).select("actor", *event_flags(), "date", "lat", "lon")
 
@@ -256,65 +258,56 @@ def nearby_user_pairs(spark: SparkSession, base: str, radius_km: float = 1.0) ->
 
 def event_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Daily data-quality counts for the event log."""
-    from geomarts.operators.quality import event_quality_report as report
 
-    return report(scan_events(spark, events_path(base)))
+    return quality.event_quality_report(scan_events(spark, events_path(base)))
 
 
 def late_event_audit(spark: SparkSession, base: str) -> DataFrame:
     """Rows filed under a date other than their event date."""
-    from geomarts.operators.quality import late_event_audit as audit
 
-    return audit(_flat(spark, base))
+    return quality.late_event_audit(_flat(spark, base))
 
 
 # --- reports -----------------------------------------------------------------------
 
 def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per user activity counts, first and last activity, zones visited."""
-    from geomarts.operators import reports
 
     return reports.user_activity_profile(_flat(spark, base), _zones(spark, base))
 
 
 def city_travel_flows(spark: SparkSession, base: str) -> DataFrame:
     """Origin-destination matrix of moves between cities."""
-    from geomarts.operators import reports
 
     return reports.city_travel_flows(trajectory.city_arrivals(_stays(spark, base)))
 
 
 def city_residents(spark: SparkSession, base: str) -> DataFrame:
     """Per city: residents, present users, and visitors."""
-    from geomarts.operators import reports
 
     return reports.city_residents(reports.profile_with_return(_stays(spark, base)))
 
 
 def users_away_from_home(spark: SparkSession, base: str) -> DataFrame:
     """Users whose current city differs from their home city."""
-    from geomarts.operators import reports
 
     return reports.users_away_from_home(reports.profile_with_return(_stays(spark, base)))
 
 
 def zone_local_hour_activity(spark: SparkSession, base: str) -> DataFrame:
     """Messages per zone and local hour of day."""
-    from geomarts.operators import reports
 
     return reports.zone_local_hour_activity(_flat(spark, base), _zones(spark, base))
 
 
 def zone_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Daily events and active users per zone."""
-    from geomarts.operators import reports
 
     return reports.zone_daily_activity(_flat(spark, base), _zones(spark, base))
 
 
 def channel_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per channel subscribers, posts, posters and subscriber pairs."""
-    from geomarts.operators import reports
 
     flat = _flat(spark, base)
     return reports.channel_stats(flat, social.subscriptions(flat))
@@ -322,7 +315,6 @@ def channel_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def channel_zone_reach(spark: SparkSession, base: str) -> DataFrame:
     """Subscribers per channel and zone of their last position."""
-    from geomarts.operators import reports
 
     flat = _flat(spark, base)
     return reports.channel_zone_reach(social.subscriptions(flat), social.positioned_users(flat, _zones(spark, base)))
@@ -330,7 +322,6 @@ def channel_zone_reach(spark: SparkSession, base: str) -> DataFrame:
 
 def contact_degree(spark: SparkSession, base: str) -> DataFrame:
     """Distinct direct-message partners per user."""
-    from geomarts.operators import graph
 
     flat = _flat(spark, base)
     return graph.contact_degree(flat, social.contacts(flat))
@@ -338,7 +329,6 @@ def contact_degree(spark: SparkSession, base: str) -> DataFrame:
 
 def recommendation_counts_per_zone(spark: SparkSession, base: str) -> DataFrame:
     """Recommended pairs and users involved per zone."""
-    from geomarts.operators import reports
 
     recs = social.candidate_pairs(_flat(spark, base), _zones(spark, base)).select(
         "user_left", "user_right", F.col("l_zone_id").alias("zone_id")
@@ -348,22 +338,18 @@ def recommendation_counts_per_zone(spark: SparkSession, base: str) -> DataFrame:
 
 def ranked_recommendations(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Top-k suggestions per user by shared channels, then distance."""
-    from geomarts.operators import reports
 
     return reports.ranked_recommendations(social.candidate_pairs(_flat(spark, base), _zones(spark, base)), k)
 
 
 def friends_of_friends(spark: SparkSession, base: str) -> DataFrame:
     """Non-contacts with common direct-message contacts."""
-    from geomarts.operators import graph
 
     return graph.friends_of_friends(social.contacts(_flat(spark, base)))
 
 
 def contact_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of users linked by direct messages."""
-    from geomarts.operators import graph
-    from geomarts.session import checkpoint_root
 
     checkpoint_root(spark)
     return graph.contact_components(social.contacts(_flat(spark, base)))
@@ -376,35 +362,30 @@ def user_travel_distance(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_reaction_mix(spark: SparkSession, base: str) -> DataFrame:
     """Monthly mix of reaction types per zone."""
-    from geomarts.operators import reports
 
     return reports.zone_reaction_mix(_flat(spark, base), _zones(spark, base))
 
 
 def hotspot_cells(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The busiest 0.01-degree cells by located messages."""
-    from geomarts.operators import reports
 
     return reports.hotspot_cells(_flat(spark, base), k)
 
 
 def dm_response_time(spark: SparkSession, base: str) -> DataFrame:
     """First reply to each direct message."""
-    from geomarts.operators import reports
 
     return reports.dm_response_time(_flat(spark, base))
 
 
 def churned_users(spark: SparkSession, base: str) -> DataFrame:
     """Users silent for 30 days at the last date of the log."""
-    from geomarts.operators import reports
 
     return reports.churned_users(_flat(spark, base))
 
 
 def weekly_zone_retention(spark: SparkSession, base: str) -> DataFrame:
     """Weekly retention of first-event cohorts per zone."""
-    from geomarts.operators import reports
 
     rows = _zoned(spark, base)
     return reports.weekly_zone_retention(rows, activity.first_events(rows))
@@ -412,21 +393,18 @@ def weekly_zone_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def stay_length_by_city(spark: SparkSession, base: str) -> DataFrame:
     """Stay counts and lengths per city."""
-    from geomarts.operators import reports
 
     return reports.stay_length_by_city(_stays(spark, base))
 
 
 def monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Distinct active users per month and zone."""
-    from geomarts.operators import reports
 
     return reports.monthly_active_users(_zoned(spark, base))
 
 
 def registrations_per_zone_week(spark: SparkSession, base: str) -> DataFrame:
     """Registration events per month, week and zone."""
-    from geomarts.operators import reports
 
     return reports.registrations_per_zone_week(_flat(spark, base), _zones(spark, base))
 
@@ -435,28 +413,24 @@ def registrations_per_zone_week(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_zone_weekly_users(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per week and zone."""
-    from geomarts.operators import sketches
 
     return sketches.approx_zone_weekly_users(_zoned(spark, base))
 
 
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per day."""
-    from geomarts.operators import sketches
 
     return sketches.approx_daily_active_users(_flat(spark, base))
 
 
 def approx_stay_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 90th-percentile stay length per city."""
-    from geomarts.operators import sketches
 
     return sketches.approx_stay_length_quantiles(_stays(spark, base))
 
 
 def approx_distance_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 95th-percentile distance from the zone centre."""
-    from geomarts.operators import sketches
 
     rows = _flat(spark, base).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("lat", "lon")
     return sketches.approx_distance_quantiles(zone_ops.nearest_zone(rows, _zones(spark, base)))
@@ -464,7 +438,6 @@ def approx_distance_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_channels(spark: SparkSession, base: str) -> DataFrame:
     """Channels with at least 1% of subscription rows."""
-    from geomarts.operators import sketches
 
     return sketches.approx_top_channels(_flat(spark, base))
 
@@ -473,8 +446,6 @@ def approx_top_channels(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_hotspots(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Per-zone k-means hotspots of located messages."""
-    from geomarts.operators import learning
-    from geomarts.session import checkpoint_root
 
     checkpoint_root(spark)
     rows = _flat(spark, base).where(
@@ -485,14 +456,12 @@ def kmeans_hotspots(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 def next_city_prediction(spark: SparkSession, base: str) -> DataFrame:
     """Each user's likeliest next city from the transition model."""
-    from geomarts.operators import learning
 
     return learning.next_city_prediction(trajectory.city_arrivals(_stays(spark, base)))
 
 
 def zone_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next week's message count per zone."""
-    from geomarts.operators import learning
 
     return learning.zone_activity_forecast(_zoned(spark, base))
 
@@ -502,42 +471,36 @@ def zone_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
 # checkpoint root and returns the job's final result.
 
 def _work(spark: SparkSession, name: str) -> str:
-    from geomarts.session import run_folder
 
     return run_folder(spark, name)
 
 
 def ingest_event_feed(spark: SparkSession, base: str) -> DataFrame:
     """Parsed, de-duplicated feed events appended by the ingest stream."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.ingest_event_feed(spark, feed_path(base), _work(spark, "ingest_event_feed"))
 
 
 def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Feed records the ingest rejects, with the reason."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.feed_quarantine(spark, feed_path(base), _work(spark, "feed_quarantine"))
 
 
 def merge_feed_into_events(spark: SparkSession, base: str) -> DataFrame:
     """Feed events inserted into the log because it did not hold them."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.merge_feed_into_events(spark, feed_path(base), events_path(base), _work(spark, "merge_feed_into_events"))
 
 
 def stream_zone_activity(spark: SparkSession, base: str) -> DataFrame:
     """Weekly activity per zone from the feed stream."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_zone_activity(spark, feed_path(base), cities_path(base), _work(spark, "stream_zone_activity"))
 
 
 def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
     """Last position per sender over history and the feed stream."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_last_position(
         spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_last_position")
@@ -546,21 +509,18 @@ def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_new_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Pairs whose first direct message arrives in the feed."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_new_contacts(spark, feed_path(base), events_path(base), _work(spark, "stream_new_contacts"))
 
 
 def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Feed records arriving more than a day after their event time."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_late_arrivals(spark, feed_path(base), _work(spark, "stream_late_arrivals"))
 
 
 def stream_city_change_alerts(spark: SparkSession, base: str) -> DataFrame:
     """City changes of senders in the feed, in event-time order."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_city_change_alerts(
         spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_city_change_alerts")
@@ -569,7 +529,6 @@ def stream_city_change_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_channel_subscribers(spark: SparkSession, base: str) -> DataFrame:
     """Subscriber counts per channel over history and the feed stream."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_channel_subscribers(
         spark, feed_path(base), events_path(base), _work(spark, "stream_channel_subscribers")
@@ -578,7 +537,6 @@ def stream_channel_subscribers(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_user_mart(spark: SparkSession, base: str) -> DataFrame:
     """User mart kept current as feed events arrive."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_user_mart(
         spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_user_mart")
@@ -587,7 +545,6 @@ def stream_user_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_friend_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Friend recommendations kept current as feed events arrive."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_friend_recommendations(
         spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_friend_recommendations")
@@ -596,7 +553,6 @@ def stream_friend_recommendations(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str) -> DataFrame:
     """Hourly event-time message counts per zone with a watermark."""
-    from geomarts.streaming import feed_jobs
 
     return feed_jobs.stream_hourly_zone_counts_watermarked(
         spark, feed_path(base), cities_path(base), _work(spark, "stream_hourly_zone_counts_watermarked")
@@ -607,24 +563,21 @@ def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str) -> Dat
 
 def refresh_marts(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild and write the three marts into a fresh output folder; row counts."""
-    from geomarts.plans.refresh import refresh_marts as refresh
 
-    return refresh(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts"))
+    return refresh.refresh_marts(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts"))
 
 
 def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3) -> DataFrame:
     """Backfill user and zone mart snapshots for the last ``days`` dates of the log."""
-    from geomarts.plans.backfill import daily_snapshot_backfill as backfill
 
     last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
     first = last - dt.timedelta(days=days - 1)
-    return backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill"), first, last)
+    return backfill.daily_snapshot_backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill"), first, last)
 
 
 def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
     """Score current recommendations with a model trained on the log before
     its last ``holdout_days`` days (labels: a direct message afterwards)."""
-    from geomarts.operators import learning
 
     flat = _flat(spark, base)
     last = flat.agg(F.max("date")).first()[0]
@@ -634,7 +587,6 @@ def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 2
 def next_city_holdout_accuracy(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
     """Accuracy of the next-city model on the moves of the last ``holdout_days``
     days when trained on the moves before, next to a most-common-city baseline."""
-    from geomarts.operators import learning
 
     arr = trajectory.city_arrivals(_stays(spark, base))
     last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
