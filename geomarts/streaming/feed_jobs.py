@@ -76,19 +76,39 @@ def rows_to_insert(feed_rows: DataFrame, log_content: DataFrame) -> DataFrame:
     return firsts.join(log_content, cond, "left_anti").select(*EVENT_COLUMNS)
 
 
+def content_key(df: DataFrame) -> DataFrame:
+    """Add content_key: SHA-256 of the content as JSON text. NULL fields are
+    omitted from the text, and doubles and timestamps print exactly, so equal
+    keys mean equal content, NULL equal to NULL."""
+    return df.withColumn("content_key", F.sha2(F.to_json(F.struct(*CONTENT)), 256))
+
+
 def _log_content(spark: SparkSession, events_path: str) -> DataFrame:
     return flatten_events(scan_events(spark, events_path)).select(*CONTENT)
 
 
-def merge_handler(events_path: str):
-    """Per batch: insert feed events the log (plus earlier inserts) does not hold."""
+def write_log_keys(fs: FeedStream, events_path: str) -> None:
+    """Content keys of the whole log, partitioned by date (written once, before the stream)."""
+    keys = content_key(_log_content(fs.spark, events_path)).select("content_key", "date")
+    fs.write_batch(keys, "log_keys", -1, partition_by=["date"])
+
+
+def merge_handler():
+    """Per batch: insert feed events whose content neither the log nor an
+    earlier batch holds. Only the content keys of the batch's dates are read."""
 
     def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
-        log = _log_content(fs.spark, events_path)
-        before = fs.earlier("merged", batch_id)
-        if before is not None:
-            log = log.unionByName(before.select(*CONTENT))
-        fs.write_batch(rows_to_insert(kept.select(*EVENT_COLUMNS), log), "merged", batch_id, partition_by=["date"])
+        firsts = content_key(
+            kept.select(*EVENT_COLUMNS).groupBy(*CONTENT).agg(F.min("feed_offset").alias("feed_offset"))
+        )
+        dates = [r.date for r in firsts.select("date").distinct().collect()]
+        keys = read_table(fs.spark, fs.table("log_keys"))
+        if keys is not None and dates:
+            known = keys.where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id)).select("content_key", "date")
+            firsts = firsts.join(known, ["content_key", "date"], "left_anti")
+        new = fs.write_batch(firsts.select(*EVENT_COLUMNS), "merged", batch_id, partition_by=["date"])
+        fs.write_batch(content_key(new.select(*CONTENT)).select("content_key", "date"), "log_keys", batch_id,
+                       partition_by=["date"])
 
     return handle
 
@@ -105,8 +125,9 @@ def merge_feed_into_events(spark: SparkSession, feed_path: str, events_path: str
     """Upsert feed events into the log: returns the rows inserted under
     ``work_dir/merged`` (partitioned by date). The log after the merge is the
     original log plus these rows; a rerun inserts nothing new."""
+    write_log_keys(FeedStream(spark, work_dir), events_path)
     fs = run_feed_stream(
-        spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir, merge_handler(events_path)
+        spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir, merge_handler()
     )
     return merged_rows(spark, fs)
 
@@ -311,7 +332,7 @@ def _bucketed(points: DataFrame) -> DataFrame:
 def user_mart_handler(events_path: str, cities_path: str, min_home_days: int = 27):
     """Per batch: merge new events into the log, append their located points,
     and recompute the profile of the users they touch from their points only."""
-    merge = merge_handler(events_path)
+    merge = merge_handler()
 
     def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
         merge(kept, batch_id, fs)
@@ -354,6 +375,7 @@ def stream_user_mart(spark: SparkSession, feed_path: str, events_path: str, citi
     flat = flatten_events(scan_events(spark, events_path))
     zones = load_cities(read_cities(spark, cities_path))
     fs = FeedStream(spark, work_dir)
+    write_log_keys(fs, events_path)
     fs.write_batch(_bucketed(trajectory.located_messages(flat, zones)), "user_points", -1, partition_by=["bucket"])
     fs.write_batch(
         trajectory.user_profile(trajectory.stays(trajectory.reduce_points(
