@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from geomarts.functions.time import local_time, message_time
 from geomarts.operators.zones import nearest_zone
+from geomarts.session import materialize
 
 # Members per block in the block-triangle pair join.
 PAIR_BLOCK_SIZE = 2048
@@ -218,8 +219,11 @@ def nearby_pairs(
     a resident with salt b to (0..B-1, b), so every pair meets in exactly one
     of B^2 sub-keys and no task sees more than about block_size^2 pairs.
     ``carry`` columns of the left user are kept with an ``l_`` prefix.
+    The positions (one row per user) feed both sides and the crowd count, so
+    they are written once rather than recomputed from the log three times.
     Columns: user_left, user_right, distance_km, l_lat, l_lon, r_lat, r_lon, carried.
     """
+    pos = materialize(pos.select("user_id", "lat", "lon", *(carry or [])))
     return _grid_join(pos, pos, radius_km, block_size, carry).where(F.col("user_left") < F.col("user_right"))
 
 
