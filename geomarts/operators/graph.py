@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.session import materialize
+
 
 def contact_edges(cont: DataFrame) -> DataFrame:
     """Both directions of every contact pair, self-pairs excluded: (src, dst)."""
@@ -36,22 +38,23 @@ def contact_degree(flat: DataFrame, cont: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Min-label propagation until no label changes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node id reachable from each node: (node, component_id).
 
-    Each round every node takes the smallest label among itself and its
-    neighbours (one join on the edge source, then a grouped minimum with
-    map-side combine, so a hub's fan-out is reduced per task), then jumps to
+    ``edges`` holds every link in both directions (src, dst). It is written once
+    and read in every round. In a round each node takes the smallest label among
+    itself and its neighbours (one join on the edge source, then a grouped minimum
+    with map-side combine, so a hub's fan-out is reduced per task), then jumps to
     its label's own label (label(label(v)) is in the same component and no
     larger), which cuts the rounds on long chains from the diameter to about
-    its logarithm. Each round is written with ``checkpoint()`` into the
-    shared checkpoint folder together with a changed flag, so the loop on the
-    driver reads one count per round and a lost executor replays at most one
-    round. Returns (user_id, component_id).
+    its logarithm. Rounds go on until no label changes. Each is written with
+    ``checkpoint()`` into the shared checkpoint folder, so a lost executor
+    replays at most one round.
     """
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_iter):
+    edges = materialize(edges.select("src", "dst"))
+    labels = materialize(edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("near"))
+                         .select("node", F.least("node", "near").alias("label")))
+    while True:
         spread = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"), "label")
@@ -63,21 +66,18 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         jumped = spread.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("hop", "label")).alias("label")
         )
-        step = (
+        step = materialize(
             jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .withColumn("changed", F.col("label") != F.col("old"))
-            .drop("old")
-            .checkpoint()
+            .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
         )
         labels = step.select("node", "label")
-        if step.where("changed").limit(1).count() == 0:
-            break
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+        if step.where("changed").isEmpty():
+            return labels.withColumnRenamed("label", "component_id")
 
 
-def contact_components(cont: DataFrame, max_iter: int = 100) -> DataFrame:
+def contact_components(cont: DataFrame) -> DataFrame:
     """Connected groups of users linked by direct messages, with group size."""
-    comp = connected_components(contact_edges(cont), max_iter)
+    comp = connected_components(contact_edges(cont)).withColumnRenamed("node", "user_id")
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component_id").select("user_id", "component_id", "size")
 
