@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.llm.components import roots
 from geomarts.operators.graph import connected_components
 from geomarts.session import materialize
 
@@ -81,29 +82,6 @@ def _unit(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest member of each node's component."""
-    root = np.arange(n)
-    while len(a):
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        np.minimum.at(new, root[a], least)
-        np.minimum.at(new, root[b], least)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-        apart = root[a] != root[b]
-        if not apart.any():
-            while (root[root] != root).any():
-                root = root[root]
-            break
-        a, b = a[apart], b[apart]
-    return root
-
-
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample_rows: int = 20_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per input row: id, n_links, component_id, kept.
 
@@ -182,7 +160,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample_rows: int =
                     pairs.append(np.stack([a, b]))
             a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
             every, place_ = np.unique(np.concatenate([idq, ids]), return_inverse=True)
-            root = _roots(len(every), place_[: len(q)][a], place_[len(q) :][b])
+            root = roots(len(every), place_[: len(q)][a], place_[len(q) :][b])
             links = np.bincount(place_, np.concatenate([links_q, links_s]), len(every)).astype(np.int64)
             linked = np.flatnonzero((links > 0) | (root != np.arange(len(every))) | np.isin(np.arange(len(every)), root[root != np.arange(len(every))]))
             found = {"id": every[linked], "links": links[linked], "root": every[root[linked]]}
