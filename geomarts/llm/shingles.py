@@ -10,9 +10,9 @@ from geomarts.llm.text import row_ranges
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-#: A random number for each byte; upper-case A-Z have those of lower-case.
-_BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+#: A random number for each byte; in the second table A-Z have those of a-z.
+BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_ANY_CASE = np.concatenate([BYTES[:65], BYTES[97:123], BYTES[91:]])
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _SLICE = 1 << 21
 
@@ -30,12 +30,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def running_hash(data: np.ndarray, numbers: np.ndarray = BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of ``byte * base**i``, and the inverse powers of the base:
     ``(sums[b] - sums[a]) * inverse[a]`` is the hash of ``data[a:b]``, wherever
     it stands."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(numbers[data] * _powers(_BASE, len(data)), out=sums[1:])
     return sums, _powers(_INVERSE, len(data) + 1)
 
 
@@ -47,7 +47,7 @@ def _hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     before, after = np.append(False, visible), np.append(visible, False)
     starts = np.flatnonzero(after & (~before | edge))
     ends = np.flatnonzero(before & (~after | edge))
-    sums, inverse = running_hash(data)
+    sums, inverse = running_hash(data, _ANY_CASE)
     words = mix((sums[ends] - sums[starts]) * inverse[starts])
     firsts = np.searchsorted(starts, offsets)  # of each text's words
     counts = np.diff(firsts)
