@@ -9,16 +9,18 @@ profile, with the profile's length for n-grams that it lacks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomarts.llm.text import in_fold, row_of_byte, row_ranges, utf8
 
 PROFILE_LENGTH = 400
+#: Stands for no language.
+UNKNOWN = "und"
 _PIECE = 1 << 20
 #: Upper-case ASCII letters become lower-case; other ASCII characters than
 #: letters become a space; bytes of other characters stay.
@@ -91,7 +93,7 @@ def nearest_profile(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, ra
     ``grams[i]`` (ascending) in profile l."""
     texts = len(offsets) - 1
     keys, counts = gram_counts(data, row_of_byte(offsets))
-    # By text, then falling count, then n-gram: 14, 26 and 24 bits.
+    # By text, then falling count, then n-gram: 13, 26 and 24 bits.
     order = np.sort((keys >> 24 << 50) | ((1 << 26) - 1 - np.minimum(counts, (1 << 26) - 1)) << 24 | keys & 0xFFFFFF)
     text = order >> 50
     rank = np.arange(len(order)) - np.searchsorted(text, text)
@@ -105,9 +107,8 @@ def nearest_profile(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, ra
     return best, 1 - distance[np.arange(texts), best] / np.maximum(most, 1)
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
-             keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row: id, the columns in ``keep``, lang_pred and score (0 to 1).
+def language_of(profiles: dict[str, np.ndarray]) -> Callable[[Column], Column]:
+    """A function of a text column: lang_pred, and score from 0 to 1.
 
     ``lang_pred`` is ``und``, with score 0, for a text that is null or has no
     letter, and for every text if there are no profiles. A text equally near to
@@ -119,30 +120,23 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "do
     for k, profile in enumerate(profiles.values()):
         ranks[np.searchsorted(grams, profile), k] = np.arange(len(profile))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("_text")
-            data, offsets = utf8(column)
-            best, score = np.zeros(len(column), np.int64), np.zeros(len(column))
-            for a, b in row_ranges(offsets, _PIECE) if langs else ():
-                for c in range(a, b, 1 << 13):  # the text's index has 14 bits
-                    d = min(b, c + (1 << 13))
-                    part = offsets[c : d + 1]
-                    best[c:d], score[c:d] = nearest_profile(data[part[0] : part[-1]], part - part[0], grams, ranks)
-            ascii_letters = np.concatenate([[0], np.cumsum((_FOLD[data] != 32) & (data < 128), dtype=np.int64)])
-            known = (ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]) & bool(langs)
-            for i in np.flatnonzero(~known & (np.diff(offsets) > 0)) if langs else ():
-                known[i] = any(map(str.isalpha, column[int(i)].as_py()))
-            names = np.array([*langs, "und"], object)[np.where(known, best, len(langs))]
-            kept = [c for k, c in enumerate(batch.columns) if batch.schema.names[k] != "_text"]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))], out_names)
-
-    rows = docs.select(id_col, *keep, F.col(text_col).alias("_text"))
-    fields = [f for f in rows.schema.fields if f.name != "_text"]
-    out_names = [*(f.name for f in fields), "lang_pred", "score"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "lang_pred string, score double"])
-    return rows.mapInArrow(predict, schema)
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        data, offsets = utf8(texts)
+        best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for a, b in row_ranges(offsets, _PIECE) if langs else ():
+            for c in range(a, b, 1 << 13):  # a text's number has 13 bits
+                d = min(b, c + (1 << 13))
+                part = offsets[c : d + 1]
+                best[c:d], score[c:d] = nearest_profile(data[part[0] : part[-1]], part - part[0], grams, ranks)
+        ascii_letters = np.concatenate([[0], np.cumsum((_FOLD[data] != 32) & (data < 128), dtype=np.int64)])
+        known = (ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]) & bool(langs)
+        for i in np.flatnonzero(~known & (np.diff(offsets) > 0)) if langs else ():
+            known[i] = any(map(str.isalpha, texts[int(i)].as_py()))
+        names = np.array([*langs, UNKNOWN], object)[np.where(known, best, len(langs))]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))], ["lang_pred", "score"])
+
+    return predict
 
 
 def held_out(id_col: str = "doc_id"):
@@ -154,5 +148,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, profiles learnt from three quarters."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     profiles = learn_profiles(docs.where(~held_out()))
-    found = identify(docs, profiles)
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", held_out().alias("held_out"), language_of(profiles)(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

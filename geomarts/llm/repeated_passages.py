@@ -15,7 +15,7 @@ Suffix arrays find these strings; they are built only over text that can hold on
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -155,39 +155,46 @@ def repeated_spans(texts: DataFrame, length: int = 200, text_col: str = "text")
     return materialize(spans.unionAll(whole).groupBy("identity").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    data, offsets = utf8(texts)
-    for k in range(len(texts)):
-        own, n_spans = data[offsets[k] : offsets[k + 1]], 0
-        size = len(own)
-        if spans[k].is_valid:
-            ranges = spans[k].values
-            merged = merge_spans(ranges.field("start").to_numpy(), ranges.field("end").to_numpy())
-            stay = np.ones(size, bool)
-            for i, j in merged:
-                stay[i:j] = False
-            own, n_spans = own[stay], len(merged)
-        out.append({"n_bytes": size, "n_removed": size - len(own), "n_spans": n_spans, "kept": own.tobytes()})
-    return pa.array(out, pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
-
-
-def remove_repeated(docs: DataFrame, length: int = 200, text_col: str = "text") -> DataFrame:
+def _cutter(with_text: bool) -> Callable[[Column, Column], Column]:
+    """A function of a text column and its spans: what ``remove_repeated`` returns."""
+    @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string, text: string>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        data, offsets = utf8(texts)
+        for k in range(len(texts)):
+            own, n_spans = data[offsets[k] : offsets[k + 1]], 0
+            size = len(own)
+            if spans[k].is_valid:
+                ranges = spans[k].values
+                merged = merge_spans(ranges.field("start").to_numpy(), ranges.field("end").to_numpy())
+                stay = np.ones(size, bool)
+                for i, j in merged:
+                    stay[i:j] = False
+                own, n_spans = own[stay], len(merged)
+            out.append((size, size - len(own), n_spans, hashlib.sha256(own).hexdigest(), own.tobytes().decode(errors="ignore") if with_text else None))
+        columns = zip(*out, strict=True) if out else [[]] * 5
+        types = [pa.int64()] * 3 + [pa.string()] * 2
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+
+    return cut
+
+
+def remove_repeated(docs: DataFrame, length: int = 200, text_col: str = "text", with_text: bool = False) -> DataFrame:
     """One row per input row: ``row``, with all its columns, and ``result``: n_bytes,
-    n_removed, n_spans (maximal removed runs) and kept, the bytes that remain.
+    n_removed, n_spans (maximal removed runs), kept_sha256 (hash of the remaining
+    bytes) and, if asked for, the remaining text.
 
     Strings are judged on the input, not on what is left, and never cross
     documents. A null text is empty. Of exact copies of at least ``length`` bytes
-    nothing remains. Bytes, not characters, are removed, so ``kept`` may begin or
-    end within a character.
+    nothing remains. Bytes are removed, not characters; of a character cut in two,
+    ``text`` has nothing.
     """
     spans = repeated_spans(docs, length, text_col).withColumnRenamed("identity", "_identity")
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), _identity(F.col(text_col)).alias("_identity"))
-    without = F.arrow_udf(_without, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
-    return rows.join(sized(spans), "_identity", "left").select("row", without("text", "spans").alias("result"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("_text"), _identity(F.col(text_col)).alias("_identity"))
+    return rows.join(sized(spans), "_identity", "left").select("row", _cutter(with_text)(F.col("_text"), F.col("spans")).alias("result"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that recur."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated(docs).select("row.doc_id", "result.n_bytes", "result.n_removed", "result.n_spans", F.sha2("result.kept", 256).alias("kept_sha256"))
+    return remove_repeated(docs).select("row.doc_id", "result.n_bytes", "result.n_removed", "result.n_spans", "result.kept_sha256")
