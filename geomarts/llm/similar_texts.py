@@ -28,6 +28,8 @@ from geomarts.session import materialize
 #: Cells of the table that tells common shingles from rare ones; it has a fixed size.
 _CELL_BITS, _CHUNK = 20, 1 << 14
 _LEAF, _TASK_MEMBERS = 256, 2000
+#: Cells of a set's outline.
+_OUTLINE = 512
 
 
 def _cell(shingles: np.ndarray) -> np.ndarray:
@@ -77,6 +79,28 @@ def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def outline(own: np.ndarray) -> bytes:
+    """How many of a set's shingles fall in each cell, up to 255. Two sets differ
+    by at least the sum of the differences of these numbers."""
+    return np.minimum(np.bincount((own & np.uint64(_OUTLINE - 1)).astype(np.int64), minlength=_OUTLINE), 255).astype(np.uint8).tobytes()
+
+
+def may_link(sizes: np.ndarray, outlines: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a region can be similar to another, going by their outlines."""
+    if len(sizes) > _LEAF:
+        return np.ones(len(sizes), bool)
+    apart = np.abs(outlines[:, None].astype(np.int16) - outlines).sum(axis=2, dtype=np.int64)
+    possible = apart * (100 + percent) <= (sizes[:, None] + sizes) * (100 - percent)
+    return possible.sum(axis=1) > 1  # each is like itself
+
+
+def _by_region(table: pa.Table) -> Iterator[pa.Table]:
+    table = table.sort_by("region")
+    cuts = np.flatnonzero(np.diff(table["region"].to_numpy())) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(table)], strict=True):
+        yield table.slice(a, b - a)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets with a Jaccard similarity of ``percent`` or more."""
     size = np.array([len(s) for s in sets], np.int64)
@@ -134,18 +158,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, checks, rarest = [], [], [], []
+            sizes, keys, checks, outlines, rarest = [], [], [], [], []
             for own in shingle_sets(*utf8(batch.column("text")), width):
                 ranked = common.value[_cell(own)].astype(np.uint64) << np.uint64(56) | own & np.uint64((1 << 56) - 1)
                 count = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
                 rarest.append((np.partition(ranked, count - 1)[:count] if count else ranked).astype(np.int64))
                 sizes.append(len(own))
                 keys.append(int(mix(own).sum().astype(np.int64)))
+                outlines.append(outline(own))
                 checks.append(int(mix(own ^ np.uint64(0x5555)).sum().astype(np.int64)))
             yield pa.record_batch({"id": batch.column("id"), "size": pa.array(sizes, pa.int64()), "key": pa.array(keys, pa.int64()),
-                                   "check": pa.array(checks, pa.int64()), "rarest": pa.array(rarest, pa.list_(pa.int64()))})
+                                   "check": pa.array(checks, pa.int64()), "outline": pa.array(outlines, pa.binary()), "rarest": pa.array(rarest, pa.list_(pa.int64()))})
 
-    described = materialize(rows.mapInArrow(describe, "id long, size long, key long, check long, rarest array<long>"))
+    described = materialize(rows.mapInArrow(describe, "id long, size long, key long, check long, outline binary, rarest array<long>"))
     # Equal sets are compared once, as one set.
     sets = described.where("size > 0 and id is not null")
     first = materialize(sets.groupBy("key", "check").agg(F.min("id").alias("rep")))
@@ -160,26 +185,44 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     pivots = classes.groupBy("shingle", "class").agg(F.min("key").alias("region"), F.max("key").alias("last")).where("region <> last")
     members = materialize(classes.join(pivots, ["shingle", "class"]).select("region", "key").distinct())
 
-    # A large region is dealt in blocks; each pair of blocks is one task's work.
+    # Small regions are pooled. A large one is dealt in blocks; each pair of blocks
+    # is one task's work.
     blocks = members.groupBy("region").agg(F.ceil(F.count("*") * 2 / _TASK_MEMBERS).cast("int").alias("blocks"))
+    pools = members.count() // (_TASK_MEMBERS // 4) + 1
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.join(blocks, "region").select("region", "key", block.alias("block"), other.alias("other"))
-             .select("region", "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    where = materialize(dealt.join(first, "key").select("rep", F.struct("region", "i", "j").alias("task")))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("region"), F.lit(pools)).cast("string")).otherwise(
+        F.concat_ws(" ", "region", F.least("block", "other"), F.greatest("block", "other")))
+    dealt = members.join(blocks, "region").select("region", "key", "blocks", block.alias("block"), other.alias("other")).select(task.alias("task"), "region", "key")
+
+    def prune(table: pa.Table) -> pa.Table:
+        kept = []
+        for region in _by_region(table):
+            cells = np.frombuffer(b"".join(region["outline"].to_pylist()), np.uint8).reshape(-1, _OUTLINE)
+            kept.append(region.filter(pa.array(may_link(region["size"].to_numpy(), cells, percent))))
+        return pa.concat_tables(kept).select(["task", "region", "key"])
+
+    # Most documents with a rare shingle in common have little else. Their outlines
+    # show it, so that only texts which may link are sent to their regions.
+    outlines = described.join(sized(members.select("key").distinct()), "key").select("key", "size", "outline").dropDuplicates(["key"])
+    likely = dealt.join(outlines, "key").groupBy("task").applyInArrow(prune, "task string, region long, key long")
+    where = materialize(likely.join(first, "key").select("task", "region", "rep"))
 
     def link(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        own = list(shingle_sets(*utf8(table["text"].combine_chunks()), width))
-        root = roots(len(ids), *link_sets(own, percent))
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"src": pa.array(ids[linked], pa.int64()), "dst": pa.array(ids[root[linked]], pa.int64())})
-
-    texts = rows.join(sized(where), F.col("id") == F.col("rep")).select("task", "id", "text")
+        src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for region in _by_region(table):
+            ids = region["id"].to_numpy()
+            own = list(shingle_sets(*utf8(region["text"].combine_chunks()), width))
+            root = roots(len(ids), *link_sets(own, percent))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            src.append(ids[linked]), dst.append(ids[root[linked]])
+        return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst)})
+
+    texts = rows.join(sized(where), F.col("id") == F.col("rep")).select("task", "region", "id", "text")
     links = materialize(texts.groupBy("task").applyInArrow(link, "src long, dst long").where("src <> dst").distinct())
     components = connected_components(links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     groups = first.join(components, F.col("rep") == F.col("node"), "left").select("key", "check", F.coalesce("component_id", "rep").alias("component_id"))
-    return described.drop("rarest").join(groups, ["key", "check"], "left").select(
+    return described.select("id", "size", "key", "check").join(groups, ["key", "check"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
