@@ -28,3 +28,11 @@ def event_flags() -> list[Column]:
         F.col("reaction_from").isNotNull().cast("int").alias("is_react"),
         F.col("subscription_user").isNotNull().cast("int").alias("is_sub"),
     ]
+
+
+def content_hash(*fields: str) -> Column:
+    """SHA-256 of some columns as JSON text. NULL fields are left out of the text,
+    and doubles and timestamps print exactly, to the microsecond, so equal hashes
+    mean equal content, NULL equal to NULL."""
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*fields), exact), 256)

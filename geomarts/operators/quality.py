@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.functions.events import content_hash
 from geomarts.functions.time import event_time
 from geomarts.sources.events import flatten_events
 
@@ -18,7 +19,7 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     only that key, the date and a few flags are shuffled, never message
     bodies. Every per-date count is then a weighted sum over distinct rows.
     """
-    key = F.sha2(F.to_json(F.struct("event", "event_type", "lat", "lon", "date")), 256)
+    key = content_hash("event", "event_type", "lat", "lon", "date")
     flat = flatten_events(events.withColumn("__key", key), keep=("__key",))
     t = event_time()
     flags = {

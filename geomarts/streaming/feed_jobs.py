@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.events import actor, content_hash, event_kind
 from geomarts.functions.time import event_time, message_time, week_start
 from geomarts.operators import social, trajectory
 from geomarts.operators.zones import nearest_zone
@@ -62,25 +63,9 @@ def feed_quarantine(spark: SparkSession, feed_path: str, work_dir: str, max_file
     return q.select("feed_offset", "feed_partition", "ingest_ts", "reason", "payload")
 
 
-def rows_to_insert(feed_rows: DataFrame, log_content: DataFrame) -> DataFrame:
-    """Feed rows whose content the log does not hold; one per content, smallest offset.
-
-    Content is every event field plus event_type, lat, lon and date, with
-    NULL equal to NULL (null-safe equi-join keys). ``date`` is never NULL on
-    either side and is matched with plain equality, so on a date-partitioned
-    log dynamic partition pruning reads only the dates the feed rows carry."""
-    firsts = feed_rows.groupBy(*CONTENT).agg(F.min("feed_offset").alias("feed_offset"))
-    cond = [firsts["date"] == log_content["date"]] + [
-        firsts[c].eqNullSafe(log_content[c]) for c in CONTENT if c != "date"
-    ]
-    return firsts.join(log_content, cond, "left_anti").select(*EVENT_COLUMNS)
-
-
 def content_key(df: DataFrame) -> DataFrame:
-    """Add content_key: SHA-256 of the content as JSON text. NULL fields are
-    omitted from the text, and doubles and timestamps print exactly, so equal
-    keys mean equal content, NULL equal to NULL."""
-    return df.withColumn("content_key", F.sha2(F.to_json(F.struct(*CONTENT)), 256))
+    """Add content_key, a hash of an event's whole content."""
+    return df.withColumn("content_key", content_hash(*CONTENT))
 
 
 def _log_content(spark: SparkSession, events_path: str) -> DataFrame:
@@ -88,9 +73,11 @@ def _log_content(spark: SparkSession, events_path: str) -> DataFrame:
 
 
 def write_log_keys(fs: FeedStream, events_path: str) -> None:
-    """Content keys of the whole log, partitioned by date (written once, before the stream)."""
-    keys = content_key(_log_content(fs.spark, events_path)).select("content_key", "date")
-    fs.write_batch(keys, "log_keys", -1, partition_by=["date"])
+    """Content keys of the whole log, partitioned by date. Written at the first
+    start only; a restart goes on from there."""
+    if not fs.has_batch("log_keys", -1):
+        keys = content_key(_log_content(fs.spark, events_path)).select("content_key", "date")
+        fs.write_batch(keys, "log_keys", -1, partition_by=["date"])
 
 
 def merge_handler():
@@ -138,8 +125,6 @@ def merged_log(spark: SparkSession, events_path: str, fs: FeedStream) -> DataFra
     m = read_table(spark, fs.table("merged"))
     if m is None:
         return base
-    from geomarts.functions.events import actor, event_kind
-
     extra = m.select(*[F.col(c).cast(t).alias(c) for c, t in _event_types() if c != "feed_offset"])
     extra = extra.withColumn("actor", actor()).withColumn("kind", event_kind())
     return base.unionByName(extra)
@@ -340,8 +325,6 @@ def user_mart_handler(events_path: str, cities_path: str, min_home_days: int = 2
         if inserted is None:
             return
         zones = load_cities(read_cities(fs.spark, cities_path))
-        from geomarts.functions.events import actor, event_kind
-
         rows = inserted.select(*[F.col(c).cast(t).alias(c) for c, t in _event_types() if c != "feed_offset"])
         rows = rows.withColumn("actor", actor()).withColumn("kind", event_kind())
         new = fs.write_batch(_bucketed(trajectory.located_messages(rows, zones)), "user_points", batch_id,
@@ -376,13 +359,10 @@ def stream_user_mart(spark: SparkSession, feed_path: str, events_path: str, citi
     zones = load_cities(read_cities(spark, cities_path))
     fs = FeedStream(spark, work_dir)
     write_log_keys(fs, events_path)
-    fs.write_batch(_bucketed(trajectory.located_messages(flat, zones)), "user_points", -1, partition_by=["bucket"])
-    fs.write_batch(
-        trajectory.user_profile(trajectory.stays(trajectory.reduce_points(
-            read_table(spark, fs.batch_path("user_points", -1)).drop("bucket")
-        ))).select(*marts.USER_MART_COLUMNS),
-        "profiles", -1,
-    )
+    if not fs.has_batch("profiles", -1):
+        points = fs.write_batch(_bucketed(trajectory.located_messages(flat, zones)), "user_points", -1, partition_by=["bucket"])
+        stays = trajectory.stays(trajectory.reduce_points(points.drop("bucket")))
+        fs.write_batch(trajectory.user_profile(stays).select(*marts.USER_MART_COLUMNS), "profiles", -1)
     fs = run_feed_stream(
         spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir,
         user_mart_handler(events_path, cities_path),
@@ -423,6 +403,7 @@ def recommendations_handler(cities_path: str, radius_km: float = 1.0):
 
     def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
         deltas = _rec_deltas(kept)
+        deltas["rec_positions"] = _latest_position(deltas["rec_positions"])
         written = {name: fs.write_batch(df, name, batch_id) for name, df in deltas.items()}
         touched = (
             written["rec_positions"].select("user_id")
@@ -474,9 +455,10 @@ def stream_friend_recommendations(spark: SparkSession, feed_path: str, events_pa
     flat = flatten_events(scan_events(spark, events_path))
     zones = load_cities(read_cities(spark, cities_path))
     fs = FeedStream(spark, work_dir)
-    for name, df in _rec_deltas(flat).items():
-        fs.write_batch(df, name, -1)
-    fs.write_batch(marts.friend_recommendations(flat, zones, radius_km), "recommendations", -1)
+    if not fs.has_batch("recommendations", -1):
+        for name, df in _rec_deltas(flat).items():
+            fs.write_batch(_latest_position(df) if name == "rec_positions" else df, name, -1)
+        fs.write_batch(marts.friend_recommendations(flat, zones, radius_km), "recommendations", -1)
     fs = run_feed_stream(
         spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir,
         recommendations_handler(cities_path, radius_km),
@@ -488,49 +470,30 @@ def stream_friend_recommendations(spark: SparkSession, feed_path: str, events_pa
     )
 
 
-# --- native watermarked aggregation ---------------------------------------------------
+# --- hourly counts with a watermark ---------------------------------------------------
+
+def hourly_handler(cities_path: str, watermark: str):
+    def handle(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
+        zones = load_cities(read_cities(fs.spark, cities_path))
+        t = event_time()
+        on_time = kept.where(F.col("message_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+                             & (t >= F.col("ingest_ts") - F.expr(f"INTERVAL {watermark}")))
+        counts = nearest_zone(on_time.select(F.date_trunc("hour", t).cast("timestamp_ntz").alias("hour_start"), "lat", "lon"), zones)
+        fs.write_batch(counts.groupBy("hour_start", "zone_id").agg(F.count(F.lit(1)).alias("messages")), "hourly_deltas", batch_id)
+
+    return handle
+
 
 def stream_hourly_zone_counts_watermarked(spark: SparkSession, feed_path: str, cities_path: str, work_dir: str,
                                           watermark: str = "2 hours", max_files_per_trigger=None) -> DataFrame:
-    """Hourly event-time message counts per zone with a watermark.
+    """Messages per event-time hour and zone, without those that arrive too late.
 
-    A native stateful aggregation: redeliveries (same payload, same event
-    time) are dropped within the watermark, tumbling one-hour windows are
-    finalised once the watermark passes them and appended to a Parquet sink
-    (exactly once through its commit log); records later than the watermark
-    are dropped by design.
+    A message is too late if it arrives more than ``watermark`` after its event
+    time. This depends on the record alone, so the counts are the same however the
+    feed is cut into micro-batches, and the newest hours are there as well.
     """
-    from geomarts.streaming.feed import parse_feed
-
-    zones = load_cities(read_cities(spark, cities_path))
-    raw = read_feed_stream(spark, feed_path, max_files_per_trigger)
-    parsed = parse_feed(raw).where(F.col("reason").isNull() & F.col("message_id").isNotNull())
-    rows = parsed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("event_time", event_time())
-    # Watermarks need an instant: map the UTC wall-clock value through epoch
-    # microseconds, which does not depend on the session time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    rows = rows.where(F.col("event_time").isNotNull()).withColumn(
-        "event_time", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")))
-    )
-    counted = (
-        nearest_zone(rows.select("payload_key", "event_time", "lat", "lon"), zones)
-        .withWatermark("event_time", watermark)
-        .dropDuplicatesWithinWatermark(["payload_key"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "zone_id")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select(
-            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch).alias("hour_start"),
-            "zone_id",
-            "messages",
-        )
-    )
-    out = f"{work_dir.rstrip('/')}/hourly"
-    q = (
-        counted.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{work_dir.rstrip('/')}/_checkpoint")
-        .option("path", out)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema("hour_start timestamp_ntz, zone_id string, messages bigint").parquet(out)
+    fs = run_feed_stream(spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir, hourly_handler(cities_path, watermark))
+    deltas = read_table(spark, fs.table("hourly_deltas"))
+    if deltas is None:
+        return _empty(spark, "hour_start timestamp_ntz, zone_id string, messages bigint")
+    return deltas.groupBy("hour_start", "zone_id").agg(F.sum("messages").cast("long").alias("messages"))

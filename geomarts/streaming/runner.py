@@ -18,7 +18,6 @@ double counting.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -36,8 +35,9 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        folder, name = os.path.split(path)
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -62,6 +62,10 @@ class FeedStream:
     def batch_path(self, name: str, batch_id: int) -> str:
         return f"{self.work}/{name}/batch_id={batch_id}"
 
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        """Whether a batch of a table was written completely."""
+        return path_exists(self.spark, f"{self.batch_path(name, batch_id)}/_SUCCESS")
+
     def earlier(self, name: str, batch_id: int) -> DataFrame | None:
         """Rows written by batches before ``batch_id`` (None if there are none)."""
         df = read_table(self.spark, self.table(name))
@@ -73,10 +77,10 @@ class FeedStream:
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.batch_path(name, batch_id))
-        return self.spark.read.schema(df.schema).parquet(self.batch_path(name, batch_id)) if not partition_by else (
-            self.spark.read.option("basePath", self.batch_path(name, batch_id)).parquet(self.batch_path(name, batch_id))
-        )
+        path = self.batch_path(name, batch_id)
+        w.parquet(path)
+        # The schema is given because a batch may have no rows, and so no files.
+        return self.spark.read.schema(df.schema).option("basePath", path).parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -85,7 +89,10 @@ class FeedStream:
             fresh = first_delivery(parsed.where(F.col("reason").isNull()).drop("reason"))
             before = self.earlier("kept", batch_id)
             if before is not None:
-                fresh = fresh.join(before.select("payload_key"), "payload_key", "left_anti")
+                # The same payload has the same date, so other dates are not read.
+                dates = [r.date for r in fresh.select("date").distinct().collect()]
+                known = before.where(F.col("date").isin(dates)).select("payload_key")
+                fresh = fresh.join(known, "payload_key", "left_anti")
             kept = self.write_batch(fresh, "kept", batch_id, partition_by=["date"])
             if self.handler is not None:
                 self.handler(kept, batch_id, self)

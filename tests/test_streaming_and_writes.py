@@ -11,6 +11,7 @@ from geomarts import jobs
 from geomarts.plans.backfill import daily_snapshot_backfill
 from geomarts.plans.refresh import refresh_marts
 from geomarts.streaming import feed_jobs
+from geomarts.streaming.feed import FEED_SCHEMA
 from oracle import rows_of_spark
 
 
@@ -59,17 +60,65 @@ def test_restart_resumes_without_double_counting(spark, sf001, split_feed, tmp_p
     assert rows_of_spark(again) == rows_of_spark(whole)
 
 
-def test_merge_rerun_inserts_nothing(spark, sf001, tmp_path_factory):
+def test_merge_rerun_inserts_nothing(spark, sf001, split_feed, tmp_path_factory):
     work = _fresh(tmp_path_factory, "merge")
-    a = feed_jobs.merge_feed_into_events(spark, jobs.feed_path(sf001), jobs.events_path(sf001), work)
-    n = a.count()
-    from geomarts.streaming.runner import FeedStream
+    args = spark, split_feed, jobs.events_path(sf001), work
+    first = rows_of_spark(feed_jobs.merge_feed_into_events(*args))
+    assert first and rows_of_spark(feed_jobs.merge_feed_into_events(*args)) == first
+
+
+def test_feed_folder_equals_file(spark, sf001, tmp_path_factory):
+    folder = os.path.join(_fresh(tmp_path_factory, "folder"), "event_feed.parquet")
+    spark.read.parquet(jobs.feed_path(sf001)).repartition(3).write.parquet(folder)
+    one = feed_jobs.stream_late_arrivals(spark, jobs.feed_path(sf001), _fresh(tmp_path_factory, "a"))
+    many = feed_jobs.stream_late_arrivals(spark, folder, _fresh(tmp_path_factory, "b"))
+    assert one.count() > 0 and rows_of_spark(one) == rows_of_spark(many)
 
-    fs = FeedStream(spark, work)
-    log = feed_jobs.merged_log(spark, jobs.events_path(sf001), fs)
-    feed = feed_jobs.kept_events(spark, fs)
-    again = feed_jobs.rows_to_insert(feed, log.select(*feed_jobs.CONTENT))
-    assert n > 0 and again.count() == 0
+
+@pytest.fixture(scope="module")
+def small_feed(spark, tmp_path_factory):
+    """Made-up records, one micro-batch each: an event, only rejects, only a
+    redelivery, and an event one microsecond after the first."""
+    event = '{"event": {"message_id": 1, "message_from": 1000, "datetime": "2022-05-03T10:00:00.00000%d"}, "lat": -33.8, "lon": 151.2, "date": "2022-05-03"}'
+    first = "\n\t" + event % 1
+    batches = [[first], [event % 3 + " x", "{", None, "[]", "1", '{"date": "2022-05-03"}', event % 3 + ", {}"], [first], [event % 2]]
+    folder = _fresh(tmp_path_factory, "small")
+    at = dt.datetime(2022, 5, 3, 10, 1)
+    offset = 0
+    for k, batch in enumerate(batches):
+        rows = [(offset + i, 0, at, None, p) for i, p in enumerate(batch)]
+        offset += len(rows)
+        target = _fresh(tmp_path_factory, "part")
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
+        (part,) = [f for f in os.listdir(target) if f.endswith(".parquet")]
+        os.link(os.path.join(target, part), os.path.join(folder, f"{k}.parquet"))
+        os.utime(os.path.join(folder, f"{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+    return folder
+
+
+def test_batches_with_nothing_new(spark, sf001, small_feed, tmp_path_factory):
+    kept = feed_jobs.ingest_event_feed(spark, small_feed, _fresh(tmp_path_factory, "i"), max_files_per_trigger=1).collect()
+    assert sorted(r.feed_offset for r in kept) == [0, 9]
+    bad = feed_jobs.feed_quarantine(spark, small_feed, _fresh(tmp_path_factory, "q"), max_files_per_trigger=1).collect()
+    assert {r.feed_offset: r.reason for r in bad} == {**{k: "malformed_json" for k in (1, 2, 3, 4, 5, 7)}, 6: "missing_event"}
+    for job, more in (("merge_feed_into_events", ()), ("stream_user_mart", (jobs.cities_path(sf001),)), ("stream_friend_recommendations", (jobs.cities_path(sf001),))):
+        work = _fresh(tmp_path_factory, "w")
+        run = lambda: rows_of_spark(getattr(feed_jobs, job)(spark, small_feed, jobs.events_path(sf001), *more, work, max_files_per_trigger=1))
+        first = run()
+        assert first and run() == first
+    merged = feed_jobs.merge_feed_into_events(spark, small_feed, jobs.events_path(sf001), _fresh(tmp_path_factory, "m"), max_files_per_trigger=1)
+    assert sorted(r.datetime.microsecond for r in merged.collect()) == [1, 2]
+
+
+def test_late_messages_are_not_counted(spark, sf001, split_feed, tmp_path_factory):
+    args = jobs.cities_path(sf001), _fresh(tmp_path_factory, "h")
+    got = feed_jobs.stream_hourly_zone_counts_watermarked(spark, split_feed, *args, max_files_per_trigger=2)
+    kept = feed_jobs.ingest_event_feed(spark, split_feed, _fresh(tmp_path_factory, "k"))
+    feed = spark.read.parquet(split_feed).select("feed_offset", "ingest_ts")
+    on_time = kept.join(feed, "feed_offset").where(
+        "message_id is not null and lat is not null and lon is not null and coalesce(datetime, message_ts) >= ingest_ts - interval 2 hours")
+    assert 0 < got.selectExpr("sum(messages)").first()[0] == on_time.count() < kept.where("message_id is not null").count()
+    assert got.selectExpr("max(hour_start)").first()[0] == on_time.selectExpr("cast(date_trunc('hour', max(coalesce(datetime, message_ts))) as timestamp_ntz)").first()[0]
 
 
 def test_refresh_replaces_folders(spark, sf001, tmp_path_factory):
