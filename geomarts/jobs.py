@@ -10,7 +10,6 @@ logic lives in ``geomarts.operators`` and ``geomarts.plans``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from geomarts.operators import zones as zone_ops
 from geomarts.plans import backfill, marts, refresh
 from geomarts.session import checkpoint_root, run_folder
 from geomarts.streaming import feed_jobs
+from geomarts.streaming.runner import path_exists
 from geomarts.sources.cities import (
     city_timezones as _city_timezones,
     city_timezones_capitals as _city_timezones_capitals,
@@ -42,7 +42,7 @@ def events_path(base: str) -> str:
 def cities_path(base: str) -> str:
     b = base.rstrip("/")
     csv = f"{b}/geo_cities.csv"
-    return csv if os.path.exists(csv) else f"{b}/geo_cities.parquet"
+    return csv if path_exists(SparkSession.active(), csv) else f"{b}/geo_cities.parquet"
 
 
 def feed_path(base: str) -> str:
@@ -463,116 +463,117 @@ def next_city_prediction(spark: SparkSession, base: str) -> DataFrame:
 def zone_activity_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next week's message count per zone."""
 
-    return learning.zone_activity_forecast(_zoned(spark, base))
+    last_day = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
+    return learning.zone_activity_forecast(_zoned(spark, base), last_day)
 
 
 # --- streaming over the feed -------------------------------------------------------------
-# Each run streams the feed into a fresh folder under the session's shared
-# checkpoint root and returns the job's final result.
+# Each job keeps its state in ``work_dir`` and goes on from there when it is run
+# again. Without one, it uses a fresh folder under the session's shared checkpoint
+# root.
 
-def _work(spark: SparkSession, name: str) -> str:
+def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    return work_dir or run_folder(spark, name)
 
-    return run_folder(spark, name)
 
-
-def ingest_event_feed(spark: SparkSession, base: str) -> DataFrame:
+def ingest_event_feed(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Parsed, de-duplicated feed events appended by the ingest stream."""
 
-    return feed_jobs.ingest_event_feed(spark, feed_path(base), _work(spark, "ingest_event_feed"))
+    return feed_jobs.ingest_event_feed(spark, feed_path(base), _work(spark, "ingest_event_feed", work_dir))
 
 
-def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Feed records the ingest rejects, with the reason."""
 
-    return feed_jobs.feed_quarantine(spark, feed_path(base), _work(spark, "feed_quarantine"))
+    return feed_jobs.feed_quarantine(spark, feed_path(base), _work(spark, "feed_quarantine", work_dir))
 
 
-def merge_feed_into_events(spark: SparkSession, base: str) -> DataFrame:
+def merge_feed_into_events(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Feed events inserted into the log because it did not hold them."""
 
-    return feed_jobs.merge_feed_into_events(spark, feed_path(base), events_path(base), _work(spark, "merge_feed_into_events"))
+    return feed_jobs.merge_feed_into_events(spark, feed_path(base), events_path(base), _work(spark, "merge_feed_into_events", work_dir))
 
 
-def stream_zone_activity(spark: SparkSession, base: str) -> DataFrame:
+def stream_zone_activity(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Weekly activity per zone from the feed stream."""
 
-    return feed_jobs.stream_zone_activity(spark, feed_path(base), cities_path(base), _work(spark, "stream_zone_activity"))
+    return feed_jobs.stream_zone_activity(spark, feed_path(base), cities_path(base), _work(spark, "stream_zone_activity", work_dir))
 
 
-def stream_last_position(spark: SparkSession, base: str) -> DataFrame:
+def stream_last_position(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Last position per sender over history and the feed stream."""
 
     return feed_jobs.stream_last_position(
-        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_last_position")
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_last_position", work_dir)
     )
 
 
-def stream_new_contacts(spark: SparkSession, base: str) -> DataFrame:
+def stream_new_contacts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Pairs whose first direct message arrives in the feed."""
 
-    return feed_jobs.stream_new_contacts(spark, feed_path(base), events_path(base), _work(spark, "stream_new_contacts"))
+    return feed_jobs.stream_new_contacts(spark, feed_path(base), events_path(base), _work(spark, "stream_new_contacts", work_dir))
 
 
-def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Feed records arriving more than a day after their event time."""
 
-    return feed_jobs.stream_late_arrivals(spark, feed_path(base), _work(spark, "stream_late_arrivals"))
+    return feed_jobs.stream_late_arrivals(spark, feed_path(base), _work(spark, "stream_late_arrivals", work_dir))
 
 
-def stream_city_change_alerts(spark: SparkSession, base: str) -> DataFrame:
+def stream_city_change_alerts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """City changes of senders in the feed, in event-time order."""
 
     return feed_jobs.stream_city_change_alerts(
-        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_city_change_alerts")
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_city_change_alerts", work_dir)
     )
 
 
-def stream_channel_subscribers(spark: SparkSession, base: str) -> DataFrame:
+def stream_channel_subscribers(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Subscriber counts per channel over history and the feed stream."""
 
     return feed_jobs.stream_channel_subscribers(
-        spark, feed_path(base), events_path(base), _work(spark, "stream_channel_subscribers")
+        spark, feed_path(base), events_path(base), _work(spark, "stream_channel_subscribers", work_dir)
     )
 
 
-def stream_user_mart(spark: SparkSession, base: str) -> DataFrame:
+def stream_user_mart(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """User mart kept current as feed events arrive."""
 
     return feed_jobs.stream_user_mart(
-        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_user_mart")
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_user_mart", work_dir)
     )
 
 
-def stream_friend_recommendations(spark: SparkSession, base: str) -> DataFrame:
+def stream_friend_recommendations(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Friend recommendations kept current as feed events arrive."""
 
     return feed_jobs.stream_friend_recommendations(
-        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_friend_recommendations")
+        spark, feed_path(base), events_path(base), cities_path(base), _work(spark, "stream_friend_recommendations", work_dir)
     )
 
 
-def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str) -> DataFrame:
+def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Hourly event-time message counts per zone with a watermark."""
 
     return feed_jobs.stream_hourly_zone_counts_watermarked(
-        spark, feed_path(base), cities_path(base), _work(spark, "stream_hourly_zone_counts_watermarked")
+        spark, feed_path(base), cities_path(base), _work(spark, "stream_hourly_zone_counts_watermarked", work_dir)
     )
 
 
 # --- batch jobs that write -----------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, base: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild and write the three marts into a fresh output folder; row counts."""
 
-    return refresh.refresh_marts(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts"))
+    return refresh.refresh_marts(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts", work_dir))
 
 
-def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3) -> DataFrame:
+def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3, work_dir: str | None = None) -> DataFrame:
     """Backfill user and zone mart snapshots for the last ``days`` dates of the log."""
 
     last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
     first = last - dt.timedelta(days=days - 1)
-    return backfill.daily_snapshot_backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill"), first, last)
+    return backfill.daily_snapshot_backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill", work_dir), first, last)
 
 
 def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
@@ -584,6 +585,14 @@ def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 2
     return learning.friend_link_prediction(flat, _zones(spark, base), last - dt.timedelta(days=holdout_days))
 
 
+def friend_link_holdout_auc(spark: SparkSession, base: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Held-out quality of link prediction; by default on the log's last 28 days."""
+
+    flat = _flat(spark, base)
+    cutoff = cutoff or flat.agg(F.max("date")).first()[0] - dt.timedelta(days=28)
+    return learning.friend_link_holdout(flat, _zones(spark, base), cutoff)
+
+
 def next_city_holdout_accuracy(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
     """Accuracy of the next-city model on the moves of the last ``holdout_days``
     days when trained on the moves before, next to a most-common-city baseline."""

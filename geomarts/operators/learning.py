@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
+from geomarts.session import materialize
 
-# Centres per zone above which the centre table is no longer broadcast.
+# Centres up to this many are sent to every task; more are joined by zone.
 MAX_BROADCAST_CENTRES = 100_000
 
 
@@ -25,10 +26,8 @@ def _nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
     per_zone = centres.groupBy("zone_id").agg(
         F.collect_list(F.struct("cluster", "clat", "clon")).alias("cs")
     )
-    n = centres.count()
-    if n > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"{n} centres exceed the broadcast bound {MAX_BROADCAST_CENTRES}")
-    j = points.join(F.broadcast(per_zone), "zone_id")
+    few = centres.count() <= MAX_BROADCAST_CENTRES
+    j = points.join(F.broadcast(per_zone) if few else per_zone, "zone_id")
     best = F.array_min(
         F.transform(
             "cs",
@@ -42,7 +41,7 @@ def _nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def kmeans_hotspots(points: DataFrame, k: int = 5, max_iter: int = 20, tol_km: float = 0.001) -> DataFrame:
+def kmeans_hotspots(points: DataFrame, k: int = 5, tol_km: float = 0.001) -> DataFrame:
     """k-means on (lat, lon) inside each zone.
 
     ``points`` holds zone_id, city, lat, lon (one row per located message).
@@ -62,7 +61,8 @@ def kmeans_hotspots(points: DataFrame, k: int = 5, max_iter: int = 20, tol_km: f
         .checkpoint()
     )
     it = 0
-    for it in range(1, max_iter + 1):
+    while True:
+        it += 1
         assigned = _nearest_centre(pts, centres)
         moved = assigned.groupBy("zone_id", "cluster").agg(
             F.avg("lat").alias("nlat"), F.avg("lon").alias("nlon")
@@ -95,21 +95,31 @@ def kmeans_hotspots(points: DataFrame, k: int = 5, max_iter: int = 20, tol_km: f
 def transition_model(arrivals: DataFrame) -> DataFrame:
     """First-order Markov model of moves: per from_city the likeliest next city.
 
-    Ties go to the alphabetically smaller city. Columns: from_city,
-    predicted_city, probability, moves.
+    Each user's moves out of a city count as shares that add up to one, so an
+    account that hops between cities all day weighs as much as anyone. Ties go to
+    the alphabetically smaller city. Columns: from_city, predicted_city,
+    probability, moves.
     """
-    moves = (
+    own = (
         arrivals.where(F.col("seq") > 1)
-        .groupBy("from_city", "city")
+        .groupBy("user_id", "from_city", "city")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    total = own.groupBy("user_id", "from_city").agg(F.sum("n").alias("all"))
+    moves = (
+        own.join(total, ["user_id", "from_city"])
+        .groupBy("from_city", "city")
+        # Rounded, as the order of adding must not decide ties.
+        .agg(F.round(F.sum(F.col("n") / F.col("all")), 9).alias("weight"), F.sum("n").alias("n"))
+    )
     return moves.groupBy("from_city").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), "city")).alias("best"),
+        F.min(F.struct((-F.col("weight")).alias("neg"), "city")).alias("best"),
+        F.sum("weight").alias("weight"),
         F.sum("n").alias("moves"),
     ).select(
         "from_city",
         F.col("best.city").alias("predicted_city"),
-        (-F.col("best.neg") / F.col("moves")).alias("probability"),
+        (-F.col("best.neg") / F.col("weight")).alias("probability"),
         "moves",
     )
 
@@ -146,39 +156,43 @@ def next_city_accuracy(arrivals: DataFrame, cutoff: dt.datetime) -> DataFrame:
     )
 
 
-def zone_activity_forecast(rows: DataFrame, history_weeks: int = 8) -> DataFrame:
-    """Next week's message count per zone from a least-squares trend.
+def zone_activity_forecast(rows: DataFrame, last_day: dt.date, half_life_weeks: float = 4) -> DataFrame:
+    """Message count per zone in the week after the last finished one.
 
-    Weekly message counts are filled with zeros for silent weeks between a
-    zone's first and last week; the last ``history_weeks`` weeks are fitted
-    with ``regr_slope`` / ``regr_intercept`` and extrapolated one week,
-    floored at zero. Columns: zone_id, week (the forecast week), forecast,
-    last_week_messages, weeks_used.
+    ``rows`` has zone_id, week (its Monday) and is_msg; the log ends on
+    ``last_day``, and a week that it doesn't cover to its Sunday is left out. Every
+    zone's whole history since its first message, silent weeks as zeros, is fitted
+    with a weighted least-squares line; a week counts half of one that is
+    ``half_life_weeks`` later. The forecast is never below zero. Columns: zone_id,
+    week (the forecast week, the same for all), forecast, last_week_messages,
+    weeks_used.
     """
-    weekly = rows.groupBy("zone_id", "week").agg(F.sum("is_msg").cast("double").alias("messages"))
-    span = weekly.groupBy("zone_id").agg(F.min("week").alias("w0"), F.max("week").alias("w1"))
-    spine = span.select(
-        "zone_id", "w1",
-        F.explode(F.sequence("w0", "w1", F.expr("INTERVAL 7 DAYS"))).alias("week"),
+    coming = last_day + dt.timedelta(days=1)
+    coming -= dt.timedelta(days=coming.weekday())
+    weekly = materialize(
+        rows.where(F.col("week") < F.lit(coming)).groupBy("zone_id", "week").agg(F.sum("is_msg").cast("double").alias("messages"))
+    )
+    spine = weekly.where("messages > 0").groupBy("zone_id").agg(F.min("week").alias("first")).select(
+        "zone_id", F.explode(F.sequence("first", F.lit(coming - dt.timedelta(days=7)), F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
-    series = (
-        spine.join(weekly, ["zone_id", "week"], "left")
-        .withColumn("messages", F.coalesce("messages", F.lit(0.0)))
-        .withColumn("idx", (F.datediff("week", "w1") / 7).cast("double"))
-        .where(F.col("idx") > -history_weeks)
+    x = F.datediff("week", F.lit(coming)) / 7
+    series = spine.join(weekly, ["zone_id", "week"], "left").select(
+        "zone_id", x.alias("x"), F.coalesce("messages", F.lit(0.0)).alias("y"), F.pow(F.lit(2.0), (x + 1) / half_life_weeks).alias("w")
     )
-    fit = series.groupBy("zone_id", "w1").agg(
-        F.regr_slope("messages", "idx").alias("slope"),
-        F.regr_intercept("messages", "idx").alias("intercept"),
-        F.max_by("messages", "idx").alias("last_week_messages"),
+    sums = series.groupBy("zone_id").agg(
+        *[F.sum(e).alias(n) for n, e in {
+            "w": F.col("w"), "wx": F.col("w") * F.col("x"), "wy": F.col("w") * F.col("y"),
+            "wxx": F.col("w") * F.col("x") ** 2, "wxy": F.col("w") * F.col("x") * F.col("y"),
+        }.items()],
+        F.max_by("y", "x").alias("last_week_messages"),
         F.count(F.lit(1)).alias("weeks_used"),
-        F.avg("messages").alias("mean"),
     )
-    pred = F.coalesce(F.col("intercept") + F.col("slope"), F.col("mean"))
-    return fit.select(
+    # The line's value at x = 0, the coming week; one week alone gives no slope.
+    line = (F.col("wxx") * F.col("wy") - F.col("wx") * F.col("wxy")) / (F.col("w") * F.col("wxx") - F.col("wx") ** 2)
+    return sums.select(
         "zone_id",
-        F.date_add("w1", 7).alias("week"),
-        F.greatest(F.lit(0.0), pred).alias("forecast"),
+        F.lit(coming).alias("week"),
+        F.greatest(F.lit(0.0), F.when(F.col("weeks_used") > 1, line).otherwise(F.col("wy") / F.col("w"))).alias("forecast"),
         "last_week_messages",
         "weeks_used",
     )
@@ -241,7 +255,7 @@ def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, r
 
     from geomarts.operators import social
 
-    train = friend_link_training_set(flat, zones, cutoff, radius_km)
+    train = materialize(friend_link_training_set(flat, zones, cutoff, radius_km))
     current = social.candidate_pairs(flat, zones, radius_km).select(
         "user_left", "user_right", "shared_channels", "distance_km"
     )
@@ -259,3 +273,44 @@ def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, r
         "user_left", "user_right", "shared_channels", "distance_km",
         vector_to_array("probability")[1].alias("score"),
     )
+
+
+def area_under_curve(scored: DataFrame, score: str) -> float | None:
+    """Share of all (label 1, label 0) combinations in which the row labelled 1
+    scores higher; equal scores count half. None without one of the labels.
+
+    Rows are ordered in ranges: each range needs only the number of zeros below
+    it, so no task sees all scores.
+    """
+    by_score = scored.groupBy(score).agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
+    ranges = materialize(by_score.repartitionByRange(score).withColumn("range", F.spark_partition_id()))
+    below = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("range").agg(F.sum("zeros").alias("n")).select("range", F.coalesce(F.sum("n").over(below), F.lit(0.0)).alias("before"))
+    lower = Window.partitionBy("range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("ones") * (F.col("before") + F.coalesce(F.sum("zeros").over(lower), F.lit(0.0)) + F.col("zeros") / 2)
+    r = ranges.join(before, "range").select(wins.alias("wins"), "ones", "zeros").agg(F.sum("wins").alias("wins"), F.sum("ones").alias("p"), F.sum("zeros").alias("n")).first()
+    return r.wins / (r.p * r.n) if r.p and r.n else None
+
+
+def friend_link_holdout(flat: DataFrame, zones: DataFrame, cutoff: dt.date, train_days: int = 28) -> DataFrame:
+    """How well link prediction orders the pairs recommended before ``cutoff``.
+
+    The model sees earlier rows only: it learns from the recommendations that stood
+    ``train_days`` before the cutoff. Pairs with a direct message from the cutoff on
+    are positive. One row: cutoff, pairs, positives, auc, and baseline_auc with the
+    number of shared channels as the score.
+    """
+    from geomarts.operators import social
+
+    earlier = flat.where(F.col("date") < F.lit(cutoff))
+    talked = social.contacts(flat.where(F.col("date") >= F.lit(cutoff))).select(
+        F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(1.0).alias("label"))
+    scored = materialize(
+        friend_link_prediction(earlier, zones, cutoff - dt.timedelta(days=train_days))
+        .join(talked, ["user_left", "user_right"], "left").fillna(0.0, subset=["label"])
+    )
+    n = scored.agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("positives")).first()
+    return flat.sparkSession.createDataFrame(
+        [(cutoff, n.pairs, n.positives, area_under_curve(scored, "score"), area_under_curve(scored, "shared_channels"))],
+        "cutoff date, pairs bigint, positives bigint, auc double, baseline_auc double",
+    )

@@ -16,6 +16,7 @@ answer is proven.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,8 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str
     coordinate get NULL zone columns; callers filter located rows first.
     ``zones`` is the output of ``sources.cities.load_cities``.
     """
+    if points.isStreaming:
+        return _nearest_in_list(points, zones, lat, lon)
     rows = collect_zones(zones)
     if rows is None:
         return nearest_zone_by_grid(points, zones, lat, lon)
@@ -67,6 +70,19 @@ def nearest_zone(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str
     return _nearest_inline(points, rows, lat, lon)
 
 
+def _nearest_in_list(points: DataFrame, zones: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Compare each point with a constant list of all zones.
+
+    Works on streams whatever the dictionary's size, where a search in rounds
+    can't; the dictionary doesn't grow with the events."""
+    rows = [{"zone_id": str(z["zone_id"]), "city": z["city"], "timezone": z["timezone"], "clat": float(z["lat"]), "clon": float(z["lon"])} for z in zones.collect()]
+    every = F.from_json(F.lit(json.dumps(rows)), "array<struct<zone_id: string, city: string, timezone: string, clat: double, clon: double>>")
+    nearest = F.array_min(F.transform(every, lambda z: F.struct(
+        haversine_km(F.col(lat), F.col(lon), z["clat"], z["clon"]).alias("km"), z["zone_id"].alias("zone_id"), z["city"].alias("city"), z["timezone"].alias("timezone"))))
+    found = points.withColumn("__near", F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), nearest))
+    return found.select(*points.columns, "__near.zone_id", "__near.city", "__near.timezone", F.col("__near.km").alias("distance_km"))
+
+
 def _nearest_inline(points: DataFrame, rows: list, lat: str, lon: str) -> DataFrame:
     """One double column per zone, then the first zone (in zone_id text order)
     at the minimum; names and zones are looked up by index.

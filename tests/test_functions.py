@@ -116,3 +116,18 @@ def test_grid_fallback_matches_inline(spark, sf001):
     a = sorted(nearest_zone(pts, zones).select("lat", "lon", "zone_id").collect())
     b = sorted(nearest_zone_by_grid(pts, zones).select("lat", "lon", "zone_id").collect())
     assert a == b
+
+
+def test_streams_take_large_dictionaries(spark, tmp_path):
+    from geomarts.operators.zones import MAX_INLINE_ZONES
+
+    zones = spark.range(MAX_INLINE_ZONES + 50).selectExpr(
+        "string(id) zone_id", "'c' || id city", "string(null) timezone", "-80 + id % 30 * 5.0 lat", "-170 + id * 0.6 lon")
+    points = spark.range(40).selectExpr("-70 + id * 3.5D lat", "if(id = 7, null, -160 + id * 8.0D) lon")
+    points.write.parquet(str(tmp_path / "in"))
+    stream = nearest_zone(spark.readStream.schema(points.schema).parquet(str(tmp_path / "in")), zones)
+    q = stream.writeStream.format("memory").queryName("near").trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "c")).start()
+    q.awaitTermination()
+    expected = nearest_zone_by_grid(points, zones)
+    columns = ["lat", "lon", "zone_id"]
+    assert sorted(map(str, spark.table("near").select(*columns).collect())) == sorted(map(str, expected.select(*columns).collect()))

@@ -86,3 +86,9 @@ def test_distance_quantiles_rank_bound(spark, sf001):
         for q, v in ((0.5, got[z].p50_km), (0.95, got[z].p95_km)):
             k = math.ceil(q * n)
             assert ds[max(1, k - tol) - 1] <= v <= ds[min(n, k + tol) - 1]
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("id src", "id + 1 dst")
+    both = edges.unionAll(edges.selectExpr("dst src", "src dst"))
+    assert {r.component_id for r in graph.connected_components(both).collect()} == {0}

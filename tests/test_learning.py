@@ -17,7 +17,7 @@ def test_kmeans_matches_lloyd_iterations(spark):
             for _ in range(60):
                 pts.append((zone, f"city{zone}", float(c[0] + rng.normal(0, 0.01)), float(c[1] + rng.normal(0, 0.01))))
     df = spark.createDataFrame(pts, "zone_id string, city string, lat double, lon double")
-    got = learning.kmeans_hotspots(df, k=3, max_iter=50, tol_km=1e-9)
+    got = learning.kmeans_hotspots(df, k=3, tol_km=1e-9)
     assert got.groupBy("zone_id").agg(F.sum("messages")).collect()
     for zone in ("1", "2"):
         mine = sorted((round(r.center_lat, 4), round(r.center_lon, 4), r.messages)
@@ -60,17 +60,36 @@ def test_next_city_beats_baseline_on_held_out_moves(spark):
     assert pred[1] == "A"
 
 
-def test_forecast_equals_least_squares(spark):
-    weeks = [dt.date(2022, 1, 3) + dt.timedelta(days=7 * i) for i in range(10)]
+def test_forecast_equals_weighted_least_squares(spark):
+    weeks = [dt.date(2022, 1, 3) + dt.timedelta(days=7 * i) for i in range(11)]
     counts = [5, 7, 6, 9, 0, 11, 12, 14, 13, 16]
     rows = []
     for w, n in zip(weeks, counts):
         rows += [("1", w, 1)] * n
-    rows.append(("1", weeks[4], 0))
+    # Zone 2 fell silent; the last week is not over.
+    rows += [("1", weeks[4], 0), ("2", weeks[0], 1), ("1", weeks[10], 1)]
     df = spark.createDataFrame(rows, "zone_id string, week date, is_msg int")
-    r = learning.zone_activity_forecast(df, history_weeks=8).first()
-    y = np.array(counts[-8:], dtype=float)
-    x = np.arange(-7, 1, dtype=float)
-    slope, icpt = np.polyfit(x, y, 1)
-    assert r.week == weeks[-1] + dt.timedelta(days=7)
-    assert abs(r.forecast - max(0.0, icpt + slope)) < 1e-9 and r.weeks_used == 8
+    got = {r.zone_id: r for r in learning.zone_activity_forecast(df, weeks[10] + dt.timedelta(days=3)).collect()}
+    x = np.arange(-10, 0, dtype=float)
+    slope, icpt = np.polyfit(x, np.array(counts, dtype=float), 1, w=np.sqrt(2 ** ((x + 1) / 4)))
+    assert {r.week for r in got.values()} == {weeks[10]}
+    assert abs(got["1"].forecast - icpt) < 1e-6 and got["1"].weeks_used == 10
+    assert got["2"].last_week_messages == 0 and 0 <= got["2"].forecast < 0.2
+
+
+def test_busy_account_counts_as_one_user(spark):
+    t0 = dt.datetime(2022, 1, 1)
+    hops = [(1, 2 * i + 1, "A", t0, "B" if i else None) for i in range(50)] + [(1, 2 * i + 2, "B", t0, "A") for i in range(50)]
+    others = [row for u in range(2, 5) for row in ((u, 1, "A", t0, None), (u, 2, "C", t0, "A"))]
+    arr = spark.createDataFrame(hops + others, "user_id long, seq int, city string, arrived_at timestamp_ntz, from_city string")
+    assert {r.from_city: r.predicted_city for r in learning.transition_model(arr).collect()}["A"] == "C"
+
+
+def test_area_under_curve(spark):
+    rng = np.random.default_rng(1)
+    rows = [(float(s), float(y)) for s, y in zip(rng.integers(0, 20, 300), rng.integers(0, 2, 300))]
+    ones, zeros = ([s for s, y in rows if y == k] for k in (1, 0))
+    expected = np.mean([(a > b) + (a == b) / 2 for a in ones for b in zeros])
+    df = spark.createDataFrame(rows, "s double, label double")
+    assert abs(learning.area_under_curve(df, "s") - expected) < 1e-9
+    assert learning.area_under_curve(df.where("label = 1"), "s") is None
