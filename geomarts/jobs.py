@@ -417,6 +417,13 @@ def approx_zone_weekly_users(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_zone_weekly_users(_zoned(spark, base))
 
 
+def zone_weekly_user_sketches(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Daily distinct-user sketches per zone, with week and month unions."""
+
+    flat = _flat(spark, base).where("lat is not null and lon is not null and actor is not null").select("date", "actor", "lat", "lon")
+    return sketches.zone_user_sketches(zone_ops.nearest_zone(flat, _zones(spark, base)), out_dir or run_folder(spark, "zone_user_sketches"))
+
+
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per day."""
 

@@ -33,6 +33,28 @@ def approx_zone_weekly_users(rows: DataFrame) -> DataFrame:
     )
 
 
+def zone_user_sketches(rows: DataFrame, path: str) -> DataFrame:
+    """Distinct users per zone and day, week and month from daily sketches.
+
+    ``rows`` has date, zone_id and actor. One sketch of the distinct actors for each
+    date and zone is written to ``path``, partitioned by date; weeks (from Monday)
+    and calendar months are unions of these sketches, so they need no log. Columns:
+    date, zone_id, users_sketch, day_users, week_users, month_users.
+    """
+    daily = rows.where(F.col("actor").isNotNull()).groupBy("date", "zone_id").agg(F.hll_sketch_agg("actor", HLL_LG_K).alias("users_sketch"))
+    daily.write.mode("overwrite").partitionBy("date").parquet(path)
+    saved = rows.sparkSession.read.schema(daily.schema).parquet(path)
+
+    def united(unit: str) -> DataFrame:
+        union = F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double")
+        return saved.groupBy(F.date_trunc(unit, "date").cast("date").alias(unit), "zone_id").agg(union.alias(f"{unit}_users"))
+
+    out = saved.withColumns({u: F.date_trunc(u, "date").cast("date") for u in ("week", "month")})
+    for unit in ("week", "month"):
+        out = out.join(united(unit), [unit, "zone_id"])
+    return out.select("date", "zone_id", "users_sketch", F.hll_sketch_estimate("users_sketch").cast("double").alias("day_users"), "week_users", "month_users")
+
+
 def approx_daily_active_users(flat: DataFrame) -> DataFrame:
     """Estimated distinct actors per date (located or not), with the exact row count."""
     return (

@@ -92,3 +92,20 @@ def test_long_chain_is_one_component(spark):
     edges = spark.range(300).selectExpr("id src", "id + 1 dst")
     both = edges.unionAll(edges.selectExpr("dst src", "src dst"))
     assert {r.component_id for r in graph.connected_components(both).collect()} == {0}
+
+
+def test_zone_user_sketches_are_near_exact(spark, sf001):
+    from geomarts import jobs
+
+    got = jobs.zone_weekly_user_sketches(spark, sf001).collect()
+    rows = jobs._zoned(spark, sf001).where("actor is not null").select("date", "zone_id", "actor").distinct().collect()
+    day, week, month = {}, {}, {}
+    for r in rows:
+        day.setdefault((r.date, r.zone_id), set()).add(r.actor)
+        week.setdefault((r.date.isocalendar()[:2], r.zone_id), set()).add(r.actor)
+        month.setdefault((r.date.month, r.zone_id), set()).add(r.actor)
+    assert {(r.date, r.zone_id) for r in got} == set(day)
+    for r in got:
+        exact = day[r.date, r.zone_id], week[r.date.isocalendar()[:2], r.zone_id], month[r.date.month, r.zone_id]
+        for estimate, users in zip((r.day_users, r.week_users, r.month_users), exact):
+            assert abs(estimate - len(users)) <= 0.05 * len(users)
