@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.llm.sampling import about
 from geomarts.llm.text import in_fold
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -115,7 +116,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unlabelled: int = 12000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Train on a bounded random sample of the given documents.
+    """Train on a random sample of the given documents, of about the sizes given.
 
     Toxic examples are documents labelled 1; unlabelled ones are drawn from all
     documents, whatever their label. Of copies, one counts. The class prior is
@@ -129,14 +130,14 @@ def learn(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unla
 
     def sample(ids: DataFrame, n: int) -> list[np.ndarray]:
         # Ids are chosen first, so that only the sample's texts are looked at.
-        chosen = ids.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(n)
+        chosen = about(ids.select("id").distinct(), n, "id")
         found = rows.join(F.broadcast(chosen), "id").select("text").mapInArrow(_featurize, "copy long, features array<long>").toArrow()
         features = found["features"].combine_chunks()
         _, one_each = np.unique(found["copy"].to_numpy(), return_index=True)
         return [features[int(i)].values.to_numpy() for i in one_each]
 
-    return train(sample(known.where("label = 1").join(rows.select("id"), "id", "left_semi"), max_positive),
-                 sample(rows, max_unlabelled), prior)
+    ids = docs.select(F.col(id_col).alias("id")).dropna()
+    return train(sample(known.where("label = 1").join(ids, "id", "left_semi"), max_positive), sample(ids, max_unlabelled), prior)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm.components import roots
+from geomarts.llm.sampling import about
 from geomarts.operators.graph import connected_components
 from geomarts.session import materialize
 
@@ -102,7 +103,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, sample_rows: int =
     lone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     if total == 0:
         return lone.select(F.col("id").alias(id_col), "n_links", "component_id", F.lit(True).alias("kept"))
-    index = fit_index(_unit(distinct.orderBy(F.xxhash64("v")).limit(sample_rows).select("v").toArrow()["v"].combine_chunks()), total)
+    index = fit_index(_unit(about(distinct.select("v"), sample_rows, "v").orderBy(F.xxhash64("v")).toArrow()["v"].combine_chunks()), total)
     shared = vectors.sparkSession.sparkContext.broadcast(index)
 
     def place(batches):
