@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.llm.memory import give_back
 from geomarts.llm.text import row_ranges, utf8
 from geomarts.llm.wordwise import WordwiseEncoder, take
 
 #: Splits a text into the words within which bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CORPUS_BYTES, _TEXT_BYTES = 24 << 20, 2 << 20
+_CORPUS_BYTES, _TEXT_BYTES = 8 << 20, 1 << 20
 
 
 class Merges:
@@ -169,15 +171,12 @@ class Merges:
 
 
 _SPLIT = regex.compile(SPLIT)
-_ENCODERS: dict[bytes, tuple[Merges, WordwiseEncoder]] = {}
 
 
-def _encoder(rank_file: bytes) -> tuple[Merges, WordwiseEncoder]:
+@lru_cache(maxsize=1)
+def merges_of(rank_file: bytes) -> Merges:
     """The merges of this worker process; indexed once."""
-    if rank_file not in _ENCODERS:
-        merges = Merges(rank_file)
-        _ENCODERS[rank_file] = merges, WordwiseEncoder(merges.encode_pieces)
-    return _ENCODERS[rank_file]
+    return Merges(rank_file)
 
 
 def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -191,7 +190,8 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
     blob = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges, encoder = _encoder(blob.value)
+        merges = merges_of(blob.value)
+        encoder = WordwiseEncoder(merges.encode_pieces, max_words=250_000)  # its words go when the task ends
         for batch in batches:
             _, offsets = utf8(batch.column("_text"))
             for a, b in row_ranges(offsets, _CORPUS_BYTES):
@@ -211,6 +211,8 @@ def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col:
                     *kept, pa.array(ids, pa.binary()), pa.array(counts, pa.int64()),
                     pa.array([hashlib.sha256(x).hexdigest() for x in ids]), pa.array(decoded, pa.string()),
                 ], names)
+        del encoder
+        give_back()
 
     rows = docs.select(id_col, *keep, F.col(text_col).alias("_text"))
     fields = [f for f in rows.schema.fields if f.name != "_text"]

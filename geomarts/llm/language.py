@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomarts.llm.memory import give_back
 from geomarts.llm.text import in_fold, row_of_byte, row_ranges, utf8
 
 PROFILE_LENGTH = 400
 #: Stands for no language.
 UNKNOWN = "und"
-_PIECE = 1 << 20
+_PIECE = 1 << 19
 #: Upper-case ASCII letters become lower-case; other ASCII characters than
 #: letters become a space; bytes of other characters stay.
 _FOLD = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], np.uint8)
@@ -61,8 +62,12 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         coded = batch.column("lang").dictionary_encode()
-        owner = np.repeat(np.asarray(coded.indices, np.int64), np.diff(offsets))
-        keys, counts = gram_counts(data, owner)
+        langs = np.asarray(coded.indices, np.int64)
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for a, b in row_ranges(offsets, _PIECE):
+            parts.append(gram_counts(data[offsets[a] : offsets[b]], np.repeat(langs[a:b], np.diff(offsets[a : b + 1]))))
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
         yield pa.record_batch({
             "lang": coded.dictionary.take(pa.array(keys >> 24)),
             "gram": pa.array(keys & 0xFFFFFF, pa.int64()),
@@ -123,16 +128,18 @@ def language_of(profiles: dict[str, np.ndarray]) -> Callable[[Column], Column]:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
-        best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        best, score, known = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
         for a, b in row_ranges(offsets, _PIECE) if langs else ():
             for c in range(a, b, 1 << 13):  # a text's number has 13 bits
                 d = min(b, c + (1 << 13))
                 part = offsets[c : d + 1]
-                best[c:d], score[c:d] = nearest_profile(data[part[0] : part[-1]], part - part[0], grams, ranks)
-        ascii_letters = np.concatenate([[0], np.cumsum((_FOLD[data] != 32) & (data < 128), dtype=np.int64)])
-        known = (ascii_letters[offsets[1:]] > ascii_letters[offsets[:-1]]) & bool(langs)
+                own, part = data[part[0] : part[-1]], part - part[0]
+                best[c:d], score[c:d] = nearest_profile(own, part, grams, ranks)
+                letters = np.concatenate([[0], np.cumsum((_FOLD[own] != 32) & (own < 128))])
+                known[c:d] = letters[part[1:]] > letters[part[:-1]]
         for i in np.flatnonzero(~known & (np.diff(offsets) > 0)) if langs else ():
             known[i] = any(map(str.isalpha, texts[int(i)].as_py()))
+        give_back()
         names = np.array([*langs, UNKNOWN], object)[np.where(known, best, len(langs))]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0.0))], ["lang_pred", "score"])
 

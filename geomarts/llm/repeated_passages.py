@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.llm.memory import give_back
 from geomarts.llm.shingles import mix, running_hash
 from geomarts.llm.similar_texts import sized
 from geomarts.llm.suffix_array import repeated_starts
@@ -100,6 +101,7 @@ def repeated_spans(texts: DataFrame, length: int = 200, text_col: str = "text")
                     "once": pa.array([h[n == 1] for h, n in found], pa.list_(pa.int64())),
                     "again": pa.array([h[n > 1] for h, n in found], pa.list_(pa.int64())),
                 })
+        give_back()
 
     described = materialize(rows.mapInArrow(describe, "identity string, key long, n_bytes long, once array<long>, again array<long>"))
     distinct = materialize(described.groupBy("identity").agg(F.count("*").alias("copies"), F.first("key").alias("key"), F.first("n_bytes").alias("n_bytes")))
@@ -137,12 +139,14 @@ def repeated_spans(texts: DataFrame, length: int = 200, text_col: str = "text")
                         row.append(k), start.append(i), piece.append(own[i:j].tobytes())
                 yield pa.RecordBatch.from_arrays([part.column("task").take(pa.array(row, pa.int64())), part.column("identity").take(pa.array(row, pa.int64())),
                                                   pa.array(start, pa.int64()), pa.array(piece, pa.binary())], ["task", "identity", "start", "piece"])
+        give_back()
 
     def search(table: pa.Table) -> pa.Table:
         names, starts = table["identity"].to_pylist(), table["start"].to_pylist()
         found = repeated_starts([np.frombuffer(p, np.uint8) for p in table["piece"].to_pylist()], length)
         spans = [(k, s + i, s + j) for k, (s, own) in enumerate(zip(starts, found, strict=True))
                  for i, j in merge_spans(np.flatnonzero(own), np.flatnonzero(own) + length)]
+        give_back()
         return pa.table({"identity": pa.array([names[k] for k, _, _ in spans], pa.string()),
                          "start": pa.array([i for _, i, _ in spans], pa.int64()), "end": pa.array([j for _, _, j in spans], pa.int64())})
 

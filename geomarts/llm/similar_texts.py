@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm.components import roots
+from geomarts.llm.memory import give_back
 from geomarts.llm.shingles import mix, shingle_sets
 from geomarts.llm.text import utf8
 from geomarts.operators.graph import connected_components
@@ -169,6 +170,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                 checks.append(int(mix(own ^ np.uint64(0x5555)).sum().astype(np.int64)))
             yield pa.record_batch({"id": batch.column("id"), "size": pa.array(sizes, pa.int64()), "key": pa.array(keys, pa.int64()),
                                    "check": pa.array(checks, pa.int64()), "outline": pa.array(outlines, pa.binary()), "rarest": pa.array(rarest, pa.list_(pa.int64()))})
+        give_back()
 
     described = materialize(rows.mapInArrow(describe, "id long, size long, key long, check long, outline binary, rarest array<long>"))
     # Equal sets are compared once, as one set.
@@ -216,6 +218,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
             root = roots(len(ids), *link_sets(own, percent))
             linked = np.flatnonzero(root != np.arange(len(root)))
             src.append(ids[linked]), dst.append(ids[root[linked]])
+        give_back()
         return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst)})
 
     texts = rows.join(sized(where), F.col("id") == F.col("rep")).select("task", "region", "id", "text")

@@ -9,6 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from geomarts.llm import bpe, simple8b, token_files
+from geomarts.llm.wordwise import WordwiseEncoder
 
 PARTS = ["a", "b", " ", "  ", "\n", "\t", "the", " The", "'s", "é", "12", "!!", "\x1c", "\xa0", "日本", "<|endoftext|>", "aaa"]
 
@@ -27,7 +28,8 @@ def test_packed_integers_come_back():
 
 
 def test_bpe_equals_tiktoken():
-    merges, encoder = bpe._encoder(bpe.read_rank_file())
+    merges = bpe.Merges(bpe.read_rank_file())
+    encoder = WordwiseEncoder(merges.encode_pieces)
     reference = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=merges.ranks, special_tokens={})
     texts = mixed_texts(3000)
     ids, starts = encoder.ids(encoder.words(texts))
