@@ -236,13 +236,11 @@ def _true_kinds(page: _Page) -> np.ndarray:
 
 
 def learn(pages: DataFrame, max_pages: int = 400, html_col: str = "html", seed: int = 7) -> Trees:
-    """Train on about ``max_pages`` random pages, those of them that mark their
-    article, each as it is and in two variants. Without any such page, nothing is
-    main text."""
-    chosen = about(pages.select(F.col(html_col).alias("html")), max_pages, "html")
-    marked = chosen.where(F.col("html").contains("<article") & (F.length("html") < 100_000))
+    """Train on about ``max_pages`` random pages of those that mark their article,
+    each as it is and in two variants. Without any such page, nothing is main text."""
+    marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article") & (F.length("html") < 100_000))
     chance = random.Random(seed)
-    sample = [r["html"] for r in marked.orderBy(F.xxhash64("html")).collect()]
+    sample = [r["html"] for r in about(marked, max_pages, "html").orderBy(F.xxhash64("html")).collect()]
     parsed = [_Page(h) for html in sample for h in (html, vary(html, chance), vary(html, chance))]
     if not parsed:
         return Trees(np.zeros((3, 1), np.int64), np.zeros((3, 1)), np.array([[9.0, 9.0], [0.0, 0.0], [0.0, 0.0]]), 3)

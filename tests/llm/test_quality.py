@@ -108,6 +108,13 @@ def test_main_text_of_held_out_pages(spark):
     assert right >= 0.8 * len(pages)
 
 
+def test_few_pages_mark_their_article(spark):
+    plain = [(f"<html><body><div>{prose(k, 5)}</div></body></html>",) for k in range(3000)]
+    pages = spark.createDataFrame([*plain, *[(page(k),) for k in range(30)]], "html string")
+    trees = html_text.learn(pages, max_pages=30)
+    assert all(html_text.main_text([page(k) for k in range(100, 110)], trees))
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain text", "<p>never <b>closed", "</div></p>", "<article></article>", "<div>" * 3000 + "deep"]
     pages = spark.createDataFrame([(k, "u", h, "clash") for k, h in enumerate(odd)], "page_id long, url string, html string, text string")
