@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm import bpe, decontamination, language, repeated_passages, similar_texts
-from geomarts.session import materialize, run_folder
+from geomarts.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,15 +20,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one with
-    the smallest id; of repeated rows, one. Rows without an id stay."""
-    groups = materialize(similar_texts.similar_groups(docs, width=5, percent=80))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = materialize(groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    """Of rows that share 80 % of their five-word shingles, directly or over others,
+    keep the one with the smallest id, or any if none has an id."""
+    folder = run_folder(spark, "rows_with_keys")
+    # Ids can be null or shared by different texts, so each row gets a key of its
+    # own. It is written, as it could differ if it were computed again.
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = similar_texts.similar_groups(keyed, width=5, percent=80, id_col="row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
