@@ -15,7 +15,10 @@ from geomarts.session import run_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null, or without letters."""
-    find = language.language_of(language.learn_profiles(docs.where(~language.held_out())))
+    profiles = language.learn_profiles(docs.where(~language.held_out()))
+    if not profiles:  # no labelled text to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    find = language.language_of(profiles)
     return docs.where(find(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 

@@ -7,6 +7,12 @@ from .conftest import prose
 SCHEMA = "doc_id long, text string, lang string"
 
 
+def test_documents_without_any_language_label_stay(spark):
+    texts = [prose(1, 20), "É", "слово", None, "", "12 + 3 ?!"]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
+
+
 def test_one_row_of_each_similar_group_stays(spark):
     a, b, c, d = (prose(k, 100) for k in range(4))
     rows = [
