@@ -1,10 +1,9 @@
 """Find benchmark items that leaked into documents, whole or in part.
 
-An item is cut into overlapping windows, so that any half of it holds one. A
-window may differ from a document's text by a few edits. By the pigeonhole
-principle one of ``edits + 1`` pieces of the window then occurs unchanged, so an
-automaton of all pieces finds every candidate in one pass over a text, and Myers'
-bit-parallel edit distance verifies it. Case and runs of white space don't count.
+An item is found where a document holds a contiguous half of it, up to a few
+edits. Items are cut into pieces so short that two in any half stay unchanged. An
+automaton of all pieces finds these in one pass over a text, and from each the
+match is extended to both sides, as far as the edits reach. Case and runs of white space don't count.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Items shorter than this say too little to be recognised.
+#: Items shorter than this are not searched for.
 MIN_CHARS = 32
-#: Edits allowed in a window, as a share of its characters.
+#: Edits allowed in what is found, as a share of its characters.
 ERROR_SHARE = 0.05
 
 
@@ -25,21 +24,18 @@ def normalize(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def windows(item: str) -> list[str]:
-    """Overlapping parts of a normalized item: a third of it, or 32 characters."""
-    n = len(item)
-    if n < MIN_CHARS:
-        return []
-    width = max(MIN_CHARS, n // 3)
-    step = max(width // 4, n // 2 - width)
-    return [item[s : s + width] for s in sorted({*range(0, n - width, step), n - width})]
+def wanted(item: str) -> tuple[int, int]:
+    """How many characters of a normalized item must be found, and with how many edits."""
+    length = (len(item) + 1) // 2
+    return length, int(length * ERROR_SHARE)
 
 
-def pieces(window: str) -> Iterator[tuple[int, str]]:
-    """Offset and text of one piece more than edits are allowed."""
-    count = int(len(window) * ERROR_SHARE) + 1
-    cuts = [len(window) * i // count for i in range(count + 1)]
-    return ((a, window[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))
+def pieces(item: str) -> Iterator[tuple[int, str]]:
+    """Offset and text of an item's pieces, all of the same length. Of those in any
+    half, two more than edits are allowed."""
+    length, edits = wanted(item)
+    width = (length + 1) // (edits + 3)
+    return ((a, item[a : a + width]) for a in range(0, len(item) - width + 1, width))
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -61,22 +57,56 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
+def reaches(pattern: str, text: str) -> Iterator[int]:
+    """How much of ``pattern``, from its start, 0, 1, 2, ... edits turn into a start of ``text``."""
+    best, front = 0, {0: 0}  # by place in the text less place in the pattern: the furthest place in the pattern
+    while True:
+        for shift, i in front.items():
+            while i < len(pattern) and i + shift < len(text) and pattern[i] == text[i + shift]:
+                i += 1
+            front[shift] = i
+            best = max(best, i)
+        yield best
+        after: dict[int, int] = {}
+        for shift, i in front.items():
+            for s, j in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
+                if j <= len(pattern) and j + s <= len(text) and j > after.get(s, -1):
+                    after[s] = j
+        front = after
+
+
+def edits_of_half(item: str, offset: int, text: str, start: int, most: int) -> int | None:
+    """Fewest edits, up to ``most``, with which the text holds a half of the item
+    that goes over ``offset``, which is at ``start`` in the text."""
+    length, _ = wanted(item)
+    far = length + most
+    left = reaches(item[max(0, offset - length) : offset][::-1], text[max(0, start - far) : start][::-1])
+    right = reaches(item[offset : offset + length], text[start : start + far])
+    before, behind = [], []
+    for edits in range(most + 1):
+        before.append(next(left))
+        behind.append(next(right))
+        if max(a + b for a, b in zip(before, reversed(behind), strict=True)) >= length:
+            return edits
+    return None
+
+
 class Matcher:
     """Searches texts for (item id, item text) pairs."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        self._windows = [(item, w) for item, text in items for w in windows(normalize(text))]
+        self._items = [(item, t) for item, text in items if len(t := normalize(text)) >= MIN_CHARS]
         self._automaton = None
 
     def __getstate__(self):
-        return {"_windows": self._windows, "_automaton": None}  # built again by each task
+        return {"_items": self._items, "_automaton": None}  # built again by each task
 
     def _build(self):
         import ahocorasick
 
         found: dict[str, list[tuple[int, int]]] = {}
-        for k, (_, window) in enumerate(self._windows):
-            for offset, piece in pieces(window):
+        for k, (_, item) in enumerate(self._items):
+            for offset, piece in pieces(item):
                 found.setdefault(piece, []).append((k, offset))
         automaton = ahocorasick.Automaton()
         for piece, places in found.items():
@@ -85,24 +115,45 @@ class Matcher:
         return automaton
 
     def find(self, text: str | None) -> list[dict[str, int]]:
-        """For each item found: its id, the edits of the best window, its characters."""
-        if not self._windows:
+        """For each item found: its id, the fewest edits, the characters that had to be found."""
+        if not self._items:
             return []
         self._automaton = self._automaton or self._build()
         text = normalize(text)
-        best: dict[int, tuple[int, int]] = {}
-        for end, (length, places) in self._automaton.iter(text):
+        # For each item, where it would start in the text, and the offsets of its pieces found so.
+        hits: dict[int, dict[int, list[int]]] = {}
+        for end, (width, places) in self._automaton.iter(text):
             for k, offset in places:
-                item, window = self._windows[k]
-                if item in best and best[item][0] == 0:
-                    continue
-                edits = int(len(window) * ERROR_SHARE)
-                start = end + 1 - length - offset
-                distance = edit_distance_within(window, text[max(0, start - edits) : start + len(window) + edits])
-                if distance <= edits and (item not in best or distance < best[item][0]):
-                    best[item] = distance, len(window)
+                hits.setdefault(k, {}).setdefault(end + 1 - width - offset, []).append(offset)
+        best: dict[int, tuple[int, int]] = {}
+        for k, starts in hits.items():
+            name, item = self._items[k]
+            edits = self._fewest_edits(item, text, starts)
+            if edits is not None and (name not in best or edits < best[name][0]):
+                best[name] = edits, wanted(item)[0]
         return [{"item_id": i, "edits": d, "n_chars": n} for i, (d, n) in sorted(best.items())]
 
+    @staticmethod
+    def _fewest_edits(item: str, text: str, starts: dict[int, list[int]]) -> int | None:
+        length, most = wanted(item)
+        best = None
+        width = (length + 1) // (most + 3)
+        order, reach = sorted(starts), most
+        for n, start in enumerate(order):
+            offsets = starts[start]
+            near = n and start - order[n - 1] <= reach or n + 1 < len(order) and order[n + 1] - start <= reach
+            if len(offsets) < 2 and not near:
+                continue
+            for last, offset in zip([-width - 1, *offsets], offsets, strict=False):
+                if offset == last + width:
+                    continue  # the match from the piece before goes over this one
+                found = edits_of_half(item, offset, text, start + offset, most)
+                if found is not None:
+                    best, most = found, found - 1
+                if most < 0:
+                    return best
+        return best
+
 
 def leaks_in(items: list[tuple[int, str | None]]) -> Callable[[Column], Column]:
     """A function of a text column: the items found in it, as an array."""
@@ -131,10 +182,11 @@ def item_blocks(benchmark: DataFrame, block_size: int = 50_000, id_col: str = "i
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document and item found in it: id, item_id, edits, n_chars.
 
-    ``edits`` and ``n_chars`` tell how the best-matching window fits and how long
-    it is. Null and empty texts hold nothing; items with a null id or text, or
-    under 32 characters, are not searched for. Each copy of a repeated document
-    row gives rows of its own. Documents are read once for every 50,000 items.
+    A document holds an item if it has a contiguous half of it. Of these ``n_chars`` characters one in 20 may
+    differ; ``edits`` tells how many do. Null and empty texts hold nothing; items
+    with a null id or text, or under 32 characters, are not searched for. Each copy of a
+    repeated document row gives rows of its own. Documents are read once for every
+    50,000 items.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     found = None

@@ -88,6 +88,33 @@ def test_leaks(spark, docs, no_docs):
     assert decontamination.find_leaks(no_docs, bench).count() == decontamination.find_leaks(docs, bench.where("false")).count() == 0
 
 
+def ids_found(items, text):
+    return [r["item_id"] for r in decontamination.Matcher(list(enumerate(items))).find(text)]
+
+
+def test_less_than_half_of_an_item_is_no_leak():
+    item = prose(700, 60)
+    n = len(item)
+    for start in range(0, n // 2, 7):
+        assert ids_found([item], f"{prose(1, 30)} {item[start : start + n * 2 // 5]} {prose(2, 30)}") == []
+        assert ids_found([item], f"{prose(1, 30)} {item[start : start + n // 2 + 1]} {prose(2, 30)}") == [0]
+
+
+def test_any_half_with_edits_is_a_leak():
+    chance = random.Random(5)
+    for k in range(400):
+        item = prose(k, 90)[: chance.randint(32, 400)].strip()
+        length, edits = decontamination.wanted(item)
+        start = chance.randint(0, len(item) - length)
+        half = list(item[start : start + length])
+        for at in chance.sample(range(length), edits):
+            half[at] = chance.choice(["", "#", half[at] + "#"])
+        text = f"## {''.join(half)} ##"
+        # Where a whole word was deleted, a space went with it: one edit more.
+        if decontamination.edit_distance_within(item[start : start + length], decontamination.normalize(text)) <= edits:
+            assert ids_found([item], text) == [0]
+
+
 def page(k):
     # Made-up pages.
     paragraphs = "".join(f"<p>{prose(k * 50 + i, 30)}. A &amp; b.\n  {prose(k + i, 9)}." for i in range(2 + k % 5))
