@@ -3,7 +3,8 @@
 An item is found where a document holds a contiguous half of it, up to a few
 edits. Items are cut into pieces so short that two in any half stay unchanged. An
 automaton of all pieces finds these in one pass over a text, and from each the
-match is extended to both sides, as far as the edits reach. Case and runs of white space don't count.
+match is extended to both sides, as far as the edits reach. Items of a few words
+are only found whole. Case and runs of white space don't count.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Items shorter than this are not searched for.
-MIN_CHARS = 32
+#: Shorter items are only found whole: half of one is a common phrase.
+WHOLE_BELOW = 32
 #: Edits allowed in what is found, as a share of its characters.
 ERROR_SHARE = 0.05
 
@@ -26,16 +27,16 @@ def normalize(text: str | None) -> str:
 
 def wanted(item: str) -> tuple[int, int]:
     """How many characters of a normalized item must be found, and with how many edits."""
-    length = (len(item) + 1) // 2
+    length = len(item) if len(item) < WHOLE_BELOW else (len(item) + 1) // 2
     return length, int(length * ERROR_SHARE)
 
 
 def pieces(item: str) -> Iterator[tuple[int, str]]:
     """Offset and text of an item's pieces, all of the same length. Of those in any
-    half, two more than edits are allowed."""
+    half, two more than edits are allowed; of a short item, one more."""
     length, edits = wanted(item)
-    width = (length + 1) // (edits + 3)
-    return ((a, item[a : a + width]) for a in range(0, len(item) - width + 1, width))
+    width = length // (edits + 1) if len(item) < WHOLE_BELOW else (length + 1) // (edits + 3)
+    return ((a, item[a : a + width]) for a in range(0, len(item) - width + 1, width)) if item else iter(())
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -91,11 +92,23 @@ def edits_of_half(item: str, offset: int, text: str, start: int, most: int) -> i
     return None
 
 
+def edits_of_whole(item: str, text: str, start: int, most: int) -> int | None:
+    """Fewest edits, up to ``most``, that turn the item into whole words of the text
+    that begin near ``start``."""
+    def edges(near: int) -> list[int]:
+        return [i for i in range(max(0, near - most), min(len(text), near + most) + 1)
+                if i in (0, len(text)) or not (text[i - 1].isalnum() and text[i].isalnum())]
+
+    around = "\n" * (most + 1)  # not in normalized text, so both ends must fit
+    found = [edit_distance_within(f"{around}{item}{around}", f"{around}{text[a:b]}{around}") for a in edges(start) for b in edges(a + len(item))]
+    return min((d for d in found if d <= most), default=None)
+
+
 class Matcher:
     """Searches texts for (item id, item text) pairs."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        self._items = [(item, t) for item, text in items if len(t := normalize(text)) >= MIN_CHARS]
+        self._items = [(item, t) for item, text in items if (t := normalize(text))]
         self._automaton = None
 
     def __getstate__(self):
@@ -137,6 +150,14 @@ class Matcher:
     def _fewest_edits(item: str, text: str, starts: dict[int, list[int]]) -> int | None:
         length, most = wanted(item)
         best = None
+        if len(item) < WHOLE_BELOW:
+            for start in starts:
+                found = edits_of_whole(item, text, start, most)
+                if found is not None:
+                    best, most = found, found - 1
+                if most < 0:
+                    break
+            return best
         width = (length + 1) // (most + 3)
         order, reach = sorted(starts), most
         for n, start in enumerate(order):
@@ -182,9 +203,10 @@ def item_blocks(benchmark: DataFrame, block_size: int = 50_000, id_col: str = "i
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document and item found in it: id, item_id, edits, n_chars.
 
-    A document holds an item if it has a contiguous half of it. Of these ``n_chars`` characters one in 20 may
+    A document holds an item if it has a contiguous half of it, or all of one under
+    32 characters, as whole words. Of these ``n_chars`` characters one in 20 may
     differ; ``edits`` tells how many do. Null and empty texts hold nothing; items
-    with a null id or text, or under 32 characters, are not searched for. Each copy of a
+    with a null id or text, or without text, are not searched for. Each copy of a
     repeated document row gives rows of its own. Documents are read once for every
     50,000 items.
     """

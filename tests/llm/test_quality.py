@@ -115,6 +115,13 @@ def test_any_half_with_edits_is_a_leak():
             assert ids_found([item], text) == [0]
 
 
+def test_short_items_are_found_whole():
+    items = ["who wrote it?", "name the capital of france", "art"]
+    assert ids_found(items, "So: Who  wrote it? Name the capitol of France.") == [0, 1]
+    assert ids_found(items, "who wrote its name, the capital of francestown, party") == []
+    assert ids_found(items, "rename the capital of france (art)") == [2]
+
+
 def page(k):
     # Made-up pages.
     paragraphs = "".join(f"<p>{prose(k * 50 + i, 30)}. A &amp; b.\n  {prose(k + i, 9)}." for i in range(2 + k % 5))
