@@ -54,7 +54,8 @@ def test_empty_tables(spark, rows):
 
 def test_focus_ranges_leave_out_rows_but_no_match():
     chance = np.random.default_rng(8)
-    vectors = np.floor(chance.normal(size=(2000, 16)) * 100)
+    vectors = chance.normal(size=(2000, 16))
+    vectors = np.floor(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * 1000)  # equally long
     bucket = hard_negatives.Bucket(np.arange(2000), np.zeros(2000), vectors)
     anchor = vectors[3] + chance.integers(-9, 9, 16)
     scores = vectors @ anchor
