@@ -25,8 +25,7 @@ from geomarts.llm.text import row_ranges, utf8
 
 SPACE = "▁"  # how pieces write a space
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_PART_BYTES, _PART_IDS = 4 << 20, 1 << 20
-_LONG_WORD, _CACHED_WORDS, _NEVER = 64, 300_000, float("inf")
+_PART_BYTES, _LONG_WORD, _CACHED_WORDS, _NEVER = 4 << 20, 64, 300_000, float("inf")
 
 
 class RecentWords(dict):
@@ -141,36 +140,21 @@ def pieces_of(model: bytes) -> Pieces:
 
 
 def encoded(model: bytes) -> Callable[[Column], Column]:
-    """A function of a text: its ids, with the model's end id last. A null text
-    counts as empty."""
+    """A function of a text: ``ids``, with the model's end id last, and ``decoded``,
+    the text that the library decodes them to. A null text counts as empty."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, parts = pieces_of(model), []
+        pieces, ids, decoded = pieces_of(model), [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
         for a, b in row_ranges(utf8(texts)[1], _PART_BYTES):
-            found = pieces.encode([t or "" for t in texts[a:b].to_pylist()])
-            parts.append(pa.array([[*ids, pieces.end_id] for ids in found], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            found = [[*x, pieces.end_id] for x in pieces.encode([t or "" for t in texts[a:b].to_pylist()])]
+            ids.append(pa.array(found, pa.list_(pa.int32())))
+            decoded.append(pa.array(pieces.library.decode(found, num_threads=1), pa.string()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
     return encode
 
 
-def decoded(model: bytes) -> Callable[[Column], Column]:
-    """A function of a list of ids: the text that the library decodes them to. Null
-    gives null."""
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        library, parts = pieces_of(model).library, []
-        for a, b in row_ranges(ids.offsets.to_numpy() - ids.offsets[0].as_py(), _PART_IDS):
-            lists = ids[a:b].to_pylist()
-            texts = iter(library.decode([x for x in lists if x is not None], num_threads=1))
-            parts.append(pa.array([None if x is None else next(texts) for x in lists], pa.string()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
-
-    return decode
-
-
 def read_model(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
@@ -180,8 +164,7 @@ def document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Number and hash of every document's ids, and the hash of what they decode to."""
     model = read_model(tokenizer_dir)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    tokens = docs.select("doc_id", encoded(model)(F.col("text")).alias("ids"))
-    texts = tokens.select("doc_id", "ids", decoded(model)(F.col("ids")).alias("text"))
-    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", encoded(model)(F.col("text")).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))

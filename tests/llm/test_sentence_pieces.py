@@ -42,8 +42,7 @@ def test_a_model_that_merges_otherwise_is_refused(model, monkeypatch):
 
 def test_columns(docs, no_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    tokens = docs.select("text", sentence_pieces.encoded(model)(F.col("text")).alias("ids"))
-    rows = tokens.select("*", sentence_pieces.decoded(model)(F.col("ids")).alias("decoded")).collect()
+    rows = docs.select("text", sentence_pieces.encoded(model)(F.col("text")).alias("found")).select("text", "found.*").collect()
     assert len(rows) == 13
     for r in rows:
         assert r.ids == library.encode(r.text or "", add_eos=True)
