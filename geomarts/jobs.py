@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.events import event_flags
-from geomarts.operators import activity, graph, learning, quality, reports, sketches, social, trajectory
+from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, trajectory
 from geomarts.operators import zones as zone_ops
-from geomarts.plans import backfill, marts, refresh
+from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh
 from geomarts.session import checkpoint_root, run_folder
 from geomarts.streaming import feed_jobs
 from geomarts.streaming.runner import path_exists
@@ -29,6 +29,7 @@ from geomarts.sources.cities import (
 )
 from geomarts.sources import events as event_source
 from geomarts.sources.events import FLAT_COLUMNS, date_range_filter, scan_events
+from geomarts.sources.sinks import write_mart, write_mart_single_file
 from geomarts.functions.time import event_time, local_time
 
 # The day the daily jobs are pinned to unless another is given.
@@ -161,9 +162,16 @@ def home_city(spark: SparkSession, base: str) -> DataFrame:
 
 # --- marts -----------------------------------------------------------------------
 
-def user_mart(spark: SparkSession, base: str) -> DataFrame:
-    """User geo profile over all dates."""
-    return marts.user_mart(_flat(spark, base), _zones(spark, base))
+def _written(spark: SparkSession, mart: DataFrame, name: str, out_dir: str | None, write=write_mart_single_file) -> DataFrame:
+    """Replace a mart's folder under ``out_dir``, or a fresh one, and read it back."""
+    path = f"{out_dir.rstrip('/') if out_dir else run_folder(spark, 'marts')}/{name}"
+    write(mart, path)
+    return spark.read.parquet(path)
+
+
+def user_mart(spark: SparkSession, base: str, start=None, end=None, min_home_days: int = 27, out_dir: str | None = None) -> DataFrame:
+    """Write the user geo profile over dates in [start, end] to ``out_dir``/user_mart."""
+    return _written(spark, marts.user_mart(_flat(spark, base), _zones(spark, base), start, end, min_home_days), "user_mart", out_dir)
 
 
 def user_mart_for_day(spark: SparkSession, base: str, day=DEFAULT_DAY) -> DataFrame:
@@ -171,9 +179,9 @@ def user_mart_for_day(spark: SparkSession, base: str, day=DEFAULT_DAY) -> DataFr
     return marts.user_mart(_flat(spark, base), _zones(spark, base), day, day)
 
 
-def zone_mart(spark: SparkSession, base: str) -> DataFrame:
-    """Weekly and monthly zone activity over all dates."""
-    return marts.zone_mart(_flat(spark, base), _zones(spark, base))
+def zone_mart(spark: SparkSession, base: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
+    """Write weekly and monthly zone activity over dates in [start, end] to ``out_dir``/zone_mart."""
+    return _written(spark, marts.zone_mart(_flat(spark, base), _zones(spark, base), start, end), "zone_mart", out_dir)
 
 
 def zone_mart_collapsed(spark: SparkSession, base: str) -> DataFrame:
@@ -186,9 +194,9 @@ def zone_mart_for_day(spark: SparkSession, base: str, day=DEFAULT_DAY) -> DataFr
     return marts.zone_mart(_flat(spark, base), _zones(spark, base), day, day)
 
 
-def friend_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    """Nearby strangers who share a channel, over all history."""
-    return marts.friend_recommendations(_flat(spark, base), _zones(spark, base))
+def friend_recommendations(spark: SparkSession, base: str, radius_km: float = 1.0, out_dir: str | None = None) -> DataFrame:
+    """Write nearby strangers who share a channel, over all history, to ``out_dir``/recommendation_mart."""
+    return _written(spark, marts.friend_recommendations(_flat(spark, base), _zones(spark, base), radius_km), "recommendation_mart", out_dir, write_mart)
 
 
 def friend_recommendations_capital_zones(spark: SparkSession, base: str) -> DataFrame:
@@ -254,6 +262,16 @@ def nearby_user_pairs(spark: SparkSession, base: str, radius_km: float = 1.0) ->
     return social.nearby_pairs(pos, radius_km).select("user_left", "user_right", "distance_km")
 
 
+def locate_every_event(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Every event with its own position, else its actor's last one before it."""
+    return placing.locate_every_event(_flat(spark, base), _zones(spark, base), start, end)
+
+
+def user_encounters(spark: SparkSession, base: str, radius_km: float = 1.0, minutes: int = 15, start=None, end=None) -> DataFrame:
+    """Pairs of users who wrote from the same place at the same time."""
+    return encounters.user_encounters(_flat(spark, base), radius_km, minutes, start, end)
+
+
 # --- data quality ------------------------------------------------------------------
 
 def event_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -569,18 +587,38 @@ def stream_hourly_zone_counts_watermarked(spark: SparkSession, base: str, work_d
 
 # --- batch jobs that write -----------------------------------------------------------------
 
-def refresh_marts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild and write the three marts into a fresh output folder; row counts."""
+def refresh_marts(spark: SparkSession, base: str, out_dir: str | None = None, start=None, end=None,
+                  events: str | None = None, cities: str | None = None) -> DataFrame:
+    """Rebuild the three marts and replace their folders under ``out_dir``; row counts.
 
-    return refresh.refresh_marts(spark, events_path(base), cities_path(base), _work(spark, "refresh_marts", work_dir))
+    ``events`` and ``cities`` are paths, by default those in the folder ``base``.
+    """
+    return refresh.refresh_marts(spark, events or events_path(base), cities or cities_path(base), _work(spark, "refresh_marts", out_dir), start, end)
 
 
-def daily_snapshot_backfill(spark: SparkSession, base: str, days: int = 3, work_dir: str | None = None) -> DataFrame:
-    """Backfill user and zone mart snapshots for the last ``days`` dates of the log."""
+def daily_snapshot_backfill(spark: SparkSession, base: str, first_day: dt.date | None = None, last_day: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Backfill user and zone mart snapshots from ``first_day`` to ``last_day``, by
+    default the last three dates of the log."""
+    last_day = last_day or _last_day(spark, base)
+    return backfill.daily_snapshot_backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill", out_dir),
+                                            first_day or last_day - dt.timedelta(days=2), last_day)
 
-    last = scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
-    first = last - dt.timedelta(days=days - 1)
-    return backfill.daily_snapshot_backfill(spark, events_path(base), cities_path(base), _work(spark, "daily_snapshot_backfill", work_dir), first, last)
+
+def _last_day(spark: SparkSession, base: str) -> dt.date:
+    return scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
+
+
+def publish_mart_versions(spark: SparkSession, base: str, out_dir: str | None = None, end: dt.date | None = None, previous: dt.date | None = None) -> DataFrame:
+    """Publish all marts as of ``previous`` (by default a week earlier), then as of
+    ``end`` (the log's last date), and count what changed."""
+    end = end or _last_day(spark, base)
+    return mart_versions.publish_mart_versions(spark, events_path(base), cities_path(base), _work(spark, "mart_versions", out_dir),
+                                               end, previous or end - dt.timedelta(days=7))
+
+
+def compact_event_log(spark: SparkSession, base: str, out_dir: str | None = None, start=None, end=None) -> DataFrame:
+    """Rewrite the log without repeated rows, in few files per date; rows before and after."""
+    return log_rewrites.compact_event_log(spark, events_path(base), _work(spark, "compact_event_log", out_dir), start, end)
 
 
 def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:

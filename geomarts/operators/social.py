@@ -190,7 +190,7 @@ def _grid_join(lpos: DataFrame, rpos: DataFrame, radius_km: float, block_size: i
         F.col("lon").alias("r_lon"),
         F.col("__home").alias("__cube"),
     )
-    left, right, keys = _salt_hot_cubes(left, right, block_size)
+    left, right, keys = salt_hot_cubes(left, right, block_size)
     dist = haversine_km("l_lat", "l_lon", "r_lat", "r_lon")
     return (
         left.join(right, keys)
@@ -227,8 +227,10 @@ def nearby_pairs(
     return _grid_join(pos, pos, radius_km, block_size, carry).where(F.col("user_left") < F.col("user_right"))
 
 
-def _salt_hot_cubes(left: DataFrame, right: DataFrame, block_size: int):
-    """Attach salt columns to both sides of the cube join for crowded cubes."""
+def salt_hot_cubes(left: DataFrame, right: DataFrame, block_size: int, left_id: str = "user_left", right_id: str = "user_right"):
+    """Attach salt columns to both sides of the cube join for crowded cubes.
+
+    The ids spread a cube's rows over its salts."""
     hot = (
         right.groupBy("__cube")
         .agg(F.count(F.lit(1)).alias("__n"))
@@ -250,8 +252,8 @@ def _salt_hot_cubes(left: DataFrame, right: DataFrame, block_size: int):
         )
 
     return (
-        salted(left, "user_left", "__sa", "__sb"),
-        salted(right, "user_right", "__sb", "__sa"),
+        salted(left, left_id, "__sa", "__sb"),
+        salted(right, right_id, "__sb", "__sa"),
         ["__cube", "__sa", "__sb"],
     )
 

@@ -1,6 +1,7 @@
 """Physical plans: pushdown, no Python evaluation, no event-side shuffle for zones."""
 
 from geomarts import jobs
+from geomarts.plans import marts
 
 
 def plan(df):
@@ -13,8 +14,9 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 
 
 def test_marts_run_without_python(spark, sf001):
-    for fn in (jobs.user_mart, jobs.zone_mart, jobs.friend_recommendations, jobs.nearest_zone):
-        p = plan(fn(spark, sf001))
+    flat, zones = jobs._flat(spark, sf001), jobs._zones(spark, sf001)
+    for df in (marts.user_mart(flat, zones), marts.zone_mart(flat, zones), marts.friend_recommendations(flat, zones), jobs.nearest_zone(spark, sf001)):
+        p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "MapInPandas" not in p
 
 

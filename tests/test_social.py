@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geomarts import jobs
 from geomarts.operators import social
+from geomarts.plans import marts
 from oracle import duck, reference_sql, rows_of_duck, rows_of_spark
 
 
@@ -65,7 +66,8 @@ def test_recommendations_are_strangers_within_radius(spark, sf001):
 
 
 def test_no_cartesian_product_in_recommendations(spark, sf001):
-    plan = jobs.friend_recommendations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    recommended = marts.friend_recommendations(jobs._flat(spark, sf001), jobs._zones(spark, sf001))
+    plan = recommended._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
