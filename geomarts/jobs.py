@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.events import event_flags
-from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, trajectory
+from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory
 from geomarts.operators import zones as zone_ops
 from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh
 from geomarts.session import checkpoint_root, run_folder
@@ -272,6 +272,12 @@ def user_encounters(spark: SparkSession, base: str, radius_km: float = 1.0, minu
     return encounters.user_encounters(_flat(spark, base), radius_km, minutes, start, end)
 
 
+def channel_recommendations(spark: SparkSession, base: str, k: int = 5, radius_km: float = 1.0) -> DataFrame:
+    """The channels that most people near each user follow and they don't."""
+    flat = _flat(spark, base)
+    return suggestions.channel_recommendations(social.last_positions(flat), social.subscriptions(flat), k, radius_km)
+
+
 # --- data quality ------------------------------------------------------------------
 
 def event_quality_report(spark: SparkSession, base: str) -> DataFrame:

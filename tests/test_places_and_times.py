@@ -6,7 +6,7 @@ import math
 import random
 
 from geomarts import jobs
-from geomarts.operators import encounters, placing
+from geomarts.operators import encounters, placing, suggestions
 
 FLAT = "message_from long, message_ts timestamp_ntz, datetime timestamp_ntz, lat double, lon double, date date"
 
@@ -64,3 +64,24 @@ def test_meetings_equal_comparing_every_two_messages(spark):
         got = encounters.user_encounters(spark.createDataFrame([*rows, rows[0]], FLAT), block_size=block_size).collect()
         assert {(r.user_left, r.user_right): (r.first_met, r.last_met, r.days) for r in got} == want
         assert len(got) == len(want)
+
+
+def test_channel_suggestions_equal_counting_each_neighbour(spark):
+    chance = random.Random(3)
+    centres = [(-33.87, 151.21), (0.0, 179.9995), (89.9995, 10.0), (50.0, 8.0)]
+    spread = [0.0, 0.0001, 0.004, 0.01]  # the last centre is the widest; the first a single spot
+    people = [(u, centres[u % 4][0] + chance.uniform(-1, 0.04) * spread[u % 4], centres[u % 4][1] + chance.uniform(-1, 0.04) * spread[u % 4]) for u in range(400)]
+    subs = sorted({(u, int(chance.paretovariate(0.8)) % 60) for u in range(420) if u % 9 for _ in range(u % 12)})
+    follows = {u: {c for v, c in subs if v == u} for u in range(420)}
+    want = set()
+    for u, *here in people:
+        counts = {}
+        for v, *there in people:
+            if u != v and _km(here, there) <= 1.0:
+                for c in follows[v] - follows[u]:
+                    counts[c] = counts.get(c, 0) + 1
+        want |= {(u, rank, c, n) for rank, (c, n) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:5], 1)}
+    got = suggestions.channel_recommendations(spark.createDataFrame(people, "user_id long, lat double, lon double"),
+                                              spark.createDataFrame(subs, "user_id long, channel_id long")).collect()
+    assert {tuple(r) for r in got} == want
+    assert len(got) == len(want)
