@@ -31,7 +31,7 @@ NONE, MAIN, MIXED = range(3)
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-_HIDDEN = frozenset("script style noscript template textarea select button iframe object canvas svg math title".split())
+_HIDDEN = frozenset("script style noscript template textarea select button iframe object canvas svg title annotation annotation-xml".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of the key's kind ends where one of the values' kinds starts.
 _ENDS = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -57,15 +57,22 @@ _SENTENCE_MARKS = re.compile(r"[.,;:!?]")
 class _Page(HTMLParser):
     """Block elements in page order, each with the blocks of text right in it."""
 
-    def __init__(self, html: str | None):
+    def __init__(self, html: str | None, unclosed: frozenset[str] = frozenset()):
+        """Elements of the kinds in ``unclosed`` hide nothing beyond the next block."""
         super().__init__(convert_charrefs=True)
         # One entry for each element; element 0 stands for the page.
         self.parent, self.depth, self.last, self.flags, self.marks = [0], [0], [0], [0], [""]
         self.texts: list[tuple[int, str, int]] = []  # element, text, characters in links
         self._open, self._tags, self._buffer = [0], [""], []
-        self._hidden, self._link, self._linked = 0, False, 0
+        self._hidden: list[tuple[str, int]] = []  # open hidden elements, and how many blocks were open around each
+        self._unclosed, self._left_open = unclosed, set()
+        self._link, self._linked = False, 0
         self.feed(html or "")
         self.close()
+        self._left_open |= {tag for tag, _ in self._hidden}
+        if self._left_open - unclosed:  # known only now
+            self.__init__(html, unclosed | self._left_open)
+            return
         self._flush()
         while self._open:
             self._end()
@@ -83,13 +90,15 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _HIDDEN:
-            self._hidden += 1
+            self._hidden.append((tag, len(self._tags)))
         elif tag == "a":
             self._link = True
         elif tag == "br":
             self._buffer.append(" ")
         elif tag in _BLOCKS:
             self._flush()
+            while self._hidden and self._hidden[-1][0] in self._unclosed:
+                self._hidden.pop()
             while tag in _ENDS.get(self._tags[-1], ()):
                 self._end()
             if tag in _VOID:
@@ -115,7 +124,8 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _HIDDEN:
-            self._hidden = max(0, self._hidden - 1)
+            while any(tag == t for t, _ in self._hidden) and self._hidden.pop()[0] != tag:
+                pass
         elif tag == "a":
             self._link = False
         elif tag in _BLOCKS and tag in self._tags:
@@ -123,6 +133,8 @@ class _Page(HTMLParser):
             while self._tags[-1] != tag:
                 self._end()
             self._end()
+            while self._hidden and self._hidden[-1][1] > len(self._tags):
+                self._left_open.add(self._hidden.pop()[0])  # the element around it has ended
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
@@ -235,10 +247,11 @@ def _true_kinds(page: _Page) -> np.ndarray:
     return np.where((main > 0) & (other > 0), MIXED, np.where(main > 0, MAIN, NONE))
 
 
-def learn(pages: DataFrame, max_pages: int = 400, html_col: str = "html", seed: int = 7) -> Trees:
-    """Train on about ``max_pages`` random pages of those that mark their article,
-    each as it is and in two variants. Without any such page, nothing is main text."""
-    marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article") & (F.length("html") < 100_000))
+def learn(pages: DataFrame, max_pages: int = 400, max_chars: int = 100_000, html_col: str = "html", seed: int = 7) -> Trees:
+    """Train on about ``max_pages`` random pages of those that mark their article and
+    have fewer than ``max_chars`` characters, each as it is and in two variants.
+    Without any such page, nothing is main text."""
+    marked = pages.select(F.col(html_col).alias("html")).where(F.col("html").contains("<article") & (F.length("html") < max_chars))
     chance = random.Random(seed)
     sample = [r["html"] for r in about(marked, max_pages, "html").orderBy(F.xxhash64("html")).collect()]
     parsed = [_Page(h) for html in sample for h in (html, vary(html, chance), vary(html, chance))]
@@ -264,6 +277,7 @@ def extract(pages: DataFrame, trees: Trees, keep: tuple[str, ...] = ("page_id",
     """One row per page: the columns in ``keep``, text and n_chars.
 
     ``text`` is empty for a null or empty page and for one without main text.
+    Repeated rows give the same text each; long pages are read whole.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -156,3 +156,16 @@ def test_odd_pages(spark):
         got = html_text.extract(pages, html_text.learn(sample)).collect()
         assert [r.n_chars for r in got] == [len(r.text) for r in got]
         assert not any(r.text for r in got if r.page_id in (0, 1, 4, 5))
+
+
+def test_unclosed_elements_hide_no_article(spark):
+    trees = html_text.learn(spark.createDataFrame([(page(k),) for k in range(80)], "html string"))
+    plain = page(200)
+    want, = html_text.main_text([plain], trees)
+    for tag in ("button", "select", "canvas", "noscript"):
+        in_menu = plain.replace("<nav>", f"<nav><{tag}>Menu")
+        in_body = plain.replace("<article>", f"<{tag}>Open<article>")
+        closed_late = in_menu.replace("</body>", f"</{tag}></body>")
+        assert html_text.main_text([in_menu, in_body, closed_late], trees) == [want] * 3
+    formula = plain.replace("A &amp; b", "so <math><mi>x</mi><annotation>tex</annotation></math> holds", 1)
+    assert html_text.main_text([formula], trees) == [want.replace("A & b", "so x holds", 1)]
