@@ -28,12 +28,13 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     folder = run_folder(spark, "rows_with_keys")
     # Ids can be null or shared by different texts, so each row gets a key of its
     # own. It is written, as it could differ if it were computed again.
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    rows = docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row"))
+    rows.write.option("compression", "zstd").parquet(folder)
     keyed = spark.read.parquet(folder)
-    groups = similar_texts.similar_groups(keyed, width=5, percent=80, id_col="row_key")
+    groups = similar_texts.similar_groups(keyed.select("row_key", "row.text"), width=5, percent=80, id_col="row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select(docs.columns)
+    kept = groups.join(keyed.select("row_key", "row.doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
