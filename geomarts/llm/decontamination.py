@@ -1,10 +1,11 @@
 """Find benchmark items that leaked into documents, whole or in part.
 
 An item is found where a document holds a contiguous half of it, up to a few
-edits. Items are cut into pieces so short that two in any half stay unchanged. An
-automaton of all pieces finds these in one pass over a text, and from each the
-match is extended to both sides, as far as the edits reach. Items of a few words
-are only found whole. Case and runs of white space don't count.
+edits. Every half holds one more whole piece of its item than edits are allowed, so
+one piece at least stays unchanged. An automaton of all pieces finds these in one pass
+over a text. From each, the match is extended to both sides to tell which half of the
+item it could be, and Myers' bit-parallel distance verifies that half. Items of a few
+words are only found whole. Case and runs of white space don't count.
 """
 
 from __future__ import annotations
@@ -32,15 +33,16 @@ def wanted(item: str) -> tuple[int, int]:
 
 
 def pieces(item: str) -> Iterator[tuple[int, str]]:
-    """Offset and text of an item's pieces, all of the same length. Of those in any
-    half, two more than edits are allowed; of a short item, one more."""
+    """Offset and text of an item's pieces, all of the same length. Any half, or a
+    short item, holds one more of them than edits are allowed."""
     length, edits = wanted(item)
-    width = length // (edits + 1) if len(item) < WHOLE_BELOW else (length + 1) // (edits + 3)
+    width = length // (edits + 1) if len(item) < WHOLE_BELOW else (length + 1) // (edits + 2)
     return ((a, item[a : a + width]) for a in range(0, len(item) - width + 1, width)) if item else iter(())
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
-    """Fewest edits that turn ``pattern`` into some substring of ``text``."""
+    """Fewest edits that turn ``pattern`` into some substring of ``text``, by Myers'
+    bit-parallel algorithm."""
     masks: dict[str, int] = {}
     for i, c in enumerate(pattern):
         masks[c] = masks.get(c, 0) | 1 << i
@@ -78,7 +80,8 @@ def reaches(pattern: str, text: str) -> Iterator[int]:
 
 def edits_of_half(item: str, offset: int, text: str, start: int, most: int) -> int | None:
     """Fewest edits, up to ``most``, with which the text holds a half of the item
-    that goes over ``offset``, which is at ``start`` in the text."""
+    that goes over ``offset``, which is at ``start`` in the text. The extension finds
+    which half that is, and its distance is then computed."""
     length, _ = wanted(item)
     far = length + most
     left = reaches(item[max(0, offset - length) : offset][::-1], text[max(0, start - far) : start][::-1])
@@ -87,8 +90,11 @@ def edits_of_half(item: str, offset: int, text: str, start: int, most: int) -> i
     for edits in range(most + 1):
         before.append(next(left))
         behind.append(next(right))
-        if max(a + b for a, b in zip(before, reversed(behind), strict=True)) >= length:
-            return edits
+        reached, to_left = max((a + b, a) for a, b in zip(before, reversed(behind), strict=True))
+        if reached >= length:
+            half, first = item[offset - to_left :][:length], start - to_left
+            found = edit_distance_within(half, text[max(0, first - most) : first + length + most])
+            return found if found <= most else None
     return None
 
 
@@ -158,13 +164,8 @@ class Matcher:
                 if most < 0:
                     break
             return best
-        width = (length + 1) // (most + 3)
-        order, reach = sorted(starts), most
-        for n, start in enumerate(order):
-            offsets = starts[start]
-            near = n and start - order[n - 1] <= reach or n + 1 < len(order) and order[n + 1] - start <= reach
-            if len(offsets) < 2 and not near:
-                continue
+        width = (length + 1) // (most + 2)
+        for start, offsets in sorted(starts.items()):
             for last, offset in zip([-width - 1, *offsets], offsets, strict=False):
                 if offset == last + width:
                     continue  # the match from the piece before goes over this one
