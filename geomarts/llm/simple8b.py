@@ -16,49 +16,54 @@ BLOCK = 128
 COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 ESCAPE = 0
 _COUNT_OF = np.array([1, *COUNTS])
+#: The first integer too large for each selector, densest selector first.
+_TOO_LARGE = np.array([1 << 60 // count for count in COUNTS[::-1]], np.uint64)
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, the number of words of each block, and the escaped integers."""
     blocks = -(-len(values) // BLOCK)
+    # Zeros after a block let its last word be as dense as any.
     padded = np.zeros((blocks, BLOCK + COUNTS[-1]), np.uint64)
     last = np.zeros(blocks * BLOCK, np.uint64)
     last[: len(values)] = values
     padded[:, :BLOCK] = last.reshape(blocks, BLOCK)
-    large = padded >> np.uint64(60) > 0
-    escaped = padded[large]
-    padded[large] = np.arange(len(escaped), dtype=np.uint64)
+    # The densest selector for each integer alone; 0 where it has to be escaped.
+    alone = (len(COUNTS) - np.searchsorted(_TOO_LARGE, padded, side="right")).astype(np.int8)
+    escaped = padded[alone == ESCAPE]
+    padded[alone == ESCAPE] = np.arange(len(escaped), dtype=np.uint64)
 
-    size = np.full(blocks, BLOCK)
-    if blocks:
-        size[-1] = len(values) - (blocks - 1) * BLOCK
-    words, used, at = np.zeros((blocks, BLOCK), np.uint64), np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-    while len(open_ := np.flatnonzero(at < size)):
-        start = at[open_]
-        chosen = np.full(len(open_), 1)
-        fits = np.flatnonzero(~large[open_, start])
-        most = padded[open_[fits], start[fits]]
-        seen = 1
-        for selector, count in enumerate(COUNTS[1:], 2):  # a denser selector fits only where the last one did
-            for k in range(seen, count):
-                # An integer to be escaped never shares a word.
-                most = np.maximum(most, np.where(large[open_[fits], start[fits] + k], np.uint64(1 << 60), padded[open_[fits], start[fits] + k]))
-            seen = count
-            ok = most < np.uint64(1 << 60 // count)
-            fits, most = fits[ok], most[ok]
-            if not len(fits):
-                break
-            chosen[fits] = selector
-        for selector in np.unique(chosen):
-            rows = chosen == selector
-            block, first, count = open_[rows], start[rows], COUNTS[selector - 1]
-            word = np.where(large[block, first], np.uint64(ESCAPE), np.uint64(selector))
-            for k in range(count):
-                word |= padded[block, first + k] << np.uint64(4 + k * (60 // count))
-            words[block, used[block]] = word
-            used[block] += 1
-            at[block] += count
-    return words[np.arange(BLOCK) < used[:, None]], used, escaped
+    # The densest selector for a word that starts at each integer.
+    densest, least, seen = np.minimum(alone[:, :BLOCK], 1), alone[:, :BLOCK].copy(), 1
+    for selector, count in enumerate(COUNTS[1:], 2):
+        for k in range(seen, count):
+            np.minimum(least, alone[:, k : k + BLOCK], out=least)
+        seen = count
+        if not (fits := least >= selector).any():
+            break
+        densest[fits] = selector
+
+    # All blocks are walked at once, a word at a time.
+    size = np.minimum(len(values) - np.arange(blocks) * BLOCK, BLOCK)
+    every, at = np.arange(blocks), np.zeros(blocks, np.int64)
+    starts = np.full((BLOCK, blocks), -1)
+    for word in range(BLOCK):
+        live = at < size
+        if not live.any():
+            break
+        starts[word, live] = at[live]
+        at += np.where(live, _COUNT_OF[densest[every, np.minimum(at, BLOCK - 1)]], 0)
+    block, word = np.nonzero(starts.T >= 0)
+    start = starts[word, block]
+    chosen = densest[block, start]
+    words, flat, first = chosen.astype(np.uint64), padded.reshape(-1), block * padded.shape[1] + start
+    for selector in np.unique(chosen):
+        rows, count = np.flatnonzero(chosen == selector), _COUNT_OF[selector]
+        packed = words[rows]
+        for k in range(count):
+            packed |= flat[first[rows] + k] << np.uint64(4 + k * (60 // count))
+        words[rows] = packed
+    return words, np.bincount(block, minlength=blocks), escaped
 
 
 def unpack(words: np.ndarray, used: np.ndarray, escaped: np.ndarray, n: int) -> np.ndarray:

@@ -27,7 +27,7 @@ from geomarts.llm.wordwise import WordwiseEncoder
 from geomarts.session import run_folder
 
 END_ID = 2
-_ROW_BYTES = 2 << 20
+_ROW_BYTES, _WORDS_AT_ONCE = 2 << 20, 100
 _FIELDS = "part int, first long, doc_ids array<long>, lengths array<int>, words binary, used binary, escaped array<long>"
 _ENCODERS: dict[int, WordwiseEncoder] = {}
 
@@ -40,11 +40,22 @@ def _encoder(tokenizer_json: str) -> WordwiseEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
+        # A token of a byte-level vocabulary has one character for each byte.
+        token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(max(tokenizer.get_vocab().values()) + 1)])
 
         def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            return np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum())), lengths
+            # Words are tokenized many at a time. A text's first word lacks the space that keeps it apart.
+            groups, run = [], []
+            for word in words:
+                if run and (word[:1] != " " or len(run) == _WORDS_AT_ONCE):
+                    groups.append("".join(run))
+                    run = []
+                run.append(word)
+            groups.append("".join(run))
+            ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+            ids = np.concatenate(ids)
+            ends = np.cumsum([len(w.encode()) for w in words])
+            return ids, np.diff(np.searchsorted(np.cumsum(token_bytes[ids]), ends, side="right"), prepend=0)
 
         _ENCODERS[key] = WordwiseEncoder(encode)
     return _ENCODERS[key]

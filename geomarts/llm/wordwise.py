@@ -32,13 +32,21 @@ class WordwiseEncoder:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 800_000):
         self._encode, self._max_words = encode, max_words
-        self._forget()
-
-    def _forget(self) -> None:
         # A text's first word is keyed as a 1-tuple; the others lack their space.
         self._index: defaultdict = defaultdict()
         self._index.default_factory = self._index.__len__
         self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep only words seen more than once since the last time, half the table at most."""
+        again = np.flatnonzero(self._uses > 1)
+        kept = np.sort(again[np.argsort(-self._uses[again], kind="stable")[: self._max_words // 2]])
+        self._ids, self._starts = take(self._ids, self._starts, kept)
+        words = list(self._index)
+        self._index.clear()
+        self._index.update(zip([words[k] for k in kept.tolist()], range(len(kept)), strict=True))
+        self._uses = np.zeros(len(kept), np.int64)
 
     def _learn(self) -> None:
         known = len(self._starts) - 1
@@ -60,6 +68,10 @@ class WordwiseEncoder:
             parts[0] = (parts[0],)
             found.append(np.fromiter(map(self._index.__getitem__, parts), np.int32, len(parts)))
         self._learn()
+        if found:
+            uses = np.bincount(np.concatenate(found), minlength=len(self._index))
+            uses[: len(self._uses)] += self._uses
+            self._uses = uses
         return found
 
     def ids(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
