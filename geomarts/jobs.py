@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.events import event_flags
-from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory
+from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory, triangles
 from geomarts.operators import zones as zone_ops
 from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh
 from geomarts.session import checkpoint_root, run_folder
@@ -379,6 +379,11 @@ def contact_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.contact_components(social.contacts(_flat(spark, base)))
 
 
+def contact_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """Common contacts of every pair of contacts."""
+    return triangles.contact_triangles(social.contacts(_flat(spark, base)))
+
+
 def user_travel_distance(spark: SparkSession, base: str) -> DataFrame:
     """Total and longest great-circle leg per user."""
     return trajectory.travel_distance(trajectory.user_points(_flat(spark, base), _zones(spark, base)))
@@ -448,6 +453,11 @@ def zone_weekly_user_sketches(spark: SparkSession, base: str, out_dir: str | Non
     return sketches.zone_user_sketches(zone_ops.nearest_zone(flat, _zones(spark, base)), out_dir or run_folder(spark, "zone_user_sketches"))
 
 
+def returning_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Users of each zone active in both, or only one, of every two weeks."""
+    return sketches.returning_users(_zoned(spark, base).select("zone_id", "date", "actor"), out_dir or run_folder(spark, "returning_users"))
+
+
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per day."""
 
@@ -610,6 +620,11 @@ def daily_snapshot_backfill(spark: SparkSession, base: str, first_day: dt.date |
                                             first_day or last_day - dt.timedelta(days=2), last_day)
 
 
+def event_log_by_place(spark: SparkSession, base: str, out_dir: str | None = None, start=None, end=None) -> DataFrame:
+    """Rewrite the log laid out by place, and index what lies where."""
+    return log_rewrites.event_log_by_place(spark, events_path(base), _work(spark, "event_log_by_place", out_dir), start, end)
+
+
 def _last_day(spark: SparkSession, base: str) -> dt.date:
     return scan_events(spark, events_path(base)).agg(F.max("date")).first()[0]
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.functions.time import week_start
+
 # log2 of HLL buckets: relative standard error ~ 1.04 / sqrt(2^14) = 0.8%.
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / QUANTILE_ACCURACY.
@@ -95,3 +97,27 @@ def approx_top_channels(flat: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("count_estimate") >= F.lit(min_share) * total).select(
         "channel_id", "count_estimate", (F.col("count_estimate") / total).alias("share_estimate")
     )
+
+
+#: Exact up to 2**15 users; beyond, one standard error is about 0.6 % of the users of both weeks.
+_RETURNING_LOG_SIZE = 15
+
+
+def returning_users(zoned: DataFrame, out_dir: str) -> DataFrame:
+    """For every two weeks of a zone, about how many users were active in both
+    (returned), only the earlier (lapsed) or only the later (gained).
+
+    ``zoned`` has the columns zone_id, date and actor. One theta sketch per zone and
+    week is written to ``out_dir``; every pair of weeks is answered from these.
+    """
+    weeks = zoned.where("actor is not null").groupBy("zone_id", week_start("date").alias("week")).agg(F.theta_sketch_agg("actor", _RETURNING_LOG_SIZE).alias("users"))
+    weeks.write.mode("overwrite").parquet(out_dir)
+    weeks = zoned.sparkSession.read.parquet(out_dir)
+    earlier, later = weeks.toDF("zone_id", "earlier_week", "before"), weeks.toDF("zone_id", "later_week", "after")
+    both = earlier.join(later, "zone_id").where("earlier_week < later_week")
+
+    def users(sketch):
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return both.select("zone_id", "earlier_week", "later_week", users(F.theta_intersection("before", "after")).alias("returned"),
+                       users(F.theta_difference("before", "after")).alias("lapsed"), users(F.theta_difference("after", "before")).alias("gained"))

@@ -82,3 +82,17 @@ def test_marts_replace_their_folder(spark, sf001, tmp_path):
     assert jobs.zone_mart(spark, sf001, day, day, out_dir=out).count() == jobs.zone_mart_for_day(spark, sf001, day).count()
     jobs.refresh_marts(spark, "", out, day, day, events=jobs.events_path(sf001), cities=jobs.cities_path(sf001))
     assert sorted(d for d in os.listdir(out)) == ["recommendation_mart", "user_mart", "zone_mart"]
+
+
+def test_a_map_window_skips_most_files(spark, sf001, tmp_path):
+    out = str(tmp_path / "log")
+    index = log_rewrites.event_log_by_place(spark, jobs.events_path(sf001), out, files=40)
+    log, new = scan_events(spark, jobs.events_path(sf001)), spark.read.parquet(versions.current_version(spark, out))
+    assert new.schema == log.schema
+    assert new.exceptAll(log).count() == log.exceptAll(new).count() == 0
+    busiest = index.where("cell_lat is not null").orderBy(F.desc("rows")).first()
+    low = {c: busiest[f"cell_{c}"] * log_rewrites.CELL_DEGREES for c in ("lat", "lon")}
+    ranges = new.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{n}_{c}") for c in low for n, f in (("min", F.min), ("max", F.max))]).collect()
+    touched = [r for r in ranges if all(r[f"min_{c}"] is not None and r[f"min_{c}"] < low[c] + 0.02 and r[f"max_{c}"] >= low[c] for c in low)]
+    assert len(ranges) == 40
+    assert 0 < len(touched) <= 12
