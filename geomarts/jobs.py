@@ -389,6 +389,12 @@ def user_travel_distance(spark: SparkSession, base: str) -> DataFrame:
     return trajectory.travel_distance(trajectory.user_points(_flat(spark, base), _zones(spark, base)))
 
 
+def impossible_travel(spark: SparkSession, base: str, max_kmh: float = 1000, min_km: float = 50, start=None, end=None) -> DataFrame:
+    """Accounts that moved faster than one person can; positions at (0, 0) are missing ones."""
+    flat = _flat(spark, base).where("lat != 0 or lon != 0")
+    return trajectory.impossible_jumps(trajectory.user_points(flat, _zones(spark, base), start, end), max_kmh, min_km)
+
+
 def zone_reaction_mix(spark: SparkSession, base: str) -> DataFrame:
     """Monthly mix of reaction types per zone."""
 
@@ -555,6 +561,12 @@ def stream_new_contacts(spark: SparkSession, base: str, work_dir: str | None = N
     return feed_jobs.stream_new_contacts(spark, feed_path(base), events_path(base), _work(spark, "stream_new_contacts", work_dir))
 
 
+def stream_contact_components(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Connected groups of contacts kept current as feed messages join them."""
+
+    return feed_jobs.stream_contact_components(spark, feed_path(base), events_path(base), _work(spark, "stream_contact_components", work_dir))
+
+
 def stream_late_arrivals(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Feed records arriving more than a day after their event time."""
 

@@ -82,6 +82,24 @@ def contact_components(cont: DataFrame) -> DataFrame:
     return comp.join(sizes, "component_id").select("user_id", "component_id", "size")
 
 
+def merge_groups(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``groups`` that new contacts change, and those of users new to it.
+
+    ``groups`` is a result of ``contact_components``; ``pairs`` holds distinct contacts
+    u1 < u2. Only groups that a new contact joins to another are looked at, each as a
+    single node, so the cost depends on the new contacts, not on all earlier ones.
+    """
+    ends = pairs.select(F.explode(F.array("u1", "u2")).alias("user_id")).distinct()
+    found = materialize(ends.join(groups, "user_id", "left").select(
+        "user_id", F.coalesce("component_id", "user_id").alias("node"), F.coalesce("size", F.lit(1)).alias("size"), F.col("size").isNull().alias("new")))
+    node = found.select("user_id", "node")
+    links = pairs.join(node.toDF("u1", "src"), "u1").join(node.toDF("u2", "dst"), "u2").where("src != dst").select("src", "dst").distinct()
+    joined = connected_components(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    sizes = found.select("node", "size").distinct().join(joined, "node").groupBy("component_id").agg(F.sum("size").cast("long").alias("size"))
+    members = groups.select("user_id", F.col("component_id").alias("node")).unionByName(found.where("new").select("user_id", "node"))
+    return members.join(joined.join(sizes, "component_id"), "node").select("user_id", "component_id", "size")
+
+
 def friends_of_friends(cont: DataFrame, hub_limit: int = 500) -> DataFrame:
     """Non-contact pairs with common contacts, counting the shared contacts.
 

@@ -275,3 +275,18 @@ def travel_distance(points: DataFrame) -> DataFrame:
         (F.sum("d") + F.coalesce(F.sum("bleg"), F.lit(0.0))).alias("distance_km"),
         F.greatest(F.max("m"), F.coalesce(F.max("bleg"), F.lit(0.0))).alias("max_leg_km"),
     )
+
+
+def impossible_jumps(points: DataFrame, max_kmh: float = 1000, min_km: float = 50) -> DataFrame:
+    """Consecutive points of a user that are at least ``min_km`` apart and would need
+    more than ``max_kmh``: one account used from several places, or wrong positions.
+
+    Columns: user_id, to_time, from_time, from_city, to_city, distance_km, kmh.
+    """
+    rows = points.withColumn("point", F.struct("t", "lat", "lon", "city"))
+    moves = previous_value(rows, "user_id", ["t"], "point").where("prev_point is not null")
+    hours = F.timestamp_diff("MICROSECOND", F.col("prev_point.t"), F.col("t")) / F.lit(3.6e9)
+    far = moves.withColumn("distance_km", haversine_km("prev_point.lat", "prev_point.lon", "lat", "lon")).withColumn("kmh", F.col("distance_km") / hours)
+    return far.where((F.col("distance_km") >= min_km) & (F.col("kmh") > max_kmh)).select(
+        "user_id", F.col("t").alias("to_time"), F.col("prev_point.t").alias("from_time"), F.col("prev_point.city").alias("from_city"),
+        F.col("city").alias("to_city"), "distance_km", "kmh")

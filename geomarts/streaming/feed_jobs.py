@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.events import actor, content_hash, event_kind
 from geomarts.functions.time import event_time, message_time, week_start
-from geomarts.operators import social, trajectory
+from geomarts.operators import graph, social, trajectory
 from geomarts.operators.zones import nearest_zone
 from geomarts.plans import marts
 from geomarts.sources.cities import load_cities, read_cities
@@ -221,6 +221,34 @@ def stream_new_contacts(spark: SparkSession, feed_path: str, events_path: str, w
     return pairs.join(known, ["u1", "u2"], "left_anti")
 
 
+def contact_groups(fs: FeedStream, batch_id: int | None = None) -> DataFrame:
+    """Each user's group after all batches, or before one: their latest row."""
+    rows = read_table(fs.spark, fs.table("groups")) if batch_id is None else fs.earlier("groups", batch_id)
+    if rows is None:
+        return _empty(fs.spark, "user_id bigint, component_id bigint, size bigint")
+    return rows.groupBy("user_id").agg(F.max_by(F.struct("component_id", "size"), "batch_id").alias("g")).select("user_id", "g.component_id", "g.size")
+
+
+def groups_handler(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
+    new = social.contacts(kept).where("u1 < u2").select("u1", "u2")
+    fs.write_batch(graph.merge_groups(contact_groups(fs, batch_id), new), "groups", batch_id)
+
+
+def stream_contact_components(spark: SparkSession, feed_path: str, events_path: str, work_dir: str, max_files_per_trigger=None) -> DataFrame:
+    """Connected groups of contacts over the log and the feed, next to each user's
+    group in the log alone.
+
+    ``contact_groups`` gives the groups after every micro-batch. The log's contacts
+    are read once, when the job first starts.
+    """
+    fs = FeedStream(spark, work_dir)
+    if not fs.has_batch("groups", -1):
+        fs.write_batch(graph.contact_components(social.contacts(flatten_events(scan_events(spark, events_path)))), "groups", -1)
+    run_feed_stream(spark, read_feed_stream(spark, feed_path, max_files_per_trigger), work_dir, groups_handler)
+    in_log = contact_groups(fs, 0).select("user_id", F.col("component_id").alias("log_component_id"))
+    return contact_groups(fs).join(in_log, "user_id", "left")
+
+
 def late_handler(kept: DataFrame, batch_id: int, fs: FeedStream) -> None:
     t = event_time()
     late = kept.where(t.isNotNull() & (t < F.col("ingest_ts") - F.expr("INTERVAL 24 HOURS"))).select(

@@ -226,3 +226,30 @@ def test_city_change_alerts_brute_force(spark, sf001, split_feed, tmp_path_facto
                 want.append((r.feed_offset, u, prev, r.city, r.t))
             prev = r.city
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_contact_groups_equal_a_full_run_after_every_batch(spark, sf001, split_feed, tmp_path_factory, monkeypatch):
+    from geomarts.operators import graph, social
+    from geomarts.sources.events import flatten_events, scan_events
+
+    log = flatten_events(scan_events(spark, jobs.events_path(sf001))).where("message_from % 3 = 0")  # fewer contacts, so more groups
+    events = _fresh(tmp_path_factory, "log") + "/events"
+    scan_events(spark, jobs.events_path(sf001)).where("event.message_from % 3 = 0").write.parquet(events)
+    columns = ["message_from", "message_to", "message_ts", "datetime"]
+    checked, handle = [], feed_jobs.groups_handler
+
+    def check(kept, batch_id, fs):
+        handle(kept, batch_id, fs)
+        so_far = fs.earlier("kept", batch_id + 1).select(columns)
+        whole = graph.contact_components(social.contacts(log.select(columns).unionByName(so_far)))
+        assert rows_of_spark(feed_jobs.contact_groups(fs)) == rows_of_spark(whole)
+        checked.append(batch_id)
+
+    monkeypatch.setattr(feed_jobs, "groups_handler", check)
+    work = _fresh(tmp_path_factory, "groups")
+    many = feed_jobs.stream_contact_components(spark, split_feed, events, work, max_files_per_trigger=1)
+    assert checked == [0, 1, 2, 3, 4]
+    alone = {r.user_id: r.component_id for r in graph.contact_components(social.contacts(log)).collect()}
+    assert {r.user_id: r.log_component_id for r in many.where("log_component_id is not null").collect()} == alone
+    again = feed_jobs.stream_contact_components(spark, split_feed, events, work, max_files_per_trigger=1)
+    assert rows_of_spark(again) == rows_of_spark(many) and len(checked) == 5
