@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.llm import bpe, decontamination, language, repeated_passages, similar_texts
-from geomarts.session import run_folder
+from geomarts.session import materialize, run_folder
+
+#: Row keys sent to all tasks at most: 32 MB.
+MOST_KEYS = 4_000_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +36,10 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     keyed = spark.read.parquet(folder)
     groups = similar_texts.similar_groups(keyed.select("row_key", "row.text"), width=5, percent=80, id_col="row_key")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.join(keyed.select("row_key", "row.doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return keyed.join(kept.select("row_key"), "row_key", "left_semi").select("row.*")
+    kept = groups.join(keyed.select("row_key", "row.doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    # Few rows go, so whole texts are only shuffled if even the keys of those are too many to send.
+    gone = materialize(keyed.select("row_key").join(kept, "row_key", "left_anti"))
+    return keyed.join(similar_texts.sized(gone, MOST_KEYS), "row_key", "left_anti").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
