@@ -75,3 +75,13 @@ def test_token_files(spark, docs, no_docs, tmp_path):
         at += len(ids)
     token_files.write_token_files(no_docs, str(tmp_path / "none"), blob)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ids_stay_right_when_words_are_forgotten():
+    merges = bpe.Merges(bpe.read_rank_file())
+    small, large = (WordwiseEncoder(merges.encode_pieces, max_words=n) for n in (40, 10**6))
+    texts = [f"the {k} {k % 7} cat {t}" for k, t in enumerate(mixed_texts(600))]
+    for at in range(0, len(texts), 20):
+        (a, a_starts), (b, b_starts) = (e.ids(e.words(texts[at : at + 20])) for e in (small, large))
+        assert a.tolist() == b.tolist() and a_starts.tolist() == b_starts.tolist()
+    assert small.words([]) == []
