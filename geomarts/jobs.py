@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.events import event_flags
-from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory, triangles
+from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory, trending, triangles
 from geomarts.operators import zones as zone_ops
-from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh
+from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh, user_history
 from geomarts.session import checkpoint_root, run_folder
 from geomarts.streaming import feed_jobs
 from geomarts.streaming.runner import path_exists
@@ -179,6 +179,11 @@ def user_mart_for_day(spark: SparkSession, base: str, day=DEFAULT_DAY) -> DataFr
     return marts.user_mart(_flat(spark, base), _zones(spark, base), day, day)
 
 
+def user_mart_history(spark: SparkSession, base: str, min_home_days: int = 27, out_dir: str | None = None) -> DataFrame:
+    """Write what the user mart said on every day, as spells of unchanged days, to ``out_dir``/user_mart_history."""
+    return _written(spark, user_history.user_mart_history(_flat(spark, base), _zones(spark, base), min_home_days), "user_mart_history", out_dir)
+
+
 def zone_mart(spark: SparkSession, base: str, start=None, end=None, out_dir: str | None = None) -> DataFrame:
     """Write weekly and monthly zone activity over dates in [start, end] to ``out_dir``/zone_mart."""
     return _written(spark, marts.zone_mart(_flat(spark, base), _zones(spark, base), start, end), "zone_mart", out_dir)
@@ -401,6 +406,11 @@ def zone_reaction_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.zone_reaction_mix(_flat(spark, base), _zones(spark, base))
 
 
+def zone_trending_words(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The words of each zone and week whose use grew most over the week before."""
+    return trending.zone_trending_words(_flat(spark, base), _zones(spark, base), k)
+
+
 def hotspot_cells(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The busiest 0.01-degree cells by located messages."""
 
@@ -654,6 +664,13 @@ def compact_event_log(spark: SparkSession, base: str, out_dir: str | None = None
     return log_rewrites.compact_event_log(spark, events_path(base), _work(spark, "compact_event_log", out_dir), start, end)
 
 
+def erase_users(spark: SparkSession, base: str, users: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Erase ``users`` (a user_id column; by default everyone silent for 30 days) from the
+    log in a new version of it; rows removed and redacted per date."""
+    erased = churned_users(spark, base) if users is None else users
+    return log_rewrites.erase_users(spark, events_path(base), _work(spark, "erase_users", out_dir), erased)
+
+
 def friend_link_prediction(spark: SparkSession, base: str, holdout_days: int = 28) -> DataFrame:
     """Score current recommendations with a model trained on the log before
     its last ``holdout_days`` days (labels: a direct message afterwards)."""
