@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.events import event_flags
-from geomarts.operators import activity, encounters, graph, learning, placing, quality, reports, sketches, social, suggestions, trajectory, trending, triangles
+from geomarts.operators import activity, encounters, graph, learning, places, placing, quality, reports, sketches, social, suggestions, trajectory, trending, triangles
 from geomarts.operators import zones as zone_ops
 from geomarts.plans import backfill, log_rewrites, mart_versions, marts, refresh, user_history
 from geomarts.session import checkpoint_root, run_folder
@@ -406,6 +406,11 @@ def zone_reaction_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.zone_reaction_mix(_flat(spark, base), _zones(spark, base))
 
 
+def user_places(spark: SparkSession, base: str, radius_km: float = 0.25, min_days: int = 3, start=None, end=None) -> DataFrame:
+    """Places each user keeps coming back to."""
+    return places.user_places(_flat(spark, base), radius_km, min_days, start, end)
+
+
 def zone_trending_words(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The words of each zone and week whose use grew most over the week before."""
     return trending.zone_trending_words(_flat(spark, base), _zones(spark, base), k)
