@@ -64,3 +64,17 @@ def test_given_positions(spark, request, tables):
     base = request.getfixturevalue(tables)
     rows = jobs.flatten_events(spark, base).select("message_from", "lat", "lon", "date").collect()
     assert _found(jobs.user_places(spark, base)) == _plain_places(map(tuple, rows), 0.25, 3)
+
+
+def test_crowded_cubes_are_split(spark):
+    # Three crowds: 0.3 km between the first two, less than 0.25 km between the last two.
+    def crowd(lat):
+        return [(1, lat + i * 1e-5, j * 1e-5) for i in range(6) for j in range(6)]
+
+    rows = crowd(0.0) + crowd(0.0028) + crowd(0.005)
+    groups = places.position_groups(spark.createDataFrame(rows, "user_id long, lat double, lon double"), 0.25, block_size=5).collect()
+    found = defaultdict(set)
+    for r in groups:
+        found[r.place].add(r.lat)
+    assert len(groups) == len(rows)
+    assert sorted(map(min, found.values())) == [0.0, 0.0028]
