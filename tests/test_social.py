@@ -120,3 +120,10 @@ def test_changed_users_get_the_same_pairs_as_everyone(spark):
     touched = spark.createDataFrame([(u,) for u in changed], "user_id long")
     want = [r for r in rows_of_spark(social.candidates_from_state(*state)) if r[0] in changed or r[1] in changed]
     assert rows_of_spark(social.candidates_from_state(*state, touched=touched)) == want and len(want) > 100
+
+
+def test_rows_of_a_crowd_are_copied_a_bounded_number_of_times(spark):
+    # Made-up crowd: 500 users in one cube, with blocks of five users.
+    users = spark.range(500).selectExpr("id AS user_left", "id AS user_right", "1 AS __cube")
+    left, right, _ = social.salt_hot_cubes(users.drop("user_right"), users.drop("user_left"), 5)
+    assert left.count() == right.count() == 500 * social.MAX_BLOCKS
