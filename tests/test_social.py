@@ -127,3 +127,15 @@ def test_rows_of_a_crowd_are_copied_a_bounded_number_of_times(spark):
     users = spark.range(500).selectExpr("id AS user_left", "id AS user_right", "1 AS __cube")
     left, right, _ = social.salt_hot_cubes(users.drop("user_right"), users.drop("user_left"), 5)
     assert left.count() == right.count() == 500 * social.MAX_BLOCKS
+
+
+def test_shared_channels_of_users_with_long_and_short_lists(spark, sf001):
+    subs = social.subscriptions(jobs._flat(spark, sf001))
+    want = rows_of_duck(duck(sf001), reference_sql("shared_channel_pairs"))
+    assert rows_of_spark(social.shared_channel_pairs(subs, max_carried=2)) == want
+
+
+def test_channel_pairs_are_not_shuffled(spark):
+    plan = social.shared_channel_pairs(_crowd(spark)[1])._jdf.queryExecution().executedPlan().toString()
+    # The pairs come out of the last join as they are.
+    assert "HashAggregate" not in plan.split("SortMergeJoin")[0]
