@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
@@ -198,21 +198,6 @@ def zone_activity_forecast(rows: DataFrame, last_day: dt.date, half_life_weeks:
     )
 
 
-def _pair_features(cands: DataFrame, activity: DataFrame) -> DataFrame:
-    """Features of a candidate pair: shared channels, distance, both users' activity."""
-    a = activity.select(F.col("user_id").alias("user_left"), F.col("messages").alias("l_msgs"))
-    b = activity.select(F.col("user_id").alias("user_right"), F.col("messages").alias("r_msgs"))
-    return (
-        cands.join(a, "user_left", "left")
-        .join(b, "user_right", "left")
-        .select(
-            "user_left", "user_right", "shared_channels", "distance_km",
-            F.log1p(F.coalesce("l_msgs", F.lit(0))).alias("l_act"),
-            F.log1p(F.coalesce("r_msgs", F.lit(0))).alias("r_act"),
-        )
-    )
-
-
 def _sent(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("message_from").isNotNull()).groupBy(F.col("message_from").alias("user_id")).agg(
         F.count(F.lit(1)).alias("messages")
@@ -222,57 +207,69 @@ def _sent(flat: DataFrame) -> DataFrame:
 FEATURES = ["shared_channels", "distance_km", "l_act", "r_act"]
 
 
+def _candidates(flat: DataFrame, zones: DataFrame, radius_km: float, talked: DataFrame | None = None) -> DataFrame:
+    """Candidate pairs with the model's features: shared channels, distance, both users'
+    activity. With ``talked`` (contacts) also ``label``, 1 if it holds the pair."""
+    from geomarts.operators import social
+
+    def activity(side: str) -> Column:
+        return F.log1p(F.coalesce(F.col(f"{side}_about.messages"), F.lit(0))).alias(f"{side}_act")
+
+    label = [] if talked is None else [F.col("is_marked").cast("double").alias("label")]
+    pairs = social.candidate_pairs(flat, zones, radius_km, about=_sent(flat), marked=talked)
+    return pairs.select("user_left", "user_right", "shared_channels", "distance_km", activity("l"), activity("r"), *label)
+
+
 def friend_link_training_set(flat: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0) -> DataFrame:
     """Recommendations as they stood before ``cutoff``, labelled 1 if the pair
     exchanged a direct message on or after it."""
     from geomarts.operators import social
 
     before = flat.where(F.col("date") < F.lit(cutoff))
-    after = flat.where(F.col("date") >= F.lit(cutoff))
-    cands = social.candidate_pairs(before, zones, radius_km).select(
-        "user_left", "user_right", "shared_channels", "distance_km"
-    )
-    talked = social.contacts(after).select(
-        F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(1.0).alias("label")
-    )
-    return _pair_features(cands, _sent(before)).join(talked, ["user_left", "user_right"], "left").fillna(
-        0.0, subset=["label"]
-    )
+    return _candidates(before, zones, radius_km, social.contacts(flat.where(F.col("date") >= F.lit(cutoff))))
+
+
+def merge_alike(train: DataFrame) -> DataFrame:
+    """One row for all training pairs with the same label that hardly differ: their mean
+    features, and their number as ``weight``.
+
+    Pairs grow with the square of a crowd. Their features don't: they are alike if they
+    share as many channels, their distances round to the same 10 m and the logarithms of
+    both users' messages to the same tenth. Every pair counts.
+    """
+    alike = [F.round("distance_km", 2).alias("d"), F.round("l_act", 1).alias("l"), F.round("r_act", 1).alias("r")]
+    means = [F.avg(c).alias(c) for c in FEATURES if c != "shared_channels"]
+    return train.groupBy("label", "shared_channels", *alike).agg(*means, F.count("*").cast("double").alias("weight")).drop("d", "l", "r")
 
 
-def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0) -> DataFrame:
+def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, radius_km: float = 1.0, talked: DataFrame | None = None) -> DataFrame:
     """Score current recommendations by how likely the pair is to start talking.
 
     A logistic regression (Spark ML, trained distributed) learns from the
     recommendations before ``cutoff`` which ones turned into a direct
     message afterwards; it then scores today's recommendations. With a
-    single class in training the score is that class's rate.
-    Columns: user_left, user_right, shared_channels, distance_km, score.
+    single class in training the score is that class's rate. Pairs are neither
+    stored nor shuffled.
+    Columns: user_left, user_right, shared_channels, distance_km, score, and with
+    ``talked`` (contacts) ``label``, 1 if it holds the pair.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    from geomarts.operators import social
-
-    train = materialize(friend_link_training_set(flat, zones, cutoff, radius_km))
-    current = social.candidate_pairs(flat, zones, radius_km).select(
-        "user_left", "user_right", "shared_channels", "distance_km"
-    )
-    feats = _pair_features(current, _sent(flat))
+    train = materialize(merge_alike(friend_link_training_set(flat, zones, cutoff, radius_km)))
+    feats = _candidates(flat, zones, radius_km, talked)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
-    if not stats.n or stats.rate in (0.0, 1.0):
-        rate = float(stats.rate or 0.0)
-        return feats.select("user_left", "user_right", "shared_channels", "distance_km", F.lit(rate).alias("score"))
-    model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label").fit(
+    columns = ["user_left", "user_right", "shared_channels", "distance_km"]
+    label = [] if talked is None else ["label"]
+    stats = train.agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("ones")).first()
+    if not stats.n or stats.ones in (0.0, stats.n):
+        return feats.select(*columns, F.lit(stats.ones / stats.n if stats.n else 0.0).alias("score"), *label)
+    model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label", weightCol="weight").fit(
         assembler.transform(train)
     )
     scored = model.transform(assembler.transform(feats))
-    return scored.select(
-        "user_left", "user_right", "shared_channels", "distance_km",
-        vector_to_array("probability")[1].alias("score"),
-    )
+    return scored.select(*columns, vector_to_array("probability")[1].alias("score"), *label)
 
 
 def area_under_curve(scored: DataFrame, score: str) -> float | None:

@@ -93,3 +93,25 @@ def test_area_under_curve(spark):
     df = spark.createDataFrame(rows, "s double, label double")
     assert abs(learning.area_under_curve(df, "s") - expected) < 1e-9
     assert learning.area_under_curve(df.where("label = 1"), "s") is None
+
+
+def _crowd(spark, n=60):
+    """Made-up log: ``n`` users of one channel in one spot, of whom some write to each other later."""
+    early, late = dt.date(2022, 1, 1), dt.date(2022, 3, 1)
+    spot = [(u, None, None, None, -33.8 + u * 1e-5, 151.2, early) for u in range(n)]
+    follows = [(None, None, u, 1, None, None, early) for u in range(n)]
+    talks = [(u, u + 1, None, None, None, None, late) for u in range(0, n - 1, 2)]
+    ts = F.lit(dt.datetime(2022, 1, 1)).cast("timestamp_ntz")
+    flat = spark.createDataFrame(spot + follows + talks, "message_from long, message_to long, subscription_user long, subscription_channel long, lat double, lon double, date date")
+    zones = spark.createDataFrame([("1", "Sydney", -33.8, 151.2, "Australia/Sydney")], "zone_id string, city string, lat double, lon double, timezone string")
+    return flat.withColumns({"message_ts": ts, "datetime": ts}), zones
+
+
+def test_training_pairs_are_labelled_and_merged(spark):
+    flat, zones = _crowd(spark)
+    train = learning.friend_link_training_set(flat, zones, dt.date(2022, 2, 1))
+    assert {(r.user_left, r.user_right) for r in train.where("label = 1").collect()} == {(u, u + 1) for u in range(0, 59, 2)}
+    merged = learning.merge_alike(train)
+    assert train.count() == 60 * 59 / 2 == merged.agg(F.sum("weight")).first()[0]
+    # Far fewer rows than pairs are kept for training.
+    assert merged.count() < 20
