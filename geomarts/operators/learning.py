@@ -274,12 +274,17 @@ def friend_link_prediction(flat: DataFrame, zones: DataFrame, cutoff: dt.date, r
 
 def area_under_curve(scored: DataFrame, score: str) -> float | None:
     """Share of all (label 1, label 0) combinations in which the row labelled 1
-    scores higher; equal scores count half. None without one of the labels.
+    scores higher; equal scores count half. None without one of the labels."""
+    return _area_of_counts(scored.select(score, F.col("label").alias("ones"), (1 - F.col("label")).alias("zeros")), score)
+
+
+def _area_of_counts(counts: DataFrame, score: str) -> float | None:
+    """``area_under_curve`` of rows that stand for several ones and zeros with one score.
 
     Rows are ordered in ranges: each range needs only the number of zeros below
     it, so no task sees all scores.
     """
-    by_score = scored.groupBy(score).agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
+    by_score = counts.groupBy(score).agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     ranges = materialize(by_score.repartitionByRange(score).withColumn("range", F.spark_partition_id()))
     below = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.groupBy("range").agg(F.sum("zeros").alias("n")).select("range", F.coalesce(F.sum("n").over(below), F.lit(0.0)).alias("before"))
@@ -295,19 +300,19 @@ def friend_link_holdout(flat: DataFrame, zones: DataFrame, cutoff: dt.date, trai
     The model sees earlier rows only: it learns from the recommendations that stood
     ``train_days`` before the cutoff. Pairs with a direct message from the cutoff on
     are positive. One row: cutoff, pairs, positives, auc, and baseline_auc with the
-    number of shared channels as the score.
+    number of shared channels as the score. The model's score is taken here as log-odds
+    to four decimals, so that there are far fewer scores than pairs.
     """
     from geomarts.operators import social
 
     earlier = flat.where(F.col("date") < F.lit(cutoff))
-    talked = social.contacts(flat.where(F.col("date") >= F.lit(cutoff))).select(
-        F.col("u1").alias("user_left"), F.col("u2").alias("user_right"), F.lit(1.0).alias("label"))
-    scored = materialize(
-        friend_link_prediction(earlier, zones, cutoff - dt.timedelta(days=train_days))
-        .join(talked, ["user_left", "user_right"], "left").fillna(0.0, subset=["label"])
-    )
-    n = scored.agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("positives")).first()
+    talked = social.contacts(flat.where(F.col("date") >= F.lit(cutoff)))
+    scored = friend_link_prediction(earlier, zones, cutoff - dt.timedelta(days=train_days), talked=talked)
+    yes, no = (F.log(F.greatest(p, F.lit(1e-300))) for p in (F.col("score"), 1 - F.col("score")))
+    counts = materialize(scored.groupBy(F.round(yes - no, 4).alias("log_odds"), "shared_channels").agg(
+        F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros")))
+    n = counts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).cast("long").alias(c) for c in ("ones", "zeros")]).first()
     return flat.sparkSession.createDataFrame(
-        [(cutoff, n.pairs, n.positives, area_under_curve(scored, "score"), area_under_curve(scored, "shared_channels"))],
+        [(cutoff, n.ones + n.zeros, n.ones, _area_of_counts(counts, "log_odds"), _area_of_counts(counts, "shared_channels"))],
         "cutoff date, pairs bigint, positives bigint, auc double, baseline_auc double",
     )

@@ -115,3 +115,10 @@ def test_training_pairs_are_labelled_and_merged(spark):
     assert train.count() == 60 * 59 / 2 == merged.agg(F.sum("weight")).first()[0]
     # Far fewer rows than pairs are kept for training.
     assert merged.count() < 20
+
+
+def test_holdout_counts_every_pair(spark):
+    flat, zones = _crowd(spark)
+    r = learning.friend_link_holdout(flat, zones, dt.date(2022, 2, 1))
+    (row,) = r.collect()
+    assert (row.pairs, row.positives, row.baseline_auc) == (60 * 59 // 2, 30, 0.5)
