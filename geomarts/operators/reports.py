@@ -8,6 +8,10 @@ already aggregated table, never over raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,22 +173,45 @@ def recommendation_counts_per_zone(recs: DataFrame) -> DataFrame:
     )
 
 
+def best_of_each(rows: DataFrame, k: int, held: int = 500_000) -> DataFrame:
+    """Drop rows (user_id, candidate_id, shared_channels, distance_km) that can't be among
+    their user's best ``k``. Each task looks at about ``held`` rows at a time, so some
+    users may keep more than ``k`` rows. Nothing is sorted as a whole or shuffled.
+    """
+
+    def best(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        f = pd.concat(frames, ignore_index=True)
+        f = f.iloc[np.lexsort((f["candidate_id"], f["distance_km"], -f["shared_channels"], f["user_id"]))]
+        return f[f.groupby("user_id").cumcount() < k]
+
+    def dropped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames, n = [], 0
+        for batch in batches:
+            frames.append(batch)
+            n += len(batch)
+            if n >= held:
+                frames = [best(frames)]
+                n = len(frames[0])
+                if n > held // 2:
+                    yield frames[0]
+                    frames, n = [], 0
+        if frames:
+            yield best(frames)
+
+    return rows.mapInPandas(dropped, rows.schema)
+
+
 def ranked_recommendations(cands: DataFrame, k: int = 5) -> DataFrame:
     """Top-k suggestions per user by shared channels, then distance, then id.
 
-    The rank filter lets Spark insert a per-partition group limit before the
-    shuffle, so a user with very many candidates sends only k of them.
+    Pairs grow with the square of a crowd, so each task drops most of them as they are
+    found, and only the rest is shuffled and sorted.
     """
-    both = cands.select(
-        F.col("user_left").alias("user_id"), F.col("user_right").alias("candidate_id"), "shared_channels", "distance_km"
-    ).unionByName(
-        cands.select(
-            F.col("user_right").alias("user_id"), F.col("user_left").alias("candidate_id"), "shared_channels", "distance_km"
-        )
-    )
+    ends = [F.struct(F.col(a).alias("user_id"), F.col(b).alias("candidate_id")) for a, b in (("user_left", "user_right"), ("user_right", "user_left"))]
+    both = cands.select(F.explode(F.array(*ends)).alias("e"), "shared_channels", "distance_km").select("e.*", "shared_channels", "distance_km")
     w = Window.partitionBy("user_id").orderBy(F.desc("shared_channels"), "distance_km", "candidate_id")
     return (
-        both.withColumn("rank", F.row_number().over(w))
+        best_of_each(both, k).withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "candidate_id", "shared_channels", "distance_km")
     )

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from geomarts import jobs
-from geomarts.operators import social
+from geomarts.operators import reports, social
 from geomarts.plans import marts
 from oracle import duck, reference_sql, rows_of_duck, rows_of_spark
 
@@ -139,3 +139,18 @@ def test_channel_pairs_are_not_shuffled(spark):
     plan = social.shared_channel_pairs(_crowd(spark)[1])._jdf.queryExecution().executedPlan().toString()
     # The pairs come out of the last join as they are.
     assert "HashAggregate" not in plan.split("SortMergeJoin")[0]
+
+
+def test_tasks_keep_only_the_best_candidates(spark):
+    rnd = random.Random(2)
+    pairs = [(a, b, rnd.randint(1, 3), rnd.random()) for a, b in itertools.combinations(range(80), 2)]
+    cands = spark.createDataFrame(pairs, "user_left long, user_right long, shared_channels long, distance_km double").coalesce(2)
+    got = {(r.user_id, r["rank"]): r.candidate_id for r in reports.ranked_recommendations(cands, 3).collect()}
+    both = [(a, b, n, d) for a, b, n, d in pairs] + [(b, a, n, d) for a, b, n, d in pairs]
+    for u in range(80):
+        assert [got[u, i] for i in (1, 2, 3)] == [b for a, b, n, d in sorted(both, key=lambda r: (-r[2], r[3], r[1])) if a == u][:3]
+    rows = spark.createDataFrame(both, "user_id long, candidate_id long, shared_channels long, distance_km double").coalesce(1)
+    for held in (100, 100_000):
+        kept = reports.best_of_each(rows, 3, held)
+        assert {(u, c) for (u, _), c in got.items()} <= {(r.user_id, r.candidate_id) for r in kept.collect()}
+    assert kept.count() == 80 * 3
