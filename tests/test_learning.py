@@ -122,3 +122,18 @@ def test_holdout_counts_every_pair(spark):
     r = learning.friend_link_holdout(flat, zones, dt.date(2022, 2, 1))
     (row,) = r.collect()
     assert (row.pairs, row.positives, row.baseline_auc) == (60 * 59 // 2, 30, 0.5)
+
+
+def test_cells_far_from_borders_move_as_one(spark):
+    rng = np.random.default_rng(4)
+    spots = [("1", float(-33.8 + rng.uniform(0, 0.05)), float(151.2 + rng.uniform(0, 0.05))) for _ in range(3000)]
+    points = spark.createDataFrame(spots, "zone_id string, lat double, lon double").coalesce(1)
+    centres = spark.createDataFrame([("1", 1, -33.8, 151.2), ("1", 2, -33.75, 151.25)], "zone_id string, cluster int, clat double, clon double")
+    moved = learning._movable(learning._cells(points), centres)
+    # Only the points of cells on the border are judged one by one.
+    assert moved.count() < 1500
+
+    def sizes(df, n):
+        return {r.cluster: r.n for r in learning._nearest_centre(df, centres).groupBy("cluster").agg(F.sum(n).alias("n")).collect()}
+
+    assert sizes(moved, F.col("n")) == sizes(points, F.lit(1))
