@@ -45,7 +45,7 @@ def _found(df):
     return {(r.user_id, r.place): tuple(r)[2:] for r in df.collect()}
 
 
-def test_invented_positions(spark):
+def _invented_rows():
     # Sparse and crowded surroundings, on both sides of the date line, with repeated and missing positions.
     chance, rows = random.Random(5), []
     for user, n, spread in [(1, 500, 0.05), (2, 250, 0.02), (3, 300, 0.012), (4, 40, 0.004)]:
@@ -53,10 +53,28 @@ def test_invented_positions(spark):
             lon = 180 + chance.uniform(-spread, spread)
             rows.append((user, chance.uniform(-spread, spread), lon - 360 if lon > 180 else lon, dt.date(2022, 1, chance.randint(1, 9))))
     rows += rows[::7] + [(4, 0.0, 0.0, dt.date(2022, 1, d)) for d in range(1, 9)] + [(None, 1.0, 1.0, dt.date(2022, 1, 1)), (4, None, 1.0, dt.date(2022, 1, 1))]
+    return rows
+
+
+def test_invented_positions(spark):
+    rows = _invented_rows()
     flat = spark.createDataFrame(rows, "message_from long, lat double, lon double, date date")
     want = _plain_places(rows, 0.25, 2)
     assert len(want) > 20
     assert _found(places.user_places(flat, 0.25, 2)) == want
+    # Users with many positions take another way to the same places.
+    assert _found(places.user_places(flat, 0.25, 2, max_compared=0)) == want
+    assert _found(places.user_places(flat, 0.25, 2, max_compared=260)) == want
+
+
+def test_only_users_with_many_positions_are_linked_by_cubes(spark, monkeypatch):
+    seen = []
+    by_cube = places._groups_by_cube
+    monkeypatch.setattr(places, "_groups_by_cube", lambda positions, *args: seen.append({r.user_id for r in positions.collect()}) or by_cube(positions, *args))
+    rows = [(1, i * 0.001, 0.0) for i in range(5)] + [(2, 0.0, 0.0), (2, 1.0, 0.0)]
+    groups = places.position_groups(spark.createDataFrame(rows, "user_id long, lat double, lon double"), 0.25, max_compared=4)
+    assert len({(r.user_id, r.place) for r in groups.collect()}) == 3
+    assert seen == [{1}]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -72,7 +90,7 @@ def test_crowded_cubes_are_split(spark):
         return [(1, lat + i * 1e-5, j * 1e-5) for i in range(6) for j in range(6)]
 
     rows = crowd(0.0) + crowd(0.0028) + crowd(0.005)
-    groups = places.position_groups(spark.createDataFrame(rows, "user_id long, lat double, lon double"), 0.25, block_size=5).collect()
+    groups = places.position_groups(spark.createDataFrame(rows, "user_id long, lat double, lon double"), 0.25, block_size=5, max_compared=0).collect()
     found = defaultdict(set)
     for r in groups:
         found[r.place].add(r.lat)
