@@ -73,6 +73,13 @@ def test_mart_versions_switch_together_and_count_changes(spark, sf001, tmp_path)
     assert spark.read.parquet(f"{earlier}/user_mart").exceptAll(marts.user_mart(flat, zones, None, previous)).count() == 0
 
 
+def test_kept_recommendations_are_counted_where_they_are_found(spark, sf001, tmp_path, monkeypatch):
+    joined, changes = [], mart_versions.changes
+    monkeypatch.setattr(mart_versions, "changes", lambda a, b, keys: joined.append(keys) or changes(a, b, keys))
+    jobs.publish_mart_versions(spark, sf001, str(tmp_path / "marts"), dt.date(2022, 5, 31), dt.date(2022, 5, 30))
+    assert joined == [["user_id"], ["month", "week", "zone_id"]]
+
+
 def test_marts_replace_their_folder(spark, sf001, tmp_path):
     out, day = str(tmp_path), dt.date(2022, 5, 1)
     jobs.user_mart(spark, sf001, out_dir=out)
