@@ -4,21 +4,31 @@ Each (mart, day) snapshot is written to a hidden staging folder and then
 moved into ``<out>/<mart>/snapshot_date=<day>`` with one directory rename,
 so a reader sees either the whole snapshot or none of it. A restarted run
 skips every snapshot already in place and rebuilds the rest.
+
+Snapshots of neighbouring days hardly differ, so what they share is computed once for
+up to ``DAYS_AT_ONCE`` days: the stays within all hours that get no events on those days,
+and the activity of each user and week.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.operators import activity, trajectory
 from geomarts.plans import marts
+from geomarts.session import materialize
 from geomarts.sources.cities import load_cities, read_cities
 from geomarts.sources.events import flatten_events, scan_events
 
 SNAPSHOT_MARTS = ("user_mart", "zone_mart")
+#: Days whose snapshots share one pass over the log.
+DAYS_AT_ONCE = 7
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,6 +51,29 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
         raise RuntimeError(f"could not publish {staged} to {final}")
 
 
+def user_marts(flat: DataFrame, zones: DataFrame, first_day: dt.date, last_day: dt.date, min_home_days: int = 27) -> Callable[[dt.date], DataFrame]:
+    """The user mart as of any day from ``first_day`` to ``last_day``."""
+    rows = trajectory.located_messages(flat, zones, None, last_day)
+    hour = ["user_id", "chunk"]
+    late = materialize(rows.where(F.col("date") > F.lit(first_day)).select(*hour).distinct())
+    settled = materialize(trajectory.stay_pieces(trajectory.reduce_points(rows.join(late, hour, "left_anti"))))
+    still_open = materialize(rows.join(late, hour, "left_semi"))
+
+    def as_of(day: dt.date) -> DataFrame:
+        known = trajectory.reduce_points(still_open.where(F.col("date") <= F.lit(day)))
+        stays = trajectory.joined_stays(settled.unionByName(materialize(trajectory.stay_pieces(known))))
+        return trajectory.user_profile(stays, min_home_days).select(*marts.USER_MART_COLUMNS)
+
+    return as_of
+
+
+def zone_marts(flat: DataFrame, zones: DataFrame, first_day: dt.date, last_day: dt.date) -> Callable[[dt.date], DataFrame]:
+    """The zone mart as of any day from ``first_day`` to ``last_day``."""
+    rows = activity.zoned_activity(flat, zones, None, last_day).withColumn("known", F.greatest("date", F.lit(first_day)))
+    groups = activity.actor_buckets(rows, "known")
+    return lambda day: activity.zone_mart_from_groups(groups.where(F.col("known") <= F.lit(day)))
+
+
 def daily_snapshot_backfill(
     spark: SparkSession,
     events_path: str,
@@ -58,17 +91,15 @@ def daily_snapshot_backfill(
     flat = flatten_events(scan_events(spark, events_path))
     zones = load_cities(read_cities(spark, cities_path))
     run = uuid.uuid4().hex
-    day = first_day
-    while day <= last_day:
-        for mart in SNAPSHOT_MARTS:
-            final = f"{out}/{mart}/snapshot_date={day.isoformat()}"
-            if path_exists(spark, final):
-                continue
-            df = marts.user_mart(flat, zones, None, day) if mart == "user_mart" else marts.zone_mart(flat, zones, None, day)
-            staged = f"{out}/_staging/{run}/{mart}/{day.isoformat()}"
-            df.repartition(1).write.mode("errorifexists").parquet(staged)
-            publish(spark, staged, final)
-        day += dt.timedelta(days=1)
+    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    for mart, built in zip(SNAPSHOT_MARTS, (user_marts, zone_marts), strict=True):
+        final = {day: f"{out}/{mart}/snapshot_date={day.isoformat()}" for day in days}
+        for some in batched([day for day in days if not path_exists(spark, final[day])], DAYS_AT_ONCE):
+            as_of = built(flat, zones, some[0], some[-1])
+            for day in some:
+                staged = f"{out}/_staging/{run}/{mart}/{day.isoformat()}"
+                as_of(day).write.mode("errorifexists").parquet(staged)
+                publish(spark, staged, final[day])
     return snapshot_counts(spark, out, first_day, last_day)
 
 

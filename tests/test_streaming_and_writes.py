@@ -152,6 +152,22 @@ def test_backfill_resumes_and_counts(spark, sf001, tmp_path_factory):
     assert both[(d1, "zone_mart")] == marts.zone_mart(flat, z, None, d1).count()
 
 
+def test_snapshots_of_several_days_share_a_pass_over_the_log(spark, sf001, tmp_path_factory, monkeypatch):
+    from geomarts.operators import trajectory
+    from geomarts.plans import marts
+
+    out, passes, located = _fresh(tmp_path_factory, "backfill"), [], trajectory.located_messages
+    monkeypatch.setattr(trajectory, "located_messages", lambda *args: passes.append(args) or located(*args))
+    days = [dt.date(2022, 5, d) for d in (28, 29, 30)]
+    daily_snapshot_backfill(spark, jobs.events_path(sf001), jobs.cities_path(sf001), out, days[0], days[-1])
+    assert len(passes) == 1
+    flat, z = jobs._flat(spark, sf001), jobs._zones(spark, sf001)
+    for day in days:
+        for name, want in (("user_mart", marts.user_mart(flat, z, None, day)), ("zone_mart", marts.zone_mart(flat, z, None, day))):
+            found = spark.read.parquet(f"{out}/{name}/snapshot_date={day}")
+            assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
+
+
 def _merged_flat(spark, sf001, tmp_path_factory):
     """The log plus the rows a merge of the whole feed inserts, computed in batch."""
     from geomarts.streaming.runner import FeedStream
