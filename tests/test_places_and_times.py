@@ -85,3 +85,15 @@ def test_channel_suggestions_equal_counting_each_neighbour(spark):
                                               spark.createDataFrame(subs, "user_id long, channel_id long")).collect()
     assert {tuple(r) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_neighbours_are_counted_where_they_meet(spark):
+    chance = random.Random(4)
+    people = spark.createDataFrame([(u, chance.uniform(50, 50.01), 8.0) for u in range(300)], "user_id long, lat double, lon double")
+    subs = spark.createDataFrame([(u, u * n % 40) for u in range(300) for n in (3, 7)], "user_id long, channel_id long")
+    whole = suggestions.channel_recommendations(people, subs)
+    split = suggestions.channel_recommendations(people, subs, block_size=50)
+    assert sorted(whole.collect()) == sorted(split.collect()) != []
+    plan = suggestions.channel_recommendations(people, subs)._jdf.queryExecution().executedPlan().toString()
+    # One exchange deals the regions, one collects the few best channels of each user.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
