@@ -97,3 +97,13 @@ def test_neighbours_are_counted_where_they_meet(spark):
     plan = suggestions.channel_recommendations(people, subs)._jdf.queryExecution().executedPlan().toString()
     # One exchange deals the regions, one collects the few best channels of each user.
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_messages_are_sent_to_few_cells(spark, monkeypatch):
+    sides, salt = [], encounters.salt_hot_cubes
+    monkeypatch.setattr(encounters, "salt_hot_cubes", lambda left, right, *more: sides.append((left.count(), right.count())) or salt(left, right, *more))
+    chance, start = random.Random(5), dt.datetime(2022, 3, 1)
+    rows = [(u, start + dt.timedelta(minutes=chance.randint(0, 9999)), None, chance.uniform(-40, 40), chance.uniform(0, 90), start.date()) for u in range(500)]
+    encounters.user_encounters(spark.createDataFrame(rows, FLAT))
+    (copies, messages), = sides
+    assert messages == 500 and copies < 7 * messages
