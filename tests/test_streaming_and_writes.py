@@ -269,3 +269,24 @@ def test_contact_groups_equal_a_full_run_after_every_batch(spark, sf001, split_f
     assert {r.user_id: r.log_component_id for r in many.where("log_component_id is not null").collect()} == alone
     again = feed_jobs.stream_contact_components(spark, split_feed, events, work, max_files_per_trigger=1)
     assert rows_of_spark(again) == rows_of_spark(many) and len(checked) == 5
+
+
+def test_a_batch_writes_only_pairs_of_changed_users(spark, sf001, tmp_path_factory):
+    from geomarts.streaming.runner import FeedStream
+
+    fs, day = FeedStream(spark, _fresh(tmp_path_factory, "pairs")), dt.date(2022, 5, 1)
+    at = dt.datetime(2022, 5, 1, 12)
+    schema = "message_from long, message_to long, message_ts timestamp_ntz, datetime timestamp_ntz, date date, lat double, lon double, subscription_user long, subscription_channel long"
+    here = [(u, None, at, None, day, -33.87, 151.21, u, 1) for u in (1, 2, 3, 4)]
+    handle = feed_jobs.recommendations_handler(jobs.cities_path(sf001))
+    for name in ("rec_positions", "rec_subs", "rec_contacts"):
+        fs.write_batch(feed_jobs._rec_deltas(spark.createDataFrame(here[:0], schema))[name], name, -1)
+    handle(spark.createDataFrame(here, schema), 0, fs)
+    handle(spark.createDataFrame([here[0], (4, 1, at, None, day, None, None, None, None)], schema), 1, fs)
+    handle(spark.createDataFrame([(2, None, at + dt.timedelta(days=1), None, day, 10.0, 10.0, None, None)], schema), 2, fs)
+    pairs = lambda df: sorted((r.user_left, r.user_right) for r in df.collect())
+    written = spark.read.parquet(fs.table("recommendations"))
+    assert pairs(written.where("batch_id = 0")) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
+    assert pairs(written.where("batch_id = 1")) == [(1, 2), (1, 3), (2, 4), (3, 4)]
+    assert pairs(written.where("batch_id = 2")) == []
+    assert pairs(feed_jobs.current_recommendations(fs)) == [(1, 3), (3, 4)]
